@@ -1,0 +1,20 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The product catalogue (about 1,200 rows) is far below this bound; tables
+# that grow with the bank (customers, accounts, transactions) are never
+# broadcast by these helpers.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after counting the rows; otherwise leave the
+    choice (sort-merge or adaptive broadcast) to the planner.
+
+    Use it on materialised tables (a Parquet read), where the count is cheap.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
