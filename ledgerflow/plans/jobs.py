@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import cleaning
-from ledgerflow.plans import analyses
+from ledgerflow.operators import cleaning, quality
+from ledgerflow.plans import analyses, reports
 from ledgerflow.plans.ingest import ingest, load_summary
-from ledgerflow.plans.marts import AS_OF, build_marts, read_mart
+from ledgerflow.plans.marts import AS_OF, MART_SCHEMAS, build_marts, read_mart
 from ledgerflow.session import new_run_dir, use_utc
-from ledgerflow.sources.raw import read_raw
+from ledgerflow.sources.raw import TABLES, read_all_raw, read_raw
 from ledgerflow.sources.warehouse import Warehouse
 
 _SHARED: dict[tuple[str, str], str] = {}
@@ -227,5 +227,74 @@ def new_customers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analyses.new_customers_by_month(_mart(spark, raw_dir, "dim_customer"))
 
 
+
+# ---------------------------------------------------------- quality checks
+
+def _all_cleaned(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    return {t: _cleaned(spark, raw_dir, t) for t in TABLES}
+
+
+def check_primary_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_primary_keys(_all_cleaned(spark, raw_dir))
+
+
+def check_required_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_required_columns(_all_cleaned(spark, raw_dir))
+
+
+def check_unique_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_unique_values(_all_cleaned(spark, raw_dir))
+
+
+def check_accepted_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_accepted_values(_cleaned(spark, raw_dir, "customers"))
+
+
+def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_all_cleaned(spark, raw_dir))
+
+
+def check_text_lengths(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_text_lengths(_all_cleaned(spark, raw_dir))
+
+
+def check_account_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_date_order(shared_warehouse(spark, raw_dir).read_core("accounts"))
+
+
+def _core(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    wh = shared_warehouse(spark, raw_dir)
+    return {t: wh.read_core(t) for t in TABLES}
+
+
+def run_test_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = shared_warehouse(spark, raw_dir)
+    mart_frames = {name: read_mart(wh, name) for name in MART_SCHEMAS}
+    return reports.test_suite(_core(spark, raw_dir), mart_frames)
+
+
+def quarantine_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.quarantine_summary(shared_warehouse(spark, raw_dir).read_quarantine())
+
+
+def load_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    use_utc(spark)
+    return reports.load_reconciliation(read_all_raw(spark, raw_dir), _core(spark, raw_dir))
+
+
+def cleaning_fallback_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    use_utc(spark)
+    return reports.cleaning_fallback_report(read_all_raw(spark, raw_dir))
+
+
+def late_arrival_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    use_utc(spark)
+    return reports.late_arrival_report(read_raw(spark, raw_dir, "account_transactions"))
+
+
+def duplicate_delivery_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    use_utc(spark)
+    return reports.duplicate_delivery_report(read_raw(spark, raw_dir, "account_transactions"))
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations"}]
