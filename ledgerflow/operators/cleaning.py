@@ -123,7 +123,8 @@ def typed_accounts(df: DataFrame) -> DataFrame:
     return typed.withColumns({"opendate": first, "closeddate": second})
 
 
-def typed_transactions(df: DataFrame) -> DataFrame:
+def typed_transactions(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type transaction rows; ``keep`` names extra columns passed through as they are."""
     return df.select(
         F.col("transactionid").cast("long").alias("transactionid"),
         required_key("accountid", "account_transactions.accountid").alias("accountid"),
@@ -133,6 +134,7 @@ def typed_transactions(df: DataFrame) -> DataFrame:
         strip_text("transactionchannel").alias("transactionchannel"),
         product_id_or_zero("productid").alias("productid"),
         strip_text("status").alias("status"),
+        *keep,
     )
 
 

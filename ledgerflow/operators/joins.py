@@ -1,20 +1,23 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Broadcast policy for joins.
 
-from __future__ import annotations
+Small lookup tables (the product catalogue has about 1,200 rows and does not
+grow with the bank) are broadcast by Spark's own size check: the planner
+estimates each side from its Parquet file sizes and broadcasts a side below
+``spark.sql.autoBroadcastJoinThreshold``; adaptive execution repeats the
+check on actual shuffle sizes at run time.  Above the threshold the join
+stays a sort-merge join, so a table that grows is never forced into memory.
+No join in this package hints a broadcast unconditionally.
+"""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from __future__ import annotations
 
-# The product catalogue (about 1,200 rows) is far below this bound; tables
-# that grow with the bank (customers, accounts, transactions) are never
-# broadcast by these helpers.
-BROADCAST_ROW_LIMIT = 2_000_000
+from pyspark.sql import SparkSession
 
+DEFAULT_THRESHOLD = 10 * 1024 * 1024
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows; otherwise leave the
-    choice (sort-merge or adaptive broadcast) to the planner.
 
-    Use it on materialised tables (a Parquet read), where the count is cheap.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The size (bytes) under which the planner broadcasts a join side."""
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(DEFAULT_THRESHOLD))
+    digits = "".join(ch for ch in value if ch.isdigit() or ch == "-")
+    return int(digits) if digits else DEFAULT_THRESHOLD

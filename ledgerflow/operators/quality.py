@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.cleaning import KEY_COLUMNS
-from ledgerflow.operators.joins import broadcast_if_bounded
-from ledgerflow.operators.rules import BOUNDED_TABLES, MAX_LENGTH, PARENTS, REQUIRED
+from ledgerflow.operators.rules import MAX_LENGTH, PARENTS, REQUIRED
 
 # Accepted label lists of the customer dimension.
 ACCEPTED_GENDERS = ["Male", "Female", "Other"]
@@ -90,12 +89,9 @@ def check_accepted_values(customers: DataFrame) -> DataFrame:
         accepted_values_failures(customers, "status", ACCEPTED_STATUSES))
 
 
-def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_key: str,
-                bounded_parent: bool) -> DataFrame:
+def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Non-NULL child keys with no parent row, with the child rows holding each."""
     keys = parent.select(F.col(parent_key).alias("_pk")).distinct()
-    if bounded_parent:
-        keys = broadcast_if_bounded(keys)
     counted = (child.where(F.col(column).isNotNull())
                .groupBy(F.col(column).alias("missing_key")).agg(F.count(F.lit(1)).alias("child_rows")))
     return counted.join(keys, counted["missing_key"] == keys["_pk"], "left_anti")
@@ -107,8 +103,7 @@ def check_foreign_keys(cleaned: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for child, rels in PARENTS.items():
         for column, parent, parent_key in rels:
-            frames.append(orphan_keys(cleaned[child], column, cleaned[parent], parent_key,
-                                      parent in BOUNDED_TABLES)
+            frames.append(orphan_keys(cleaned[child], column, cleaned[parent], parent_key)
                           .select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
                                   F.col("missing_key").cast("long").alias("missing_key"), "child_rows"))
     return _union(frames)

@@ -17,10 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.joins import broadcast_if_bounded
 from ledgerflow.operators.rules import (
     ACCEPTED,
-    BOUNDED_TABLES,
     DATE_ORDER,
     KEY_COLUMNS,
     MAX_LENGTH,
@@ -46,12 +44,9 @@ def _violation(cond: Column, rule: str, column: str) -> Column:
     return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
 
 
-def _flag_join(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str,
-               bounded: bool) -> DataFrame:
+def _flag_join(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Left-join a presence flag for ``df[col]`` among ``keys[key]``."""
     present = keys.select(F.col(key).alias(f"{flag}_k")).distinct().withColumn(flag, F.lit(True))
-    if bounded:
-        present = broadcast_if_bounded(present)
     return df.join(present, df[col] == present[f"{flag}_k"], "left").drop(f"{flag}_k")
 
 
@@ -94,8 +89,7 @@ def tag_violations(df: DataFrame, table: str,
         cond = F.coalesce(F.col(flag), F.lit(False))
         if loaded is not None:
             stored = f"_stored_{col}"
-            out = _flag_join(out, col, loaded.where(F.col(col).isNotNull()), col, stored,
-                             table in BOUNDED_TABLES)
+            out = _flag_join(out, col, loaded.where(F.col(col).isNotNull()), col, stored)
             cond = cond | F.col(stored).isNotNull()
         checks.append(_violation(cond, "unique", col))
 
@@ -118,7 +112,7 @@ def tag_violations(df: DataFrame, table: str,
         if keys is None:
             keys = empty_keys(spark, parent_key)
         flag = f"_has_{col}"
-        out = _flag_join(out, col, keys, parent_key, flag, parent in BOUNDED_TABLES)
+        out = _flag_join(out, col, keys, parent_key, flag)
         checks.append(_violation(F.col(col).isNotNull() & F.col(flag).isNull(),
                                  "relationship", col))
 

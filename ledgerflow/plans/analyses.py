@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.arithmetic import growth_pct, round_ratio
 from ledgerflow.functions.calendar import month_index, month_start
-from ledgerflow.operators.joins import broadcast_if_bounded
 
 COMPLETED = "Completed"
 MONEY_SUM = "decimal(25,2)"
@@ -47,9 +46,10 @@ def _running(col: str, partition: list[str], order: str) -> Column:
 
 
 def _categories(dim_product: DataFrame) -> DataFrame:
-    """Product to category name; the catalogue is small and broadcast after a size check."""
-    return broadcast_if_bounded(dim_product.select("product_id", "product_name",
-                                                   F.col("product_category_name").alias("category_name")))
+    """Product to category name.  The catalogue is small: the planner's size
+    check broadcasts it, so joining it to the fact moves no fact rows."""
+    return dim_product.select("product_id", "product_name",
+                              F.col("product_category_name").alias("category_name"))
 
 
 # ------------------------------------------------------------ headline reports
@@ -219,7 +219,7 @@ def product_outcome_rates(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
                         status_count("Completed").alias("completed_count"),
                         status_count("Failed").alias("failed_count"),
                         status_count("Reversed").alias("reversed_count")))
-    names = broadcast_if_bounded(dim_product.select("product_id", "product_name"))
+    names = dim_product.select("product_id", "product_name")
     return per_product.join(names, "product_id", "left").select(
         "product_id", "product_name", "total_count", "completed_count", "failed_count",
         "reversed_count",

@@ -23,7 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.cleaning import KEY_COLUMNS, clean
@@ -65,17 +65,24 @@ def _batch_stats(tagged: DataFrame) -> tuple[int, int]:
 
 
 def load_with_quarantine(wh: Warehouse, table: str, cleaned: DataFrame) -> TableLoad:
-    """Validate cleaned rows row by row; append passing rows and quarantine the rest."""
+    """Validate cleaned rows row by row; append passing rows and quarantine the rest.
+
+    The validated rows are persisted; the core write observes the batch
+    counts on the way, and the quarantine write reads the persisted rows.
+    """
     loaded = wh.read_core(table)
     fresh = skip_loaded_keys(cleaned, table, loaded)
     tagged = tag_violations(fresh, table, _parent_keys(wh, table), loaded)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checked, bad = _batch_stats(tagged)
-        (passing_rows(tagged).select(*CORE_COLUMNS[table])
+        seen = Observation(f"{table}_batch")
+        observed = tagged.observe(seen, F.count(F.lit(1)).alias("rows"),
+                                  F.count(F.when(F.size("violations") > 0, 1)).alias("bad"))
+        (passing_rows(observed).select(*CORE_COLUMNS[table])
          .write.mode("append").parquet(wh.core_path(table)))
         quarantine_rows(tagged, table).write.mode("append").parquet(wh.quarantine_path)
-        return TableLoad(table, checked, bad, checked - bad)
+        stats = seen.get
+        return TableLoad(table, stats["rows"], stats["bad"], stats["rows"] - stats["bad"])
     finally:
         tagged.unpersist()
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import cleaning, quality
-from ledgerflow.plans import analyses, reports
+from ledgerflow.plans import analyses, loads, reports
 from ledgerflow.plans.ingest import ingest, load_summary
 from ledgerflow.plans.marts import AS_OF, MART_SCHEMAS, build_marts, read_mart
 from ledgerflow.session import new_run_dir, use_utc
@@ -296,5 +296,51 @@ def duplicate_delivery_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     use_utc(spark)
     return reports.duplicate_delivery_report(read_raw(spark, raw_dir, "account_transactions"))
 
+
+# ------------------------------------------------------------ load variants
+
+def ingest_restart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stop an ingest after the three product tables, then restart it."""
+    use_utc(spark)
+    return loads.interrupted_then_restarted(spark, raw_dir, new_run_dir(spark, "restart"))
+
+
+def incremental_transaction_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load raw transactions in daily arrival batches on top of the shared
+    warehouse's accounts and products, into a fresh target."""
+    wh = shared_warehouse(spark, raw_dir)
+    target = new_run_dir(spark, "incremental")
+    core = Warehouse(spark, target)
+    for parent in ("accounts", "products"):
+        wh.read_core(parent).write.parquet(core.core_path(parent))
+    return loads.load_daily_batches(spark, read_raw(spark, raw_dir, "account_transactions"), target)
+
+
+def cascade_delete_churned_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = shared_warehouse(spark, raw_dir)
+    return loads.cascade_report(spark, wh.root, new_run_dir(spark, "cascade-churned"), "customers",
+                                F.col("status") == "Churned",
+                                ["customers", "accounts", "account_transactions"])
+
+
+def cascade_delete_category(spark: SparkSession, raw_dir: str, category_id: int = 3) -> DataFrame:
+    wh = shared_warehouse(spark, raw_dir)
+    return loads.cascade_report(spark, wh.root, new_run_dir(spark, "cascade-category"), "product_categories",
+                                F.col("productcategoryid") == category_id,
+                                ["product_categories", "product_subcategories", "products",
+                                 "account_transactions"])
+
+
+def layout_transactions_by_status_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    fact = fact_transactions(spark, raw_dir)
+    return loads.layout_fact_by_status_month(spark, fact, new_run_dir(spark, "layout") + "/fact_by_status_month")
+
+
+def bucket_by_join_key(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = shared_warehouse(spark, raw_dir)
+    root = new_run_dir(spark, "bucketed")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return loads.bucket_accounts_and_transactions(spark, wh.root, root, buckets, root.rsplit("-", 1)[-1])
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations"}]

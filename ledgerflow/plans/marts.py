@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.calendar import day_of_week, month_start, whole_years
-from ledgerflow.operators.joins import broadcast_if_bounded
 from ledgerflow.session import use_utc
 from ledgerflow.sources.warehouse import Warehouse
 
@@ -185,11 +184,13 @@ def dim_account(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def dim_product(products: DataFrame, subcategories: DataFrame, categories: DataFrame) -> DataFrame:
-    """One wide row per product; hierarchy ids come from the parent row found."""
+    """One wide row per product; hierarchy ids come from the parent row found.
+
+    The hierarchy tables are small, so the planner broadcasts them.
+    """
     p = stg_products(products).withColumnRenamed("product_subcategory_id", "p_sub")
-    s = broadcast_if_bounded(stg_product_subcategories(subcategories)
-                             .withColumnRenamed("product_category_id", "s_cat"))
-    c = broadcast_if_bounded(stg_product_categories(categories))
+    s = stg_product_subcategories(subcategories).withColumnRenamed("product_category_id", "s_cat")
+    c = stg_product_categories(categories)
     ps = p.join(s, p["p_sub"] == s["product_subcategory_id"], "left")
     psc = ps.join(c, ps["s_cat"] == c["product_category_id"], "left")
     return psc.select("product_id", "product_name", "product_subcategory_id",
