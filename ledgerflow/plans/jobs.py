@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import cleaning, quality
+from ledgerflow.operators import cleaning, households, quality, scoring, sketches
 from ledgerflow.plans import analyses, loads, reports
 from ledgerflow.plans.ingest import ingest, load_summary
 from ledgerflow.plans.marts import AS_OF, MART_SCHEMAS, build_marts, read_mart
-from ledgerflow.session import new_run_dir, use_utc
+from ledgerflow.session import new_run_dir, shared_root, use_utc
 from ledgerflow.sources.raw import TABLES, read_all_raw, read_raw
 from ledgerflow.sources.warehouse import Warehouse
 
@@ -342,5 +342,55 @@ def bucket_by_join_key(spark: SparkSession, raw_dir: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return loads.bucket_accounts_and_transactions(spark, wh.root, root, buckets, root.rsplit("-", 1)[-1])
 
+
+# ------------------------------------------------------- approximate answers
+
+def approx_distinct_active_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    fact = analyses.completed(_mart(spark, raw_dir, "fact_transactions"))
+    return sketches.approx_distinct_per_group(fact, "transaction_month_start", "customer_id",
+                                              "approx_active_customers")
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    fact, prod = _marts(spark, raw_dir, "fact_transactions", "dim_product")
+    rows = analyses.completed(fact).join(
+        prod.select("product_id", F.col("product_category_name").alias("category_name")), "product_id", "inner")
+    q = sketches.approx_quantiles_per_group(rows, "category_name", "transaction_amount")
+    return q.select("category_name", F.col("rows").alias("completed_rows"), F.col("p50").alias("p50_amount"),
+                    F.col("p90").alias("p90_amount"), F.col("p99").alias("p99_amount"))
+
+
+def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    fact = analyses.completed(_mart(spark, raw_dir, "fact_transactions"))
+    return sketches.heavy_hitters(fact, "product_id", 0.01).select(
+        "product_id", F.col("n").alias("approx_count"))
+
+
+# --------------------------------------------------------- grouping, scoring
+
+def customer_households(spark: SparkSession, raw_dir: str) -> DataFrame:
+    shared_root(spark)
+    return households.households(_cleaned(spark, raw_dir, "customers"))
+
+
+def _customer_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    cust, acct, fact = _marts(spark, raw_dir, "dim_customer", "dim_account", "fact_transactions")
+    return scoring.customer_features(cust, acct, fact, AS_OF)
+
+
+def churn_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Churn score per customer; customers whose id is a multiple of 5 are held
+    out of fitting so the score can be judged on them."""
+    features = _customer_features(spark, raw_dir)
+    return scoring.churn_scores(features, held_out=(F.col("customer_id") % 5 == 0))
+
+
+def customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return scoring.customer_segments(_customer_features(spark, raw_dir))
+
+
+def transaction_anomaly_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return scoring.transaction_anomaly_scores(_mart(spark, raw_dir, "fact_transactions"))
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations"}]
