@@ -8,6 +8,8 @@ before it opened, and every reference pointing at a loaded parent.
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
 from ledgerflow.operators.cleaning import KEY_COLUMNS
 
 CORE_COLUMNS = {
@@ -21,6 +23,33 @@ CORE_COLUMNS = {
                              "transactiontype", "transactionchannel", "productid", "status"],
 }
 
+_LONG, _INT, _TEXT, _DATE = T.LongType(), T.IntegerType(), T.StringType(), T.DateType()
+_MONEY, _TIME = T.DecimalType(15, 2), T.TimestampType()
+
+# Typed core tables, in column order.
+CORE_SCHEMAS = {
+    "product_categories": T.StructType([T.StructField("productcategoryid", _LONG),
+                                        T.StructField("productcategoryname", _TEXT)]),
+    "product_subcategories": T.StructType([T.StructField("productsubcategoryid", _LONG),
+                                           T.StructField("productcategoryid", _LONG),
+                                           T.StructField("productsubcategoryname", _TEXT)]),
+    "products": T.StructType([T.StructField("productid", _LONG), T.StructField("productsubcategoryid", _LONG),
+                              T.StructField("productname", _TEXT)]),
+    "customers": T.StructType([T.StructField("customerid", _LONG), T.StructField("fullname", _TEXT),
+                               T.StructField("dob", _DATE), T.StructField("gender", _TEXT),
+                               T.StructField("region", _TEXT), T.StructField("email", _TEXT),
+                               T.StructField("status", _TEXT), T.StructField("joindate", _DATE)]),
+    "accounts": T.StructType([T.StructField("accountid", _LONG), T.StructField("customerid", _LONG),
+                              T.StructField("accounttype", _TEXT), T.StructField("opendate", _DATE),
+                              T.StructField("closeddate", _DATE), T.StructField("status", _TEXT),
+                              T.StructField("registrationid", _INT), T.StructField("balance", _MONEY)]),
+    "account_transactions": T.StructType([
+        T.StructField("transactionid", _LONG), T.StructField("accountid", _LONG),
+        T.StructField("transactiondate", _TIME), T.StructField("transactionamount", _MONEY),
+        T.StructField("transactiontype", _TEXT), T.StructField("transactionchannel", _TEXT),
+        T.StructField("productid", _LONG), T.StructField("status", _TEXT)]),
+}
+
 # Columns the schema allows to be NULL; every other column is required.
 NULLABLE = {
     "customers": {"dob", "gender", "region"},
@@ -75,6 +104,6 @@ RULE_NAMES = ("not_null", "unique", "length", "accepted_values", "date_order", "
 BOUNDED_TABLES = {"product_categories", "product_subcategories", "products"}
 
 __all__ = [
-    "ACCEPTED", "BOUNDED_TABLES", "CORE_COLUMNS", "DATE_ORDER", "KEY_COLUMNS", "MAX_LENGTH",
+    "ACCEPTED", "BOUNDED_TABLES", "CORE_COLUMNS", "CORE_SCHEMAS", "DATE_ORDER", "KEY_COLUMNS", "MAX_LENGTH",
     "NULLABLE", "PARENTS", "REQUIRED", "RULE_NAMES", "UNIQUE_COLUMNS",
 ]

@@ -34,9 +34,12 @@ def approx_quantiles_per_group(df: DataFrame, group: str, value: str,
                       *[F.col("qs")[i].cast(value_type).alias(f"p{int(q * 100)}") for i, q in enumerate(QUANTILES)])
 
 
-def heavy_hitters(df: DataFrame, col: str, min_share: float) -> DataFrame:
-    """Values holding at least ``min_share`` of the rows, with their counts."""
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+def heavy_hitters(df: DataFrame, col: str, min_share_pct: int) -> DataFrame:
+    """Values holding at least ``min_share_pct`` percent of the rows, with their counts.
+
+    The comparison is exact integer arithmetic (count * 100 >= pct * total).
+    """
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n")).withColumn("_k", F.lit(1))
     total = df.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(1))
-    joined = counts.withColumn("_k", F.lit(1)).join(total, "_k")
-    return joined.where(F.col("n") >= F.col("total") * F.lit(min_share)).select(col, "n")
+    joined = counts.join(total, "_k")
+    return joined.where(F.col("n") * 100 >= F.col("total") * min_share_pct).select(col, "n")

@@ -48,12 +48,8 @@ class TableLoad:
 
 
 def _parent_keys(wh: Warehouse, table: str) -> dict[str, DataFrame]:
-    keys = {}
-    for _, parent, parent_key in PARENTS.get(table, []):
-        core = wh.read_core(parent)
-        if core is not None:
-            keys[parent] = core.select(parent_key)
-    return keys
+    return {parent: wh.read_core(parent).select(parent_key)
+            for _, parent, parent_key in PARENTS.get(table, [])}
 
 
 def _batch_stats(tagged: DataFrame) -> tuple[int, int]:
@@ -111,6 +107,9 @@ def ingest(spark: SparkSession, raw_dir: str, warehouse_root: str, policy: str =
     use_utc(spark)
     wh = Warehouse(spark, warehouse_root)
     loader = load_with_quarantine if policy == "quarantine" else load_batch_or_reject
+    wh.ensure_quarantine()
+    for table in TABLES:
+        wh.ensure_core(table)
     results = []
     for table in tables:
         cleaned = clean(read_raw(spark, raw_dir, table), table, cluster_by_key=True)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import cleaning, households, quality, scoring, sketches
 from ledgerflow.plans import analyses, loads, reports
 from ledgerflow.plans.ingest import ingest, load_summary
-from ledgerflow.plans.marts import AS_OF, MART_SCHEMAS, build_marts, read_mart
+from ledgerflow.plans import marts as mart_plans
+from ledgerflow.plans.marts import AS_OF, MART_SCHEMAS, read_mart
 from ledgerflow.session import new_run_dir, shared_root, use_utc
 from ledgerflow.sources.raw import TABLES, read_all_raw, read_raw
 from ledgerflow.sources.warehouse import Warehouse
@@ -31,7 +32,7 @@ def shared_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     if root is None:
         root = new_run_dir(spark, "warehouse")
         ingest(spark, raw_dir, root, policy="quarantine")
-        build_marts(spark, root, AS_OF)
+        mart_plans.build_marts(spark, root, AS_OF)
         _SHARED[key] = root
     return Warehouse(spark, root)
 
@@ -109,13 +110,13 @@ def fact_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _mart(spark, raw_dir, "fact_transactions")
 
 
-def build_marts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+def build_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Ingest into a fresh warehouse, build the marts twice (the second
     build replaces the first) and report the marts' sizes."""
     root = new_run_dir(spark, "marts")
     ingest(spark, raw_dir, root, policy="quarantine")
-    build_marts(spark, root, AS_OF)
-    return build_marts(spark, root, AS_OF)
+    mart_plans.build_marts(spark, root, AS_OF)
+    return mart_plans.build_marts(spark, root, AS_OF)
 
 
 def preview_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -362,7 +363,7 @@ def approx_amount_quantiles_by_category(spark: SparkSession, raw_dir: str) -> Da
 
 def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     fact = analyses.completed(_mart(spark, raw_dir, "fact_transactions"))
-    return sketches.heavy_hitters(fact, "product_id", 0.01).select(
+    return sketches.heavy_hitters(fact, "product_id", 1).select(
         "product_id", F.col("n").alias("approx_count"))
 
 

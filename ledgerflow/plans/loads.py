@@ -5,17 +5,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.operators.cascade import cascade_delete
 from ledgerflow.operators.cleaning import DEDUP_COLUMNS, typed_transactions
 from ledgerflow.operators.layout import write_bucketed, write_by_status_month
-from ledgerflow.operators.rules import CORE_COLUMNS
+from ledgerflow.operators.rules import CORE_COLUMNS, CORE_SCHEMAS
 from ledgerflow.operators.validation import skip_loaded_keys, tag_violations
 from ledgerflow.plans.ingest import TableLoad, ingest
 from ledgerflow.sources.raw import TABLES
-from ledgerflow.sources.warehouse import Warehouse, read_parquet_or_none
+from ledgerflow.sources.warehouse import Warehouse, read_table
 
 TRANSACTION_COLUMNS = CORE_COLUMNS["account_transactions"]
+BATCHED_SCHEMA = T.StructType(CORE_SCHEMAS["account_transactions"].fields
+                              + [T.StructField("batch_date", T.DateType())])
 
 
 # ------------------------------------------------------------ restart
@@ -106,7 +109,7 @@ def load_daily_batches(spark: SparkSession, raw: DataFrame, warehouse_root: str)
     """
     wh = Warehouse(spark, warehouse_root)
     target = f"{wh.root}/core/account_transactions_by_batch"
-    loaded = read_parquet_or_none(spark, target)
+    loaded = read_table(spark, target, BATCHED_SCHEMA)  # created empty on the first load
     new_rows, quarantine = replay_daily_batches(raw, wh.read_core("accounts"), wh.read_core("products"),
                                                 loaded)
     # Rebalance on the day so each daily folder gets few files; adaptive
@@ -115,7 +118,7 @@ def load_daily_batches(spark: SparkSession, raw: DataFrame, warehouse_root: str)
      .write.mode("append").partitionBy("batch_date").parquet(target))
     (quarantine.hint("rebalance", "batch_date")
      .write.mode("append").partitionBy("batch_date").parquet(f"{wh.root}/quarantine_by_batch"))
-    return spark.read.parquet(target).select(*TRANSACTION_COLUMNS, "batch_date")
+    return read_table(spark, target, BATCHED_SCHEMA).select(*TRANSACTION_COLUMNS, "batch_date")
 
 
 # ----------------------------------------------------------------- cascade

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.functions.calendar import day_of_week, month_start, whole_years
 from ledgerflow.session import use_utc
+from ledgerflow.sources.raw import TABLES
 from ledgerflow.sources.warehouse import Warehouse
 
 AS_OF = dt.date(2025, 7, 31)
@@ -256,12 +257,7 @@ def build_marts(spark: SparkSession, warehouse_root: str, as_of: dt.date = AS_OF
     """
     use_utc(spark)
     wh = Warehouse(spark, warehouse_root)
-    core = {t: wh.read_core(t) for t in MART_SOURCES.values()}
-    core["product_subcategories"] = wh.read_core("product_subcategories")
-    core["product_categories"] = wh.read_core("product_categories")
-    missing = [t for t, df in core.items() if df is None]
-    if missing:
-        raise FileNotFoundError(f"core tables not loaded: {missing}")
+    core = {t: wh.read_core(t) for t in TABLES}
     for mart, df in build_mart_frames(core, as_of).items():
         write_mart(df, wh.mart_path(mart), mart)
     return mart_sizes(wh)

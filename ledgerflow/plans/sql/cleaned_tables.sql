@@ -72,19 +72,23 @@ clean_accounts AS (
     FROM accounts_typed
 ),
 transactions_stripped AS (
-    SELECT transactionid, accountid,
+    SELECT transactionid AS raw_transactionid, accountid AS raw_accountid, transactiondate AS raw_transactiondate,
+           transactionamount AS raw_transactionamount, transactiontype AS raw_transactiontype,
+           transactionchannel AS raw_transactionchannel, productid AS raw_productid, status AS raw_status,
+           received_at,
            regexp_replace(regexp_replace(transactiondate, '^[\t\n\x0B\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+', ''), '[\t\n\x0B\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '') AS date_text,
            regexp_replace(regexp_replace(transactionamount, '^[\t\n\x0B\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+', ''), '[\t\n\x0B\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '') AS amount_text,
            regexp_replace(regexp_replace(transactiontype, '^[\t\n\x0B\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+', ''), '[\t\n\x0B\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '') AS transactiontype,
            regexp_replace(regexp_replace(transactionchannel, '^[\t\n\x0B\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+', ''), '[\t\n\x0B\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '') AS transactionchannel,
            regexp_replace(regexp_replace(productid, '^[\t\n\x0B\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+', ''), '[\t\n\x0B\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '') AS product_text,
            regexp_replace(regexp_replace(status, '^[\t\n\x0B\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+', ''), '[\t\n\x0B\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '') AS status
-    FROM (SELECT DISTINCT transactionid, accountid, transactiondate, transactionamount, transactiontype,
-                          transactionchannel, productid, status FROM account_transactions) r
+    FROM account_transactions
     WHERE transactionid IS NOT NULL
 ),
-clean_transactions AS (
-    SELECT CAST(transactionid AS BIGINT) AS transactionid, CAST(accountid AS BIGINT) AS accountid,
+parsed_transactions AS (
+    SELECT raw_transactionid, raw_accountid, raw_transactiondate, raw_transactionamount, raw_transactiontype,
+           raw_transactionchannel, raw_productid, raw_status, received_at, date_text, amount_text, product_text,
+           CAST(raw_transactionid AS BIGINT) AS transactionid, CAST(raw_accountid AS BIGINT) AS accountid,
            CASE WHEN regexp_matches(date_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(timezone('UTC', try_cast(date_text AS TIMESTAMPTZ)) AS TIMESTAMP)
                 WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?')
                 THEN try_strptime(date_text, ['%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M', '%d/%m/%Y']) END AS transactiondate,
@@ -95,4 +99,14 @@ clean_transactions AS (
                 THEN CAST(trunc(CAST(product_text AS DECIMAL(38,6))) AS BIGINT) ELSE CAST(0 AS BIGINT) END AS productid,
            status
     FROM transactions_stripped
+),
+distinct_raw_transactions AS (
+    SELECT DISTINCT raw_transactionid, raw_accountid, raw_transactiondate, raw_transactionamount, raw_transactiontype,
+           raw_transactionchannel, raw_productid, raw_status, date_text, amount_text, product_text,
+           transactionid, accountid, transactiondate, transactionamount, transactiontype, transactionchannel, productid, status
+    FROM parsed_transactions
+),
+clean_transactions AS (
+    SELECT transactionid, accountid, transactiondate, transactionamount, transactiontype, transactionchannel, productid, status
+    FROM distinct_raw_transactions
 )

@@ -31,12 +31,12 @@ SELECT 'account_transactions', 'transactiondate', count(*) FILTER (WHERE date_te
             WHEN regexp_matches(date_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(date_text AS TIMESTAMPTZ)
             WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?')
             THEN CAST(try_strptime(date_text, ['%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M', '%d/%m/%Y']) AS TIMESTAMPTZ) END) IS NULL)
-FROM transactions_stripped
+FROM distinct_raw_transactions
 UNION ALL
 SELECT 'account_transactions', 'transactionamount', count(*) FILTER (WHERE amount_text IS NULL),
        count(*) FILTER (WHERE amount_text IS NOT NULL AND NOT regexp_full_match(amount_text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
-FROM transactions_stripped
+FROM distinct_raw_transactions
 UNION ALL
 SELECT 'account_transactions', 'productid', count(*) FILTER (WHERE product_text IS NULL),
        count(*) FILTER (WHERE product_text IS NOT NULL AND NOT regexp_full_match(product_text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
-FROM transactions_stripped
+FROM distinct_raw_transactions

@@ -7,31 +7,30 @@ A warehouse is a root folder on storage every executor can reach::
     <root>/marts/<mart>         star-schema tables, rebuilt in full
 
 Tables are addressed by path, so the layout works on any Hadoop-compatible
-file system without a metastore.
+file system without a metastore.  Loaders create their target tables empty
+before the first load (``mode("ignore")`` leaves an existing table
+untouched), so an insert-only load never probes for a missing path; readers
+only read.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerflow.operators.rules import CORE_SCHEMAS
+from ledgerflow.operators.validation import QUARANTINE_SCHEMA
 
-def read_parquet_or_none(spark: SparkSession, path: str,
-                         schema: T.StructType | None = None) -> DataFrame | None:
-    """Read a Parquet table; a missing table is ``None``.
 
-    Only a missing path counts as absent; any other failure propagates.
-    """
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        df = reader.parquet(path)
-        df.schema  # resolve now, so a missing path fails here
-        return df
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Create an empty Parquet table at ``path`` unless one exists."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet table with a known schema, creating it empty if absent."""
+    ensure_table(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 class Warehouse:
@@ -51,14 +50,19 @@ class Warehouse:
     def mart_path(self, mart: str) -> str:
         return f"{self.root}/marts/{mart}"
 
-    def read_core(self, table: str) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, self.core_path(table))
+    def ensure_core(self, table: str) -> None:
+        """Create the core table empty unless it exists (loaders only)."""
+        ensure_table(self.spark, self.core_path(table), CORE_SCHEMAS[table])
+
+    def ensure_quarantine(self) -> None:
+        ensure_table(self.spark, self.quarantine_path, QUARANTINE_SCHEMA)
+
+    def read_core(self, table: str) -> DataFrame:
+        """The core table; it must have been created by a load."""
+        return self.spark.read.schema(CORE_SCHEMAS[table]).parquet(self.core_path(table))
 
-    def read_quarantine(self) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, self.quarantine_path)
+    def read_quarantine(self) -> DataFrame:
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
 
-    def read_mart(self, mart: str, schema: T.StructType | None = None) -> DataFrame:
-        df = read_parquet_or_none(self.spark, self.mart_path(mart), schema)
-        if df is None:
-            raise FileNotFoundError(f"mart {mart} has not been built under {self.root}")
-        return df
+    def read_mart(self, mart: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.mart_path(mart))

@@ -13,7 +13,7 @@ from ledgerflow.plans.reference_sql import available, reference_sql
 
 from tests.helpers import duckdb_rows, multiset_diff, rows_of
 
-JOB_NAMES = {"build_marts": "build_marts_job"}
+JOB_NAMES: dict[str, str] = {}
 
 
 def job_for(name):
