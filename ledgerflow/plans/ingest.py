@@ -47,9 +47,17 @@ class TableLoad:
     inserted_rows: int
 
 
-def _parent_keys(wh: Warehouse, table: str) -> dict[str, DataFrame]:
+def _parent_keys(wh: Warehouse, table: str, present: set[str]) -> dict[str, DataFrame]:
+    """Keys of the loaded parent rows; a parent never written has none."""
     return {parent: wh.read_core(parent).select(parent_key)
-            for _, parent, parent_key in PARENTS.get(table, [])}
+            for _, parent, parent_key in PARENTS.get(table, []) if parent in present}
+
+
+def _validated(wh: Warehouse, table: str, cleaned: DataFrame, present: set[str]) -> DataFrame:
+    loaded = wh.read_core(table) if table in present else None
+    unseen = skip_loaded_keys(cleaned, table, loaded)
+    tagged = tag_violations(unseen, table, _parent_keys(wh, table, present), loaded)
+    return tagged.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _batch_stats(tagged: DataFrame) -> tuple[int, int]:
@@ -60,16 +68,13 @@ def _batch_stats(tagged: DataFrame) -> tuple[int, int]:
     return stats["rows"], stats["bad"]
 
 
-def load_with_quarantine(wh: Warehouse, table: str, cleaned: DataFrame) -> TableLoad:
+def load_with_quarantine(wh: Warehouse, table: str, cleaned: DataFrame, present: set[str]) -> TableLoad:
     """Validate cleaned rows row by row; append passing rows and quarantine the rest.
 
     The validated rows are persisted; the core write observes the batch
     counts on the way, and the quarantine write reads the persisted rows.
     """
-    loaded = wh.read_core(table)
-    fresh = skip_loaded_keys(cleaned, table, loaded)
-    tagged = tag_violations(fresh, table, _parent_keys(wh, table), loaded)
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = _validated(wh, table, cleaned, present)
     try:
         seen = Observation(f"{table}_batch")
         observed = tagged.observe(seen, F.count(F.lit(1)).alias("rows"),
@@ -77,24 +82,23 @@ def load_with_quarantine(wh: Warehouse, table: str, cleaned: DataFrame) -> Table
         (passing_rows(observed).select(*CORE_COLUMNS[table])
          .write.mode("append").parquet(wh.core_path(table)))
         quarantine_rows(tagged, table).write.mode("append").parquet(wh.quarantine_path)
+        present.add(table)
         stats = seen.get
         return TableLoad(table, stats["rows"], stats["bad"], stats["rows"] - stats["bad"])
     finally:
         tagged.unpersist()
 
 
-def load_batch_or_reject(wh: Warehouse, table: str, cleaned: DataFrame) -> TableLoad:
+def load_batch_or_reject(wh: Warehouse, table: str, cleaned: DataFrame, present: set[str]) -> TableLoad:
     """Validate a whole batch; write it only when no row breaks a rule."""
-    loaded = wh.read_core(table)
-    fresh = skip_loaded_keys(cleaned, table, loaded)
-    tagged = tag_violations(fresh, table, _parent_keys(wh, table), loaded)
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = _validated(wh, table, cleaned, present)
     try:
         checked, bad = _batch_stats(tagged)
         inserted = 0
         if bad == 0:
             tagged.drop("violations").select(*CORE_COLUMNS[table]) \
                 .write.mode("append").parquet(wh.core_path(table))
+            present.add(table)
             inserted = checked
         return TableLoad(table, checked, bad, inserted)
     finally:
@@ -102,18 +106,26 @@ def load_batch_or_reject(wh: Warehouse, table: str, cleaned: DataFrame) -> Table
 
 
 def ingest(spark: SparkSession, raw_dir: str, warehouse_root: str, policy: str = "quarantine",
-           tables: tuple[str, ...] = TABLES) -> list[TableLoad]:
-    """Clean and load ``tables`` (in parent-first order) into the warehouse."""
+           tables: tuple[str, ...] = TABLES, fresh: bool = False) -> list[TableLoad]:
+    """Clean and load ``tables`` (in parent-first order) into the warehouse.
+
+    ``fresh`` declares that the warehouse folder was just created and holds
+    nothing, which skips the lookups of already loaded keys; otherwise every
+    core table is created empty if missing and loaded keys are skipped.
+    """
     use_utc(spark)
     wh = Warehouse(spark, warehouse_root)
+    present: set[str] = set()
+    if not fresh:
+        wh.ensure_quarantine()
+        for table in TABLES:
+            wh.ensure_core(table)
+        present = set(TABLES)
     loader = load_with_quarantine if policy == "quarantine" else load_batch_or_reject
-    wh.ensure_quarantine()
-    for table in TABLES:
-        wh.ensure_core(table)
     results = []
     for table in tables:
         cleaned = clean(read_raw(spark, raw_dir, table), table, cluster_by_key=True)
-        results.append(loader(wh, table, cleaned))
+        results.append(loader(wh, table, cleaned, present))
     return results
 
 

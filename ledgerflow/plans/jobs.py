@@ -31,7 +31,7 @@ def shared_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     root = _SHARED.get(key)
     if root is None:
         root = new_run_dir(spark, "warehouse")
-        ingest(spark, raw_dir, root, policy="quarantine")
+        ingest(spark, raw_dir, root, policy="quarantine", fresh=True)
         mart_plans.build_marts(spark, root, AS_OF)
         _SHARED[key] = root
     return Warehouse(spark, root)
@@ -78,14 +78,14 @@ def clean_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
 def ingest_with_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load all six tables row by row into a fresh warehouse; return the quarantine."""
     root = new_run_dir(spark, "ingest")
-    ingest(spark, raw_dir, root, policy="quarantine")
+    ingest(spark, raw_dir, root, policy="quarantine", fresh=True)
     return Warehouse(spark, root).read_quarantine().select("table_name", "row_key", "rule", "column_name")
 
 
 def ingest_all_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load all six tables batch by batch into a fresh warehouse; return per-table counts."""
     root = new_run_dir(spark, "ingest-batch")
-    return load_summary(spark, ingest(spark, raw_dir, root, policy="batch"))
+    return load_summary(spark, ingest(spark, raw_dir, root, policy="batch", fresh=True))
 
 
 # ------------------------------------------------------------------- marts
@@ -114,7 +114,7 @@ def build_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Ingest into a fresh warehouse, build the marts twice (the second
     build replaces the first) and report the marts' sizes."""
     root = new_run_dir(spark, "marts")
-    ingest(spark, raw_dir, root, policy="quarantine")
+    ingest(spark, raw_dir, root, policy="quarantine", fresh=True)
     mart_plans.build_marts(spark, root, AS_OF)
     return mart_plans.build_marts(spark, root, AS_OF)
 

@@ -17,8 +17,12 @@ from ledgerflow.sources.raw import TABLES
 from ledgerflow.sources.warehouse import Warehouse, read_table
 
 TRANSACTION_COLUMNS = CORE_COLUMNS["account_transactions"]
+# Loaded rows keep their batch day; files are grouped in one folder per batch
+# month, so a history of thousands of small daily batches does not become
+# thousands of tiny folders.  A daily run appends its files to its month.
 BATCHED_SCHEMA = T.StructType(CORE_SCHEMAS["account_transactions"].fields
-                              + [T.StructField("batch_date", T.DateType())])
+                              + [T.StructField("batch_date", T.DateType()),
+                                 T.StructField("batch_month", T.DateType())])
 
 
 # ------------------------------------------------------------ restart
@@ -38,7 +42,7 @@ def restart_ingest(spark: SparkSession, raw_dir: str, warehouse_root: str) -> li
 def interrupted_then_restarted(spark: SparkSession, raw_dir: str, warehouse_root: str,
                                loaded_first: int = 3) -> DataFrame:
     """Load the first ``loaded_first`` tables, stop, then restart the whole ingest."""
-    ingest(spark, raw_dir, warehouse_root, policy="quarantine", tables=TABLES[:loaded_first])
+    ingest(spark, raw_dir, warehouse_root, policy="quarantine", tables=TABLES[:loaded_first], fresh=True)
     rows = restart_ingest(spark, raw_dir, warehouse_root)
     return spark.createDataFrame(rows, "table_name string, loaded_rows bigint, inserted_on_restart bigint")
 
@@ -103,8 +107,8 @@ def load_daily_batches(spark: SparkSession, raw: DataFrame, warehouse_root: str)
     """Append daily transaction batches to the warehouse's core transactions.
 
     Parents are the warehouse's core accounts and products.  Loaded rows are
-    written into ``core/account_transactions_by_batch`` partitioned by
-    ``batch_date`` (one folder per daily batch); failures go to
+    written into ``core/account_transactions_by_batch`` with their
+    ``batch_date``, one folder per batch month; failures go to
     ``quarantine_by_batch``.  Returns the loaded rows read back.
     """
     wh = Warehouse(spark, warehouse_root)
@@ -112,12 +116,13 @@ def load_daily_batches(spark: SparkSession, raw: DataFrame, warehouse_root: str)
     loaded = read_table(spark, target, BATCHED_SCHEMA)  # created empty on the first load
     new_rows, quarantine = replay_daily_batches(raw, wh.read_core("accounts"), wh.read_core("products"),
                                                 loaded)
-    # Rebalance on the day so each daily folder gets few files; adaptive
-    # execution splits a day that is too large for one task.
-    (new_rows.hint("rebalance", "batch_date")
-     .write.mode("append").partitionBy("batch_date").parquet(target))
-    (quarantine.hint("rebalance", "batch_date")
-     .write.mode("append").partitionBy("batch_date").parquet(f"{wh.root}/quarantine_by_batch"))
+    month = F.trunc("batch_date", "month")
+    # Rebalance on the month so each folder gets few files; adaptive
+    # execution splits a month that is too large for one task.
+    (new_rows.withColumn("batch_month", month).hint("rebalance", "batch_month")
+     .write.mode("append").partitionBy("batch_month").parquet(target))
+    (quarantine.withColumn("batch_month", month).hint("rebalance", "batch_month")
+     .write.mode("append").partitionBy("batch_month").parquet(f"{wh.root}/quarantine_by_batch"))
     return read_table(spark, target, BATCHED_SCHEMA).select(*TRANSACTION_COLUMNS, "batch_date")
 
 

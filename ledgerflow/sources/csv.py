@@ -21,13 +21,20 @@ def all_text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
-def read_csv_export(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a headered CSV export with every column typed as text."""
+def read_csv_export(spark: SparkSession, path: str, columns: list[str] | None = None,
+                    multiline: bool = True) -> DataFrame:
+    """Read a headered CSV export with every column typed as text.
+
+    ``multiline`` allows line breaks inside quoted fields; such files are read
+    one task per file, so large exports should arrive as many files.  Exports
+    known to hold no embedded line breaks can pass ``multiline=False`` to let
+    Spark split each file.
+    """
     schema = all_text_schema(columns or TRANSACTION_EXPORT_COLUMNS)
     return (spark.read.schema(schema)
             .option("header", True)
             .option("enforceSchema", False)
-            .option("multiLine", True)
+            .option("multiLine", multiline)
             .option("quote", '"')
             .option("escape", '"')
             .option("mode", "FAILFAST")
