@@ -37,6 +37,12 @@ def is_number(col: Column | str) -> Column:
     return strip_text(_c(col)).rlike(NUMBER_PATTERN)
 
 
+def whole_number(col: Column | str) -> Column:
+    """An id as a long, from an integer or from text: a fraction is truncated
+    toward zero (``7.0`` gives 7); text that is not a number fails the job."""
+    return _c(col).cast("decimal(38,6)").cast("long")
+
+
 def required_key(col: Column | str, name: str) -> Column:
     """A whole-number id that must be present: NULL fails the job.
 
@@ -44,7 +50,7 @@ def required_key(col: Column | str, name: str) -> Column:
     """
     c = _c(col)
     as_long = F.when(c.isNull(), F.raise_error(F.lit(f"NULL value in required id column {name}")))
-    return as_long.otherwise(c.cast("decimal(38,6)").cast("long"))
+    return as_long.otherwise(whole_number(c))
 
 
 def amount_or_zero(col: Column | str, name: str = "amount") -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.parse import (
     amount_or_zero,
+    whole_number,
     parse_day_first_date,
     parse_event_timestamp,
     product_id_or_zero,
@@ -63,22 +64,22 @@ def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def typed_product_categories(df: DataFrame) -> DataFrame:
     return df.select(
-        F.col("productcategoryid").cast("long").alias("productcategoryid"),
+        whole_number("productcategoryid").alias("productcategoryid"),
         strip_text("productcategoryname").alias("productcategoryname"),
     )
 
 
 def typed_product_subcategories(df: DataFrame) -> DataFrame:
     return df.select(
-        F.col("productsubcategoryid").cast("long").alias("productsubcategoryid"),
-        F.col("productcategoryid").cast("long").alias("productcategoryid"),
+        whole_number("productsubcategoryid").alias("productsubcategoryid"),
+        whole_number("productcategoryid").alias("productcategoryid"),
         strip_text("productsubcategoryname").alias("productsubcategoryname"),
     )
 
 
 def typed_products(df: DataFrame) -> DataFrame:
     return df.select(
-        F.col("productid").cast("long").alias("productid"),
+        whole_number("productid").alias("productid"),
         required_key("productsubcategoryid", "products.productsubcategoryid").alias("productsubcategoryid"),
         strip_text("productname").alias("productname"),
     )
@@ -86,7 +87,7 @@ def typed_products(df: DataFrame) -> DataFrame:
 
 def typed_customers(df: DataFrame) -> DataFrame:
     return df.select(
-        F.col("customerid").cast("long").alias("customerid"),
+        whole_number("customerid").alias("customerid"),
         strip_text("fullname").alias("fullname"),
         parse_day_first_date("dob").alias("dob"),
         strip_text("gender").alias("gender"),
@@ -110,13 +111,13 @@ def typed_accounts(df: DataFrame) -> DataFrame:
     opened = parse_day_first_date("opendate")
     closed = parse_day_first_date("closeddate")
     typed = df.select(
-        F.col("accountid").cast("long").alias("accountid"),
+        whole_number("accountid").alias("accountid"),
         required_key("customerid", "accounts.customerid").alias("customerid"),
         strip_text("accounttype").alias("accounttype"),
         opened.alias("opendate"),
         closed.alias("closeddate"),
         strip_text("status").alias("status"),
-        F.col("registrationid").cast("int").alias("registrationid"),
+        whole_number("registrationid").cast("int").alias("registrationid"),
         amount_or_zero("balance", "accounts.balance").alias("balance"),
     )
     first, second = swap_inverted_dates(F.col("opendate"), F.col("closeddate"))
@@ -126,7 +127,7 @@ def typed_accounts(df: DataFrame) -> DataFrame:
 def typed_transactions(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type transaction rows; ``keep`` names extra columns passed through as they are."""
     return df.select(
-        F.col("transactionid").cast("long").alias("transactionid"),
+        whole_number("transactionid").alias("transactionid"),
         required_key("accountid", "account_transactions.accountid").alias("accountid"),
         parse_event_timestamp("transactiondate").alias("transactiondate"),
         amount_or_zero("transactionamount", "account_transactions.transactionamount").alias("transactionamount"),

@@ -351,6 +351,15 @@ def new_customers_by_month(dim_customer: DataFrame) -> DataFrame:
                               _running("new_customers", ["region"], "join_month").cast("long"))
 
 
+def ordered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Sort a finished report ascending by ``keys`` with NULLs last.
+
+    A global sort is a range shuffle, so reports are returned unsorted and
+    callers sort only what they display.
+    """
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
+
+
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """An unordered preview of ``n`` rows."""
     return df.limit(n)

@@ -35,6 +35,7 @@ from ledgerflow.operators.validation import (
     tag_violations,
 )
 from ledgerflow.session import use_utc
+from ledgerflow.sources.csv import read_raw_csv
 from ledgerflow.sources.raw import TABLES, read_raw
 from ledgerflow.sources.warehouse import Warehouse
 
@@ -106,9 +107,12 @@ def load_batch_or_reject(wh: Warehouse, table: str, cleaned: DataFrame, present:
 
 
 def ingest(spark: SparkSession, raw_dir: str, warehouse_root: str, policy: str = "quarantine",
-           tables: tuple[str, ...] = TABLES, fresh: bool = False) -> list[TableLoad]:
+           tables: tuple[str, ...] = TABLES, fresh: bool = False, source: str = "parquet") -> list[TableLoad]:
     """Clean and load ``tables`` (in parent-first order) into the warehouse.
 
+    ``source`` is ``parquet`` (``<raw_dir>/<table>.parquet``) or ``csv``
+    (``<raw_dir>/<table>.csv`` exports, every value read as text).
+
     ``fresh`` declares that the warehouse folder was just created and holds
     nothing, which skips the lookups of already loaded keys; otherwise every
     core table is created empty if missing and loaded keys are skipped.
@@ -124,7 +128,8 @@ def ingest(spark: SparkSession, raw_dir: str, warehouse_root: str, policy: str =
     loader = load_with_quarantine if policy == "quarantine" else load_batch_or_reject
     results = []
     for table in tables:
-        cleaned = clean(read_raw(spark, raw_dir, table), table, cluster_by_key=True)
+        raw = read_raw_csv(spark, raw_dir, table) if source == "csv" else read_raw(spark, raw_dir, table)
+        cleaned = clean(raw, table, cluster_by_key=True)
         results.append(loader(wh, table, cleaned, present))
     return results
 

@@ -152,6 +152,21 @@ def stg_product_categories(categories: DataFrame) -> DataFrame:
         F.col("productcategoryname").alias("product_category_name"))
 
 
+def register_staging_views(core: dict[str, DataFrame]) -> list[str]:
+    """Publish the six staging models as session temporary views."""
+    views = {
+        "stg_customers": stg_customers(core["customers"]),
+        "stg_accounts": stg_accounts(core["accounts"]),
+        "stg_transactions": stg_transactions(core["account_transactions"]),
+        "stg_products": stg_products(core["products"]),
+        "stg_product_subcategories": stg_product_subcategories(core["product_subcategories"]),
+        "stg_product_categories": stg_product_categories(core["product_categories"]),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
 # ------------------------------------------------------------------ marts
 
 def dim_customer(customers: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:

@@ -39,3 +39,14 @@ def read_csv_export(spark: SparkSession, path: str, columns: list[str] | None =
             .option("escape", '"')
             .option("mode", "FAILFAST")
             .csv(path))
+
+
+def read_raw_csv(spark: SparkSession, csv_dir: str, table: str, multiline: bool = True) -> DataFrame:
+    """Read one raw table exported as ``<csv_dir>/<table>.csv``, every column as text.
+
+    Header names are matched without regard to case (``CustomerID`` fills
+    ``customerid``), so columns come out with the lower-case raw names.
+    """
+    from ledgerflow.sources.raw import RAW_SCHEMAS
+    columns = [f.name for f in RAW_SCHEMAS[table].fields]
+    return read_csv_export(spark, f"{csv_dir.rstrip('/')}/{table}.csv", columns, multiline)
