@@ -5,10 +5,9 @@ trimming, so two versions of one key that differ only in padding both
 survive), drops rows without a key, then types and strips the columns.  No
 cleaner picks a winner among versions of a key; the load rules decide.
 
-The whole-row distinct is a shuffle.  Passing ``cluster_by_key`` hashes rows
-by their key first: the distinct still holds (equal rows share a key) and
-the later per-key checks reuse the same partitioning instead of shuffling
-again.
+The whole-row distinct is a hash aggregate: copies of one row collapse in
+each task before the shuffle, so even a row repeated a huge number of times
+costs one row per task.
 """
 
 from __future__ import annotations
@@ -49,13 +48,9 @@ DEDUP_COLUMNS = {
 }
 
 
-def distinct_raw_rows(df: DataFrame, table: str, cluster_by_key: bool = False) -> DataFrame:
+def distinct_raw_rows(df: DataFrame, table: str) -> DataFrame:
     """Rows equal in every raw value count once."""
-    cols = DEDUP_COLUMNS[table]
-    out = df.select(*cols)
-    if cluster_by_key:
-        out = out.repartition(KEY_COLUMNS[table])
-    return out.dropDuplicates()
+    return df.select(*DEDUP_COLUMNS[table]).dropDuplicates()
 
 
 def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -159,9 +154,9 @@ DROP_IF_NULL = {
 }
 
 
-def clean(df: DataFrame, table: str, cluster_by_key: bool = False) -> DataFrame:
+def clean(df: DataFrame, table: str) -> DataFrame:
     """Clean one raw table: whole-row distinct, drop keyless rows, type and strip."""
-    rows = drop_null_keys(distinct_raw_rows(df, table, cluster_by_key), DROP_IF_NULL[table])
+    rows = drop_null_keys(distinct_raw_rows(df, table), DROP_IF_NULL[table])
     return TYPERS[table](rows)
 
 

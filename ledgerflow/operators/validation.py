@@ -2,9 +2,11 @@
 
 ``tag_violations`` adds one column, ``violations``: an array of
 ``(rule, column_name)`` structs, empty when the row breaks nothing.  Every
-rule is a column expression, a window count over an already clustered key,
-or a join against the keys of loaded parent rows, so validation is one
-distributed plan whatever the table size.
+rule is a column expression, a grouped count joined back, or a join against
+the keys of loaded parent rows, so validation is one distributed plan
+whatever the table size.  Counts are grouped aggregates rather than windows:
+partial aggregation collapses a hot key map-side, and adaptive execution
+splits the skewed side of the join back, so no task holds a whole hot group.
 
 Uniqueness never picks a winner: every row of a key held by several cleaned
 rows breaks the rule, and so does every row of a repeated e-mail or
@@ -13,7 +15,7 @@ category name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +52,23 @@ def _flag_join(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) ->
     return df.join(present, df[col] == present[f"{flag}_k"], "left").drop(f"{flag}_k")
 
 
+def with_group_count(df: DataFrame, keys: list[str], name: str, where: Column | None = None) -> DataFrame:
+    """Add the number of rows sharing ``keys`` (among rows matching ``where``).
+
+    A grouped count joined back on the keys: rows outside ``where`` (for
+    example a NULL value) get NULL.
+    """
+    base = df if where is None else df.where(where)
+    renamed = [f"_g_{k}" for k in keys]
+    counts = (base.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+              .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], name))
+    if where is None:
+        cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
+    else:
+        cond = [F.col(k) == F.col(r) for k, r in zip(keys, renamed)]
+    return df.join(counts, cond, "left").drop(*renamed)
+
+
 def empty_keys(spark: SparkSession, key: str) -> DataFrame:
     return spark.createDataFrame([], T.StructType([T.StructField(key, T.LongType())]))
 
@@ -79,14 +98,13 @@ def tag_violations(df: DataFrame, table: str,
     out = df
 
     if check_unique_key:
-        key_rows = F.count(F.lit(1)).over(Window.partitionBy(key))
-        checks.append(_violation(key_rows > 1, "unique", key))
+        out = with_group_count(out, [key], "_key_rows")
+        checks.append(_violation(F.col("_key_rows") > 1, "unique", key))
 
     for col in UNIQUE_COLUMNS.get(table, []):
         flag = f"_dup_{col}"
-        out = out.withColumn(flag, F.when(F.col(col).isNotNull(),
-                                          F.count(F.lit(1)).over(Window.partitionBy(col)) > 1))
-        cond = F.coalesce(F.col(flag), F.lit(False))
+        out = with_group_count(out, [col], flag, where=F.col(col).isNotNull())
+        cond = F.coalesce(F.col(flag) > 1, F.lit(False))
         if loaded is not None:
             stored = f"_stored_{col}"
             out = _flag_join(out, col, loaded.where(F.col(col).isNotNull()), col, stored)

@@ -129,7 +129,7 @@ def ingest(spark: SparkSession, raw_dir: str, warehouse_root: str, policy: str =
     results = []
     for table in tables:
         raw = read_raw_csv(spark, raw_dir, table) if source == "csv" else read_raw(spark, raw_dir, table)
-        cleaned = clean(raw, table, cluster_by_key=True)
+        cleaned = clean(raw, table)
         results.append(loader(wh, table, cleaned, present))
     return results
 

@@ -3,7 +3,7 @@ transactions, cascading deletes and storage layouts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,7 +11,7 @@ from ledgerflow.operators.cascade import cascade_delete
 from ledgerflow.operators.cleaning import DEDUP_COLUMNS, typed_transactions
 from ledgerflow.operators.layout import write_bucketed, write_by_status_month
 from ledgerflow.operators.rules import CORE_COLUMNS, CORE_SCHEMAS
-from ledgerflow.operators.validation import skip_loaded_keys, tag_violations
+from ledgerflow.operators.validation import skip_loaded_keys, tag_violations, with_group_count
 from ledgerflow.plans.ingest import TableLoad, ingest
 from ledgerflow.sources.raw import TABLES
 from ledgerflow.sources.warehouse import Warehouse, read_table
@@ -60,20 +60,20 @@ def batch_candidates(raw: DataFrame, accounts: DataFrame, products: DataFrame) -
     A batch is the raw rows received on one UTC day.  Within a batch exact
     repeats count once and a key with several distinct cleaned rows breaks
     the unique rule; the other transaction rules are checked against the
-    loaded ``accounts`` and ``products``.  Rows are hashed by key once, and
-    every later step (distinct, per-key windows) reuses that partitioning.
+    loaded ``accounts`` and ``products``.  Counts per key are grouped
+    aggregates joined back, so a hot key or a heavily replayed row never
+    gathers in one task.
     """
     batched = (raw.withColumn("batch_date", F.to_date("received_at"))
                .select(*DEDUP_COLUMNS["account_transactions"], "batch_date")
                .where(F.col("transactionid").isNotNull())
-               .repartition("transactionid")
                .dropDuplicates())
     rows = typed_transactions(batched, keep=("batch_date",)).dropDuplicates()
+    rows = with_group_count(rows, ["transactionid", "batch_date"], "versions_in_batch")
     tagged = tag_violations(rows, "account_transactions", {"accounts": accounts, "products": products},
                             check_unique_key=False)
-    key_rows = F.count(F.lit(1)).over(Window.partitionBy("transactionid", "batch_date"))
-    violations = F.array_compact(F.concat(F.array(_unique_in_batch(key_rows)), F.col("violations")))
-    return tagged.withColumn("violations", violations)
+    violations = F.array_compact(F.concat(F.array(_unique_in_batch(F.col("versions_in_batch"))), F.col("violations")))
+    return tagged.withColumn("violations", violations).drop("versions_in_batch")
 
 
 def replay_daily_batches(raw: DataFrame, accounts: DataFrame, products: DataFrame,
@@ -91,8 +91,9 @@ def replay_daily_batches(raw: DataFrame, accounts: DataFrame, products: DataFram
     """
     cand = batch_candidates(skip_loaded_keys(raw, "account_transactions", loaded), accounts, products)
     valid = F.size("violations") == 0
-    first_valid = F.min(F.when(valid, F.col("batch_date"))).over(Window.partitionBy("transactionid"))
-    cand = cand.withColumn("load_date", first_valid)
+    first_valid = (cand.where(valid).groupBy("transactionid")
+                   .agg(F.min("batch_date").alias("load_date")))
+    cand = cand.join(first_valid, "transactionid", "left")
     new_rows = cand.where(valid & (F.col("batch_date") == F.col("load_date"))) \
         .select(*TRANSACTION_COLUMNS, "batch_date")
     failed = cand.where(~valid & (F.col("load_date").isNull() | (F.col("batch_date") < F.col("load_date"))))
