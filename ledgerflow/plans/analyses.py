@@ -351,6 +351,38 @@ def new_customers_by_month(dim_customer: DataFrame) -> DataFrame:
                               _running("new_customers", ["region"], "join_month").cast("long"))
 
 
+def customer_balance_summary(dim_account: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Per customer: accounts open and closed, balance held in open accounts and in all.
+
+    Customers without an account appear with zeros.
+    """
+    open_ = F.col("is_active") == "Open"
+    per_customer = dim_account.groupBy("customer_id").agg(
+        F.count(F.when(open_, 1)).alias("open_accounts"),
+        F.count(F.when(~open_, 1)).alias("closed_accounts"),
+        _money_sum(F.when(open_, F.col("balance"))).alias("open_balance"),
+        _money_sum("balance").alias("total_balance"))
+    zero = F.lit(0).cast(MONEY_SUM)
+    return dim_customer.select("customer_id", "region").join(per_customer, "customer_id", "left").select(
+        "customer_id", "region",
+        F.coalesce("open_accounts", F.lit(0)).cast("long").alias("open_accounts"),
+        F.coalesce("closed_accounts", F.lit(0)).cast("long").alias("closed_accounts"),
+        F.coalesce("open_balance", zero).alias("open_balance"),
+        F.coalesce("total_balance", zero).alias("total_balance"))
+
+
+def region_channel_revenue(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Completed revenue, count and share of the region's revenue per owner region and channel."""
+    per_customer = (completed(fact).groupBy("customer_id", "transaction_channel")
+                    .agg(F.sum("transaction_amount").alias("rev"), F.count(F.lit(1)).alias("n")))
+    joined = per_customer.join(dim_customer.select("customer_id", "region"), "customer_id", "inner")
+    mix = (joined.groupBy("region", "transaction_channel")
+           .agg(_money_sum("rev").alias("revenue"), F.sum("n").cast("long").alias("transaction_count")))
+    region_total = F.sum("revenue").over(Window.partitionBy("region"))
+    return mix.withColumn("share_pct", round_ratio(F.col("revenue"), region_total, 2, multiplier=100,
+                                                   num_scale=2, den_scale=2))
+
+
 def ordered(df: DataFrame, keys: list[str]) -> DataFrame:
     """Sort a finished report ascending by ``keys`` with NULLs last.
 

@@ -9,6 +9,8 @@ cascade, layout) always run into a fresh folder of their own.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,18 +24,20 @@ from ledgerflow.sources.raw import TABLES, read_all_raw, read_raw
 from ledgerflow.sources.warehouse import Warehouse
 
 _SHARED: dict[tuple[str, str], str] = {}
+_SHARED_LOCK = threading.Lock()
 
 
 def shared_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """The session's warehouse built from ``raw_dir`` (built on first use)."""
+    """The session's warehouse built from ``raw_dir`` (built once, on first use)."""
     use_utc(spark)
     key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
-    root = _SHARED.get(key)
-    if root is None:
-        root = new_run_dir(spark, "warehouse")
-        ingest(spark, raw_dir, root, policy="quarantine", fresh=True)
-        mart_plans.build_marts(spark, root, AS_OF)
-        _SHARED[key] = root
+    with _SHARED_LOCK:
+        root = _SHARED.get(key)
+        if root is None:
+            root = new_run_dir(spark, "warehouse")
+            ingest(spark, raw_dir, root, policy="quarantine", fresh=True)
+            mart_plans.build_marts(spark, root, AS_OF)
+            _SHARED[key] = root
     return Warehouse(spark, root)
 
 
@@ -228,6 +232,16 @@ def new_customers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analyses.new_customers_by_month(_mart(spark, raw_dir, "dim_customer"))
 
 
+def customer_balance_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    acct, cust = _marts(spark, raw_dir, "dim_account", "dim_customer")
+    return analyses.customer_balance_summary(acct, cust)
+
+
+def region_channel_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    fact, cust = _marts(spark, raw_dir, "fact_transactions", "dim_customer")
+    return analyses.region_channel_revenue(fact, cust)
+
+
 
 # ---------------------------------------------------------- quality checks
 
