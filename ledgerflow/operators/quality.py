@@ -147,10 +147,18 @@ def run_tests(layer: str, table: str, df: DataFrame, unique: list[str], not_null
     accepted_values, orphan rows for relationships.
     """
     frames = []
-    if not_null:
-        frames.append(_test_rows(layer, table, null_counts(df, table, not_null)
-                                 .select("column_name", F.lit("not_null").alias("test_name"),
-                                         F.col("null_rows").alias("failures"))))
+    accepted = accepted or {}
+    if not_null or accepted:
+        # NULL counts and invalid-value counts of the table in one aggregate.
+        aggs = [F.count(F.when(F.col(c).isNull(), 1)).alias(f"nn__{c}") for c in not_null]
+        aggs += [F.count_distinct(F.when(~F.col(c).isin(v), F.col(c))).alias(f"av__{c}")
+                 for c, v in accepted.items()]
+        tests = [F.struct(F.lit(c).alias("column_name"), F.lit("not_null").alias("test_name"),
+                          F.col(f"nn__{c}").cast("long").alias("failures")) for c in not_null]
+        tests += [F.struct(F.lit(c).alias("column_name"), F.lit("accepted_values").alias("test_name"),
+                           F.col(f"av__{c}").cast("long").alias("failures")) for c in accepted]
+        rows = df.agg(*aggs).select(F.explode(F.array(*tests)).alias("t")).select("t.*")
+        frames.append(_test_rows(layer, table, rows))
     if unique:
         repeats = repeated_values(df, table, unique).groupBy("column_name").agg(
             F.count(F.lit(1)).alias("failures"))
@@ -159,11 +167,6 @@ def run_tests(layer: str, table: str, df: DataFrame, unique: list[str], not_null
             "column_name", F.lit("unique").alias("test_name"),
             F.coalesce("failures", F.lit(0)).alias("failures"))
         frames.append(_test_rows(layer, table, per_col))
-    for column, values in (accepted or {}).items():
-        bad = df.agg(F.count_distinct(F.when(~F.col(column).isin(values), F.col(column))).alias("failures"))
-        frames.append(_test_rows(layer, table, bad.select(F.lit(column).alias("column_name"),
-                                                           F.lit("accepted_values").alias("test_name"),
-                                                           "failures")))
     for column, parent, parent_key in relationships or []:
         orphans = (df.where(F.col(column).isNotNull()).select(column)
                    .join(parent.select(F.col(parent_key).alias(column)).distinct(), column, "left_anti")

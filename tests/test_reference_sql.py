@@ -30,3 +30,16 @@ def test_job_matches_reference_sql(spark, request, sample, name):
     got = rows_of(df)
     only_spark, only_sql = multiset_diff(got, expected)
     assert got == expected, f"spark only {only_spark}; sql only {only_sql}"
+
+
+@pytest.mark.parametrize("name", ["clean_transactions", "fact_transactions", "daily_status_totals",
+                                  "late_arrival_report"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sample_dir, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = job_for(name)(spark, sample_dir)
+        _, expected = duckdb_rows(sample_dir, reference_sql(name))
+        assert rows_of(df) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
