@@ -73,12 +73,21 @@ def empty_keys(spark: SparkSession, key: str) -> DataFrame:
     return spark.createDataFrame([], T.StructType([T.StructField(key, T.LongType())]))
 
 
-def skip_loaded_keys(df: DataFrame, table: str, loaded: DataFrame | None) -> DataFrame:
-    """Insert-only load: rows whose key is already loaded are skipped."""
+def skip_loaded_keys(df: DataFrame, table: str, loaded: DataFrame | None, probe: bool = False) -> DataFrame:
+    """Insert-only load: rows whose key is already loaded are skipped.
+
+    With ``probe`` (for a small incoming batch against a large loaded table)
+    the loaded keys are first matched against the batch's distinct keys, a
+    side small enough for the planner to broadcast, so the loaded table is
+    scanned but not shuffled.
+    """
     if loaded is None:
         return df
     key = KEY_COLUMNS[table]
-    return df.join(loaded.select(key), key, "left_anti")
+    stored = loaded.select(key)
+    if probe:
+        stored = stored.join(df.select(key).distinct(), key, "inner")
+    return df.join(stored, key, "left_anti")
 
 
 def tag_violations(df: DataFrame, table: str,

@@ -89,7 +89,7 @@ def replay_daily_batches(raw: DataFrame, accounts: DataFrame, products: DataFram
 
     Returns ``(loaded rows with batch_date, quarantine rows with batch_date)``.
     """
-    cand = batch_candidates(skip_loaded_keys(raw, "account_transactions", loaded), accounts, products)
+    cand = batch_candidates(skip_loaded_keys(raw, "account_transactions", loaded, probe=True), accounts, products)
     valid = F.size("violations") == 0
     first_valid = (cand.where(valid).groupBy("transactionid")
                    .agg(F.min("batch_date").alias("load_date")))
