@@ -2,17 +2,9 @@
 
 Two customers are linked when they share a cleaned e-mail, or both a full
 name and a birth date.  Rather than emitting every pair inside a shared
-group (quadratic in the group size), each customer is linked to a node per
-shared value, and component labels (smallest customer id) are propagated
-over this customer-to-value graph:
-
-    value label    = min(label of its customers)     -- groupBy value
-    customer label = min(label of its values, own)   -- groupBy customer
-
-Both steps are combinable aggregates, so a value shared by a huge number of
-customers is reduced map-side.  Each round checkpoints the labels to the
-session's checkpoint folder to cut lineage, and the loop stops when no label
-changes (one small count per round).
+group (quadratic in the group size), each customer is linked to the smallest
+customer id that shares the value; the components of those links are the
+households.
 """
 
 from __future__ import annotations
@@ -20,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from ledgerflow.operators.components import connected_components
+from ledgerflow.session import store
 
 
 def link_values(customers: DataFrame) -> DataFrame:
@@ -33,33 +26,13 @@ def link_values(customers: DataFrame) -> DataFrame:
     return email.unionByName(person).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every node with the smallest node id of its component.
-
-    ``nodes`` has ``customerid``; ``links`` has ``customerid, value``.
-    """
-    labels = nodes.select("customerid", F.col("customerid").alias("label")).distinct().checkpoint()
-    links = links.checkpoint()
-    for _ in range(max_rounds):
-        value_label = (links.join(labels, "customerid")
-                       .groupBy("value").agg(F.min("label").alias("vlabel")))
-        offered = (links.join(value_label, "value")
-                   .groupBy("customerid").agg(F.min("vlabel").alias("offer")))
-        updated = (labels.join(offered, "customerid", "left")
-                   .select("customerid", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("customerid", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"household labels did not settle within {max_rounds} rounds")
-
-
 def households(customers: DataFrame) -> DataFrame:
     """customerid, household_id (smallest id in its component), household_size."""
     nodes = customers.select("customerid").distinct()
-    labels = connected_components(nodes, link_values(customers))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
-    return labels.join(sizes, "label").select(
-        "customerid", F.col("label").alias("household_id"), "household_size")
+    links = store(link_values(customers), "households")
+    first = store(links.groupBy("value").agg(F.min("customerid").alias("first")), "households")
+    labels = connected_components(links.join(first, "value"), "customerid", "first")
+    labelled = nodes.join(labels.withColumnRenamed("node", "customerid"), "customerid", "left").select(
+        "customerid", F.coalesce("component", "customerid").alias("household_id"))
+    sizes = labelled.groupBy("household_id").agg(F.count(F.lit(1)).alias("household_size"))
+    return labelled.join(sizes, "household_id").select("customerid", "household_id", "household_size")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,3 +55,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder under the shared root for one job run."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` once to shared storage and return the written table.
+
+    Cuts the lineage without depending on any executor's own disk, and gives
+    later joins plain scans on both sides, which adaptive execution can split
+    when a key is skewed.
+    """
+    path = new_run_dir(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -62,3 +62,14 @@ def test_sample_customers_match_brute_force(spark, sample_dir):
             for r in cleaned.select("customerid", "fullname", "dob", "email").collect()]
     got = {r.customerid: (r.household_id, r.household_size) for r in households(cleaned).collect()}
     assert got == brute_force(rows)
+
+
+def test_long_chain_is_one_household(spark):
+    # made up for the test: each customer shares an e-mail or a name and birth date with the next
+    ids = [(i * 7919) % 10007 for i in range(300)]
+    d = dt.date(1980, 1, 1)
+    rows = []
+    for i, cid in enumerate(ids):
+        rows.append((cid, f"n{i // 2}", d, f"m{(i + 1) // 2}@x.test"))
+    got = run(spark, rows)
+    assert set(got.values()) == {(min(ids), 300)}
