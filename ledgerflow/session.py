@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,3 +68,17 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Put this package on the path of Python workers that see the same folder.
+
+    Where executors do not see it, install it there or pass it with ``--py-files``.
+    """
+    spark.sparkContext.environment["PYTHONPATH"] = str(Path(__file__).resolve().parents[1])
+
+
+def in_python(frame: DataFrame, step, schema: str) -> DataFrame:
+    """``frame.mapInArrow(step, schema)``, with this package importable in the workers."""
+    share_package(frame.sparkSession)
+    return frame.mapInArrow(step, schema)
