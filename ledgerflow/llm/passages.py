@@ -11,7 +11,8 @@ text equal names without a shared dictionary, and equal windows get equal
 symbols except near their ends.  Each window is filed under the highest symbol
 that lies safely inside it: a stretch of about ten words.  Windows under one
 shared symbol are then compared by hashes of all their words.  A symbol and the
-windows around it travel as one row, so the shuffle carries about eight bytes a
+windows around it travel as one row (text that repeats itself over and over is one
+symbol, and so one row), so the shuffle carries about eight bytes a
 word.
 
 Texts that are NULL or shorter than the window lose nothing.  A document
@@ -44,16 +45,15 @@ def window_hashes(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndar
     return scrambled((sums[starts + window] - sums[starts]) * powers(_BACK, len(words))[starts])
 
 
-def inner_symbols(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the window from each start: name and first word of the highest symbol safely inside it.
+def inner_symbols(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """For the window from each start: name of the highest symbol safely inside it.
 
     ``low`` and ``high`` bound the symbols of a window whose extent does not
     depend on words outside it.  A symbol at either end that could have been
     joined with an outside neighbour is given up.
     """
     low, high = starts, starts + window
-    symbols, first = words, np.arange(len(words))
-    name, at = words[starts], starts.copy()
+    symbols, name = words, words[starts]
     alive = np.arange(len(starts))
     turn = 0
     while len(alive):
@@ -79,12 +79,12 @@ def inner_symbols(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[n
             high = np.where(some, group[right_in] + 1, 0)
             after = symbols[np.minimum(begin + 1, len(symbols) - 1)]
             merged = np.where(length > 1, joined(symbols[begin], after), symbols[begin])
-        symbols, first = merged, first[begin]
+        symbols = merged
         left = low < high
         alive, low, high = alive[left], low[left], high[left]
-        name[alive], at[alive] = symbols[low], first[low]
+        name[alive] = symbols[low]
         turn += 1
-    return name, at
+    return name
 
 
 def _filed_windows(window: int):
@@ -97,9 +97,8 @@ def _filed_windows(window: int):
                 continue
             doc = np.repeat(np.arange(len(docs)), counts)
             starts = np.arange(len(doc)) + (first - (np.cumsum(counts) - counts))[doc]
-            name, at = inner_symbols(words, starts, window)
-            new = np.flatnonzero(np.concatenate(
-                ([True], (name[1:] != name[:-1]) | (at[1:] != at[:-1]) | (doc[1:] != doc[:-1]))))
+            name = inner_symbols(words, starts, window)
+            new = np.flatnonzero(np.concatenate(([True], (name[1:] != name[:-1]) | (doc[1:] != doc[:-1]))))
             hashes = window_hashes(words, starts, window)
             offsets = (np.append(new, len(name)) * 8).astype(np.int32)
             packed = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
