@@ -26,9 +26,9 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> Da
     NULL end are ignored.  Nodes are whole numbers.  No edges give no rows.
     """
     ends = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    pairs = ends.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).distinct()
+    pairs = store(ends.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).distinct(), "components")
     alone = pairs.where("node = low").select("node", F.col("low").alias("component"))
-    links = store(pairs.where("node > low"), "components")
+    links = pairs.where("node > low")
     before, now = None, _fingerprint(links)
     while now != before:
         both = links.union(links.select("low", "node")).toDF("node", "low")
