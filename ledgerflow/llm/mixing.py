@@ -98,7 +98,8 @@ def budgets(leaves: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _order(mix: Mix, epoch: Column, doc_id: str) -> Column:
-    return F.xxhash64(F.lit(mix.seed), epoch, F.col(doc_id))
+    """The document's place in the random order of an epoch, from 0 to 2**63 - 1."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), epoch, F.col(doc_id)), 1)
 
 
 def cuts(documents: DataFrame, mix: Mix) -> DataFrame:
@@ -117,7 +118,7 @@ def cuts(documents: DataFrame, mix: Mix) -> DataFrame:
     plan = store(plan, "mix-plan")
     rows = documents.select(F.xxhash64(*LEVELS).alias("leaf"), "doc_id", "n_tokens").join(
         plan.select("leaf", "epochs", "left"), "leaf").withColumn("at", _order(mix, F.col("epochs"), "doc_id"))
-    part = F.shiftright("at", 64 - _PARTS_LOG2)
+    part = F.shiftright("at", 63 - _PARTS_LOG2)
     so_far = Window.partitionBy("leaf").orderBy("part")
     parts = rows.groupBy("leaf", part.alias("part")).agg(F.sum("n_tokens").alias("n"), F.first("left").alias("left"))
     parts = parts.withColumn("upto", F.sum("n").over(so_far)).where(F.col("upto") > F.col("left"))
@@ -128,7 +129,7 @@ def cuts(documents: DataFrame, mix: Mix) -> DataFrame:
         Window.partitionBy("leaf").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow))
     last = inside.withColumn("upto", running).where(F.col("upto") <= F.col("left")).groupBy("leaf").agg(
         F.max("at").alias("last"))
-    nothing_more = F.shiftleft(F.col("split.part"), 64 - _PARTS_LOG2)
+    nothing_more = F.shiftleft(F.col("split.part"), 63 - _PARTS_LOG2)
     return store(plan.join(split, "leaf", "left").join(last, "leaf", "left").select(
         *LEVELS, "epochs", F.when(F.col("split").isNull(), F.lit((1 << 63) - 1))
         .otherwise(F.coalesce("last", nothing_more - 1)).alias("cut"),
