@@ -40,3 +40,8 @@ def month_index(start: Column | str, end: Column | str) -> Column:
     """12 times the year difference plus the month difference; may be negative."""
     s, e = _c(start), _c(end)
     return ((F.year(e) - F.year(s)) * 12 + (F.month(e) - F.month(s))).cast("int")
+
+
+def midnight(day) -> Column:
+    """The start of ``day`` in the session's time zone, whatever zone the calling machine is in."""
+    return F.lit(day).cast("timestamp")

@@ -16,6 +16,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.calendar import midnight
+
 AS_OF = dt.date(2025, 7, 31)
 
 FEATURES = [
@@ -40,7 +42,7 @@ def customer_features(dim_customer: DataFrame, dim_account: DataFrame, fact: Dat
         F.count(F.when(a == "Credit", 1)).alias("credit_accounts"),
         F.sum("balance").cast("double").alias("total_balance"))
     ts, status = F.col("transaction_date"), F.col("transaction_status")
-    as_of_ts = F.lit(dt.datetime.combine(as_of, dt.time()))
+    as_of_ts = midnight(as_of)
     done = status == "Completed"
     activity = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.when(done, 1)).alias("completed_count"),

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.arithmetic import growth_pct, round_ratio
-from ledgerflow.functions.calendar import month_index, month_start
+from ledgerflow.functions.calendar import midnight, month_index, month_start
 
 COMPLETED = "Completed"
 MONEY_SUM = "decimal(25,2)"
@@ -274,8 +274,8 @@ def dormant_accounts(dim_account: DataFrame, fact: DataFrame,
     """Open accounts (no closing date) with no completed transaction in
     ``[window_start, window_end)``, with their latest completed transaction ever."""
     ts = F.col("transaction_date")
-    start = F.lit(dt.datetime.combine(window_start, dt.time()))
-    end = F.lit(dt.datetime.combine(window_end, dt.time()))
+    start = midnight(window_start)
+    end = midnight(window_end)
     per_account = (completed(fact).groupBy("account_id")
                    .agg(F.max(ts).alias("last_completed_at"),
                         F.max(((ts >= start) & (ts < end)).cast("int")).alias("_in_window")))
