@@ -18,57 +18,94 @@ that repeat an id follow each other, ordered by text.
 
 from __future__ import annotations
 
+import json
+import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.words import chunks, hashed
+from ledgerflow.llm.words import chunks
 from ledgerflow.session import in_python
 
 BLOCK, SEGMENT = 1 << 16, 1 << 20
-#: Distinct words whose ids a Python worker remembers; beyond that it starts afresh.
+#: Distinct words whose ids a Python worker remembers between chunks of text; beyond that it starts afresh.
 REMEMBERED = 700_000
 
 SCHEMA = ("part int, segment int, n_ids long, doc_ids array<long>, lengths array<int>, "
           "blocks array<array<binary>>")
 
 
+def _pieces_pattern(definition: dict) -> regex.Pattern | None:
+    """The pattern that finds the pieces of lower-case text which the tokenizer's model sees as bytes.
+
+    None if the tokenizer does more to a text than that.
+    """
+    normal, split = (definition.get(k) or {} for k in ("normalizer", "pre_tokenizer"))
+    normal, split = normal.get("normalizers", []), split.get("pretokenizers", [])
+    if [s["type"] for s in (*normal, *split)] != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]:
+        return None
+    if normal[1]["pattern"] != {"Regex": r"\s+"} or split[1]["add_prefix_space"] or split[1]["use_regex"]:
+        return None
+    if split[0]["behavior"] != "Removed" or not split[0]["invert"] or "Regex" not in split[0]["pattern"]:
+        return None
+    return regex.compile(split[0]["pattern"]["Regex"])
+
+
+#: Byte-level models spell a byte as the character of that number if it is visible, else as one from 256 on.
+_HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD)]
+_SPELLED = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+
+
+class _PieceIds(dict):
+    """Ids of the pieces that the tokenizer's model sees, as bytes."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenize = tokenizer.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = [token.id for token in self.tokenize(piece.encode().decode("latin-1").translate(_SPELLED))]
+        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+
 class _WordIds(dict):
     """Ids of each word as bytes, for tokenizers that never join words across white space."""
 
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.mark = self._ids("|")
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode the words not yet known, many in one call with a bar between them."""
-        new = list({w for w in words if w not in self})
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = list(set(words))
-        plain = [w for w in new if b"|" not in w] if len(self.mark) == 1 else []
-        for at in range(0, len(plain), 2000):
-            some = plain[at:at + 2000]
-            ids = self._ids(b" | ".join([*some, b""]).decode("utf-8", "replace"))
-            ends = np.flatnonzero(ids == self.mark[0]).tolist()
-            if len(ends) == len(some):
-                packed = ids.tobytes()
-                for word, a, b in zip(some, [-1, *ends], ends, strict=False):
-                    self[word] = packed[4 * a + 4:4 * b]
-        for word in new:
-            if word not in self:
-                self[word] = self._ids(word.decode("utf-8", "replace")).tobytes()
+        parts = json.loads(definition)
+        self.pattern = _pieces_pattern(parts)
+        self.added = [t["content"] for t in parts.get("added_tokens", [])]
+        self.pieces = _PieceIds(self.tokenizer)
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        if self.pattern is None or any(token in text for token in self.added):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        else:
+            if not text.isascii():  # a capital sigma is lowered alike wherever it stands
+                text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
+            packed = b"".join(map(self.pieces.__getitem__, self.pattern.findall(text.lower())))
+        self[word] = packed
+        return packed
+
+    def forget(self) -> None:
+        """Start afresh once too many words or pieces are held."""
+        for held in (self, self.pieces):
+            if len(held) > REMEMBERED:
+                held.clear()
 
 
 _KNOWN: dict[int, _WordIds] = {}
@@ -86,18 +123,10 @@ def encoder(definition: str):
     known = _KNOWN[key]
 
     def encode(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        hashes, counts = hashed(texts)
-        _, example, word = np.unique(hashes, return_index=True, return_inverse=True)
-        every = b"\n".join(texts).split()
-        distinct = [every[i] for i in example.tolist()]
-        known.learn(distinct)
-        packed = [known[w] for w in distinct]
-        sizes = np.fromiter(map(len, packed), dtype=np.int64, count=len(packed)) // 4
-        firsts = np.cumsum(sizes) - sizes
-        sizes, firsts = sizes[word], firsts[word]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        ids = np.frombuffer(b"".join(packed), dtype="<u4")[np.repeat(firsts - ends[:-1], sizes) + np.arange(ends[-1])]
-        return ids, np.diff(ends[np.concatenate(([0], np.cumsum(counts)))])
+        known.forget()
+        packed = [b"".join(map(known.__getitem__, text.split())) for text in texts]
+        counts = np.fromiter(map(len, packed), dtype=np.int64, count=len(packed)) // 4
+        return np.frombuffer(b"".join(packed), dtype="<u4"), counts
     return encode
 
 
