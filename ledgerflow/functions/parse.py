@@ -71,9 +71,20 @@ def amount_or_zero(col: Column | str, name: str = "amount") -> Column:
 
 
 def product_id_or_zero(col: Column | str) -> Column:
-    """Product reference text to a long, truncated toward zero; junk and NULL give 0."""
+    """Product reference text to a long, truncated toward zero; junk and NULL give 0.
+
+    A number too large for an id fails the job.
+    """
     s = strip_text(_c(col))
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,6)").cast("long")).otherwise(F.lit(0).cast("long"))
+    # Digits beyond the 18th place are cut off first, because a cast to decimal would round them.
+    number = F.regexp_replace(s, r"([.][0-9]{18})[0-9]+", "$1").try_cast("decimal(38,18)")
+    whole = number.try_cast("long")
+    return (
+        F.when(s.rlike(NUMBER_PATTERN) & whole.isNull(),
+               F.raise_error(F.concat(F.lit("product id out of range: "), s)).cast("long"))
+        .when(s.rlike(NUMBER_PATTERN), whole)
+        .otherwise(F.lit(0).cast("long"))
+    )
 
 
 def parse_day_first_date(col: Column | str) -> Column:

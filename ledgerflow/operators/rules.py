@@ -98,12 +98,7 @@ PARENTS = {
     ],
 }
 
-RULE_NAMES = ("not_null", "unique", "length", "accepted_values", "date_order", "relationship")
-
-# Tables whose size is fixed by the product catalogue, whatever the scale.
-BOUNDED_TABLES = {"product_categories", "product_subcategories", "products"}
-
 __all__ = [
-    "ACCEPTED", "BOUNDED_TABLES", "CORE_COLUMNS", "CORE_SCHEMAS", "DATE_ORDER", "KEY_COLUMNS", "MAX_LENGTH",
-    "NULLABLE", "PARENTS", "REQUIRED", "RULE_NAMES", "UNIQUE_COLUMNS",
+    "ACCEPTED", "CORE_COLUMNS", "CORE_SCHEMAS", "DATE_ORDER", "KEY_COLUMNS", "MAX_LENGTH",
+    "NULLABLE", "PARENTS", "REQUIRED", "UNIQUE_COLUMNS",
 ]

@@ -14,27 +14,29 @@ Two policies:
   rejects the whole table batch, and a rejected table does not undo the
   tables loaded before it.
 
-Validated rows are persisted once and written twice (core and quarantine),
-so each table is scanned, cleaned and checked a single time.
+Validated rows are written once to shared storage; the core table and the
+quarantine are both derived from them, so each table is scanned, cleaned and
+checked a single time.  A failure that the quarantine already lists is not
+listed again by a rerun.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.cleaning import KEY_COLUMNS, clean
+from ledgerflow.operators.cleaning import clean
 from ledgerflow.operators.rules import CORE_COLUMNS, PARENTS
 from ledgerflow.operators.validation import (
+    QUARANTINE_SCHEMA,
     passing_rows,
     quarantine_rows,
     skip_loaded_keys,
     tag_violations,
 )
-from ledgerflow.session import use_utc
+from ledgerflow.session import store, use_utc
 from ledgerflow.sources.csv import read_raw_csv
 from ledgerflow.sources.raw import TABLES, read_raw
 from ledgerflow.sources.warehouse import Warehouse
@@ -58,11 +60,11 @@ def _validated(wh: Warehouse, table: str, cleaned: DataFrame, present: set[str])
     loaded = wh.read_core(table) if table in present else None
     unseen = skip_loaded_keys(cleaned, table, loaded)
     tagged = tag_violations(unseen, table, _parent_keys(wh, table, present), loaded)
-    return tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    return store(tagged, f"validated-{table}")
 
 
 def _batch_stats(tagged: DataFrame) -> tuple[int, int]:
-    """Rows and violating rows of a persisted validated batch (one pass)."""
+    """Rows and violating rows of a validated batch (one pass)."""
     stats = tagged.agg(F.count(F.lit(1)).alias("rows"),
                        F.coalesce(F.sum((F.size("violations") > 0).cast("long")), F.lit(0))
                        .alias("bad")).first()
@@ -72,38 +74,37 @@ def _batch_stats(tagged: DataFrame) -> tuple[int, int]:
 def load_with_quarantine(wh: Warehouse, table: str, cleaned: DataFrame, present: set[str]) -> TableLoad:
     """Validate cleaned rows row by row; append passing rows and quarantine the rest.
 
-    The validated rows are persisted; the core write observes the batch
-    counts on the way, and the quarantine write reads the persisted rows.
+    The core write observes the batch counts on the way.
     """
     tagged = _validated(wh, table, cleaned, present)
-    try:
-        seen = Observation(f"{table}_batch")
-        observed = tagged.observe(seen, F.count(F.lit(1)).alias("rows"),
-                                  F.count(F.when(F.size("violations") > 0, 1)).alias("bad"))
-        (passing_rows(observed).select(*CORE_COLUMNS[table])
-         .write.mode("append").parquet(wh.core_path(table)))
-        quarantine_rows(tagged, table).write.mode("append").parquet(wh.quarantine_path)
-        present.add(table)
-        stats = seen.get
-        return TableLoad(table, stats["rows"], stats["bad"], stats["rows"] - stats["bad"])
-    finally:
-        tagged.unpersist()
+    failures = quarantine_rows(tagged, table)
+    if table in present:
+        listed = wh.read_quarantine().where(F.col("table_name") == table)
+        failures = failures.join(listed, ["row_key", "rule", "column_name"], "left_anti")
+    seen = Observation(f"{table}_batch")
+    observed = tagged.observe(seen, F.count(F.lit(1)).alias("rows"),
+                              F.count(F.when(F.size("violations") > 0, 1)).alias("bad"))
+    (passing_rows(observed).select(*CORE_COLUMNS[table])
+     .write.mode("append").parquet(wh.core_path(table)))
+    failures.select(*QUARANTINE_SCHEMA.names).write.mode("append").parquet(wh.quarantine_path)
+    present.add(table)
+    stats = seen.get
+    return TableLoad(table, stats["rows"], stats["bad"], stats["rows"] - stats["bad"])
 
 
 def load_batch_or_reject(wh: Warehouse, table: str, cleaned: DataFrame, present: set[str]) -> TableLoad:
-    """Validate a whole batch; write it only when no row breaks a rule."""
+    """Validate a whole batch; write it only when no row breaks a rule.
+
+    A rejected first batch leaves an empty table.
+    """
     tagged = _validated(wh, table, cleaned, present)
-    try:
-        checked, bad = _batch_stats(tagged)
-        inserted = 0
-        if bad == 0:
-            tagged.drop("violations").select(*CORE_COLUMNS[table]) \
-                .write.mode("append").parquet(wh.core_path(table))
-            present.add(table)
-            inserted = checked
-        return TableLoad(table, checked, bad, inserted)
-    finally:
-        tagged.unpersist()
+    checked, bad = _batch_stats(tagged)
+    if bad == 0:
+        tagged.select(*CORE_COLUMNS[table]).write.mode("append").parquet(wh.core_path(table))
+    else:
+        wh.ensure_core(table)
+    present.add(table)
+    return TableLoad(table, checked, bad, checked if bad == 0 else 0)
 
 
 def ingest(spark: SparkSession, raw_dir: str, warehouse_root: str, policy: str = "quarantine",
@@ -139,7 +140,3 @@ def load_summary(spark: SparkSession, loads: list[TableLoad]) -> DataFrame:
         [(x.table_name, x.checked_rows, x.violating_rows, x.inserted_rows) for x in loads],
         "table_name string, checked_rows bigint, violating_rows bigint, inserted_rows bigint",
     )
-
-
-def key_of(table: str) -> str:
-    return KEY_COLUMNS[table]

@@ -91,12 +91,6 @@ MART_KEYS = {
     "dim_product": "product_id",
     "fact_transactions": "transaction_id",
 }
-MART_SOURCES = {
-    "dim_customer": "customers",
-    "dim_account": "accounts",
-    "dim_product": "products",
-    "fact_transactions": "account_transactions",
-}
 # Marts stored in one folder per value of these columns.
 MART_PARTITIONS = {"fact_transactions": ["transaction_status"]}
 

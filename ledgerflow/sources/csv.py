@@ -3,7 +3,8 @@
 Every column is read as text with an explicit schema, matched against the
 file's header: a header that lists the columns in another order, or misses
 one, fails the read.  Quoted fields may hold commas, doubled quotes and line
-breaks; CRLF line ends are accepted; an empty unquoted field is NULL.
+breaks; CRLF line ends are accepted; an empty unquoted field is NULL, an empty
+quoted one is an empty text.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ TRANSACTION_EXPORT_COLUMNS = [
 ]
 
 
+#: What the parser puts for an empty unquoted field; no export holds this character.
+_NOTHING = "\x00"
+
+
 def all_text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
@@ -37,6 +42,7 @@ def read_csv_export(spark: SparkSession, path: str, columns: list[str] | None =
             .option("multiLine", multiline)
             .option("quote", '"')
             .option("escape", '"')
+            .option("nullValue", _NOTHING)
             .option("mode", "FAILFAST")
             .csv(path))
 

@@ -33,6 +33,15 @@ def test_crlf_quotes_and_empty_fields(spark, scratch):
     assert all(not (v or "").endswith("\r") for r in rows.values() for v in r)
 
 
+def test_quoted_empty_fields_are_texts(spark, scratch):
+    os.makedirs(scratch, exist_ok=True)
+    path = f"{scratch}/empty.csv"
+    write(path, ",".join(TRANSACTION_EXPORT_COLUMNS) + '\r\n1,10,,"",Purchase,,"",Completed,')  # made-up row
+    (row,) = read_csv_export(spark, path).collect()
+    assert (row.transactiondate, row.transactionamount, row.transactionchannel, row.productid, row.received_at) == (
+        None, "", None, "", None)
+
+
 def test_header_mismatch_fails(spark, scratch):
     os.makedirs(scratch, exist_ok=True)
     path = f"{scratch}/bad.csv"

@@ -98,3 +98,12 @@ def test_growth_flips_sign_on_negative_previous(spark):
                                 (Decimal("10.00"), None)], "c decimal(25,2), p decimal(25,2)")
     got = [r[0] for r in df.select(growth_pct("c", "p")).collect()]
     assert got == [Decimal("-100.00"), None, Decimal("28.75"), Decimal("-150.00"), None]
+
+
+def test_product_ids_are_truncated_and_never_silently_lost(spark):
+    texts = ["1005.9999999", "-7.99999999999999999999", "1.5e3", ".5", "junk", None]
+    frame = spark.createDataFrame([(t,) for t in texts], "v string")
+    assert [r[0] for r in frame.select(product_id_or_zero("v")).collect()] == [1005, -7, 1500, 0, 0, 0]
+    for large in ("1e40", "9223372036854775808"):
+        with pytest.raises(Exception, match="product id out of range"):
+            spark.createDataFrame([(large,)], "v string").select(product_id_or_zero("v")).collect()

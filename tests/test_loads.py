@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.rules import CORE_SCHEMAS
 from ledgerflow.plans import jobs, loads
 from ledgerflow.plans.ingest import ingest
-from ledgerflow.sources.raw import RAW_SCHEMAS
+from ledgerflow.sources.raw import RAW_SCHEMAS, TABLES
 from ledgerflow.sources.warehouse import Warehouse
+from tests.helpers import rows_of
 
 
 def plan_text(df) -> str:
@@ -117,3 +118,23 @@ def test_warehouse_readers_never_create_tables(spark, scratch):
     from pyspark.errors import AnalysisException
     with pytest.raises(AnalysisException):
         Warehouse(spark, scratch).read_core("customers").collect()
+
+
+def test_reruns_leave_core_and_quarantine_unchanged(spark, odd_dir, scratch):
+    def state():
+        wh = Warehouse(spark, scratch)
+        return [rows_of(wh.read_quarantine()), *[rows_of(wh.read_core(t)) for t in TABLES]]
+
+    ingest(spark, odd_dir, scratch, fresh=True)
+    first = state()
+    assert first[0]
+    for _ in range(2):
+        assert all(load.inserted_rows == 0 for load in ingest(spark, odd_dir, scratch))
+        assert state() == first
+
+
+def test_rejected_first_batches_leave_empty_tables(spark, odd_dir, scratch):
+    loads = ingest(spark, odd_dir, scratch, policy="batch", fresh=True)
+    rejected = [load.table_name for load in loads if load.violating_rows]
+    assert rejected
+    assert all(Warehouse(spark, scratch).read_core(t).isEmpty() for t in rejected)
