@@ -5,6 +5,10 @@
   folders and read recent rows first.
 * ``write_bucketed``: a catalog table bucketed and sorted on a join key;
   two tables bucketed the same way join without a shuffle.
+
+Folder names cannot tell an empty text from a missing one.  Statuses are
+required, so a folder without a value holds rows with an empty status;
+``blank_folders`` gives them their status back.
 """
 
 from __future__ import annotations
@@ -25,8 +29,23 @@ def write_by_status_month(fact: DataFrame, path: str, status: str = "transaction
      .write.mode("overwrite").partitionBy(status, month).parquet(path))
 
 
+def blank_folders(stored: DataFrame, *columns: str) -> DataFrame:
+    """``stored`` with empty text where the folder of a required text column has no value.
+
+    Only folder columns are touched, so filters on them still prune folders.
+    """
+    return stored.withColumns({c: F.coalesce(c, F.lit("")) for c in columns})
+
+
+def busy_keys(df: DataFrame, key: str, buckets: int) -> list:
+    """Keys that alone would fill more than half a bucket; there are fewer than ``2 * buckets``."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    limit = df.count() / (2 * buckets)
+    return [r[0] for r in counts.where(F.col("n") > limit).select(key).collect()]
+
+
 def write_bucketed(df: DataFrame, table_name: str, path: str, key: str, buckets: int) -> DataFrame:
-    """Save ``df`` as an external catalog table bucketed and sorted by ``key``."""
-    (df.write.mode("overwrite").format("parquet").option("path", path)
+    """Save ``df`` as an external catalog table bucketed and sorted by ``key``, one file per bucket."""
+    (df.repartition(buckets, key).write.mode("overwrite").format("parquet").option("path", path)
      .bucketBy(buckets, key).sortBy(key).saveAsTable(table_name))
     return df.sparkSession.table(table_name)

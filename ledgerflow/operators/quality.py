@@ -168,9 +168,8 @@ def run_tests(layer: str, table: str, df: DataFrame, unique: list[str], not_null
             F.coalesce("failures", F.lit(0)).alias("failures"))
         frames.append(_test_rows(layer, table, per_col))
     for column, parent, parent_key in relationships or []:
-        orphans = (df.where(F.col(column).isNotNull()).select(column)
-                   .join(parent.select(F.col(parent_key).alias(column)).distinct(), column, "left_anti")
-                   .agg(F.count(F.lit(1)).alias("failures")))
+        orphans = orphan_keys(df, column, parent, parent_key).agg(
+            F.coalesce(F.sum("child_rows"), F.lit(0)).alias("failures"))
         frames.append(_test_rows(layer, table, orphans.select(F.lit(column).alias("column_name"),
                                                               F.lit("relationships").alias("test_name"),
                                                               "failures")))

@@ -106,11 +106,15 @@ def churn_scores(features: DataFrame, held_out: Column, label_status: str = "Chu
 
 SEGMENT_FEATURES = ["age_or_zero", "days_as_customer", "accounts", "credit_accounts", "completed_count",
                     "completed_total", "days_since_last_completed", "total_balance"]
+SKEWED_FEATURES = ["accounts", "credit_accounts", "completed_count", "completed_total", "total_balance"]
 
 
 def customer_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """K-means segments over standardised behaviour features.
 
+    Amounts and counts enter as signed logarithms, so that one very large
+    customer does not make the spending of all others look alike.
+
     Centres are fitted with MLlib; each customer is then assigned to its
     nearest centre with column arithmetic.
     """
@@ -119,6 +123,7 @@ def customer_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFra
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50),
     ])
+    features = features.withColumns({c: F.signum(c) * F.log1p(F.abs(c)) for c in SKEWED_FEATURES})
     model = pipeline.fit(features)
     scaled = _standardised(SEGMENT_FEATURES, model.stages[1])
     distances = []

@@ -230,10 +230,12 @@ def product_outcome_rates(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 # ------------------------------------------------------- accounts and customers
 
 def monthly_active_accounts(fact: DataFrame) -> DataFrame:
-    return (completed(fact).groupBy("transaction_month_start")
+    per_account = (completed(fact).groupBy("transaction_month_start", "account_id", "customer_id")
+                   .agg(F.count(F.lit(1)).alias("n")))
+    return (per_account.groupBy("transaction_month_start")
             .agg(F.count_distinct("account_id").alias("active_accounts"),
                  F.count_distinct("customer_id").alias("active_customers"),
-                 F.count(F.lit(1)).alias("transaction_count")))
+                 F.sum("n").alias("transaction_count")))
 
 
 def account_monthly_net_flow(fact: DataFrame) -> DataFrame:

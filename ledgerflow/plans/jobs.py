@@ -19,18 +19,18 @@ from ledgerflow.plans import analyses, loads, reports
 from ledgerflow.plans.ingest import ingest, load_summary
 from ledgerflow.plans import marts as mart_plans
 from ledgerflow.plans.marts import AS_OF, MART_SCHEMAS, read_mart
-from ledgerflow.session import new_run_dir, shared_root, use_utc
-from ledgerflow.sources.raw import TABLES, read_all_raw, read_raw
+from ledgerflow.session import new_run_dir, shared_root, store, use_utc
+from ledgerflow.sources.raw import TABLES, file_state, read_all_raw, read_raw
 from ledgerflow.sources.warehouse import Warehouse
 
-_SHARED: dict[tuple[str, str], str] = {}
+_SHARED: dict[tuple, str] = {}
 _SHARED_LOCK = threading.Lock()
 
 
 def shared_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """The session's warehouse built from ``raw_dir`` (built once, on first use)."""
+    """The session's warehouse built from ``raw_dir``: on first use, and again when its files change."""
     use_utc(spark)
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), file_state(spark, raw_dir))
     with _SHARED_LOCK:
         root = _SHARED.get(key)
         if root is None:
@@ -324,11 +324,9 @@ def incremental_transaction_load(spark: SparkSession, raw_dir: str) -> DataFrame
     """Load raw transactions in daily arrival batches on top of the shared
     warehouse's accounts and products, into a fresh target."""
     wh = shared_warehouse(spark, raw_dir)
-    target = new_run_dir(spark, "incremental")
-    core = Warehouse(spark, target)
-    for parent in ("accounts", "products"):
-        wh.read_core(parent).write.parquet(core.core_path(parent))
-    return loads.load_daily_batches(spark, read_raw(spark, raw_dir, "account_transactions"), target)
+    return loads.load_daily_batches(spark, read_raw(spark, raw_dir, "account_transactions"),
+                                    wh.read_core("accounts"), wh.read_core("products"),
+                                    new_run_dir(spark, "incremental"))
 
 
 def cascade_delete_churned_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -390,7 +388,7 @@ def customer_households(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _customer_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     cust, acct, fact = _marts(spark, raw_dir, "dim_customer", "dim_account", "fact_transactions")
-    return scoring.customer_features(cust, acct, fact, AS_OF)
+    return store(scoring.customer_features(cust, acct, fact, AS_OF), "customer-features")
 
 
 def churn_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import types as T
 
 from ledgerflow.operators.cascade import cascade_delete
 from ledgerflow.operators.cleaning import DEDUP_COLUMNS, typed_transactions
-from ledgerflow.operators.layout import write_bucketed, write_by_status_month
+from ledgerflow.operators.layout import blank_folders, busy_keys, write_bucketed, write_by_status_month
 from ledgerflow.operators.rules import CORE_COLUMNS, CORE_SCHEMAS
 from ledgerflow.operators.validation import skip_loaded_keys, tag_violations, with_group_count
 from ledgerflow.plans.ingest import TableLoad, ingest
+from ledgerflow.session import store
 from ledgerflow.sources.raw import TABLES
 from ledgerflow.sources.warehouse import Warehouse, read_table
 
@@ -89,7 +90,8 @@ def replay_daily_batches(raw: DataFrame, accounts: DataFrame, products: DataFram
 
     Returns ``(loaded rows with batch_date, quarantine rows with batch_date)``.
     """
-    cand = batch_candidates(skip_loaded_keys(raw, "account_transactions", loaded, probe=True), accounts, products)
+    cand = store(batch_candidates(skip_loaded_keys(raw, "account_transactions", loaded, probe=True),
+                                  accounts, products), "batch-candidates")
     valid = F.size("violations") == 0
     first_valid = (cand.where(valid).groupBy("transactionid")
                    .agg(F.min("batch_date").alias("load_date")))
@@ -104,10 +106,11 @@ def replay_daily_batches(raw: DataFrame, accounts: DataFrame, products: DataFram
     return new_rows, quarantine
 
 
-def load_daily_batches(spark: SparkSession, raw: DataFrame, warehouse_root: str) -> DataFrame:
+def load_daily_batches(spark: SparkSession, raw: DataFrame, accounts: DataFrame, products: DataFrame,
+                       warehouse_root: str) -> DataFrame:
     """Append daily transaction batches to the warehouse's core transactions.
 
-    Parents are the warehouse's core accounts and products.  Loaded rows are
+    Their parents are the loaded ``accounts`` and ``products``.  Loaded rows are
     written into ``core/account_transactions_by_batch`` with their
     ``batch_date``, one folder per batch month; failures go to
     ``quarantine_by_batch``.  Returns the loaded rows read back.
@@ -115,8 +118,7 @@ def load_daily_batches(spark: SparkSession, raw: DataFrame, warehouse_root: str)
     wh = Warehouse(spark, warehouse_root)
     target = f"{wh.root}/core/account_transactions_by_batch"
     loaded = read_table(spark, target, BATCHED_SCHEMA)  # created empty on the first load
-    new_rows, quarantine = replay_daily_batches(raw, wh.read_core("accounts"), wh.read_core("products"),
-                                                loaded)
+    new_rows, quarantine = replay_daily_batches(raw, accounts, products, loaded)
     month = F.trunc("batch_date", "month")
     # Rebalance on the month so each folder gets few files; adaptive
     # execution splits a month that is too large for one task.
@@ -153,7 +155,7 @@ def cascade_report(spark: SparkSession, warehouse_root: str, target_root: str, t
 def layout_fact_by_status_month(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
     """Write the fact by status and month; report rows per written group."""
     write_by_status_month(fact, path)
-    back = spark.read.schema(fact.schema).parquet(path)
+    back = blank_folders(spark.read.schema(fact.schema).parquet(path), "transaction_status")
     return back.groupBy("transaction_status", "transaction_month_start").agg(
         F.count(F.lit(1)).alias("row_count"))
 
@@ -163,15 +165,25 @@ def bucket_accounts_and_transactions(spark: SparkSession, warehouse_root: str, t
     """Store core accounts and transactions bucketed on accountid, then join them.
 
     Both tables are bucketed and sorted the same way, so the join reads
-    matching buckets side by side with no shuffle.  Returns completed count
-    and amount per account type from that join.
+    matching buckets side by side with no shuffle.  Transactions of busy
+    accounts (the settlement account holds a tenth of all rows) would make one
+    bucket far larger than the rest; they are stored apart, in as many files as
+    they were read in, and joined to the few accounts concerned.  Returns
+    completed count and amount per account type.
     """
     wh = Warehouse(spark, warehouse_root)
     accounts = write_bucketed(wh.read_core("accounts"), f"accounts_by_account_{suffix}",
                               f"{target_root}/accounts_by_account", "accountid", buckets)
-    txns = write_bucketed(wh.read_core("account_transactions"), f"transactions_by_account_{suffix}",
+    stored = wh.read_core("account_transactions")
+    busy = busy_keys(stored, "accountid", buckets)
+    is_busy = F.coalesce(F.col("accountid").isin(busy), F.lit(False))
+    txns = write_bucketed(stored.where(~is_busy), f"transactions_by_account_{suffix}",
                           f"{target_root}/transactions_by_account", "accountid", buckets)
-    joined = txns.join(accounts.select("accountid", "accounttype"), "accountid", "inner")
+    busy_path = f"{target_root}/transactions_of_busy_accounts"
+    stored.where(is_busy).write.parquet(busy_path)
+    types = accounts.select("accountid", "accounttype")
+    joined = txns.join(types, "accountid").unionByName(
+        spark.read.schema(stored.schema).parquet(busy_path).join(F.broadcast(types.where(is_busy)), "accountid"))
     return (joined.where(F.col("status") == "Completed").groupBy("accounttype")
             .agg(F.count(F.lit(1)).alias("transaction_count"),
                  F.sum("transactionamount").cast("decimal(25,2)").alias("amount_total")))

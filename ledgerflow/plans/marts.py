@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.calendar import day_of_week, month_start, whole_years
+from ledgerflow.operators.layout import blank_folders
 from ledgerflow.session import use_utc
 from ledgerflow.sources.raw import TABLES
 from ledgerflow.sources.warehouse import Warehouse
@@ -256,7 +257,7 @@ def write_mart(df: DataFrame, path: str, mart: str) -> None:
 def read_mart(wh: Warehouse, mart: str) -> DataFrame:
     """Read a built mart with its declared schema and column order."""
     schema = MART_SCHEMAS[mart]
-    return wh.read_mart(mart, schema).select(*_columns(schema))
+    return blank_folders(wh.read_mart(mart, schema), *MART_PARTITIONS.get(mart, [])).select(*_columns(schema))
 
 
 def build_marts(spark: SparkSession, warehouse_root: str, as_of: dt.date = AS_OF) -> DataFrame:

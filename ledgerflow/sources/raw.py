@@ -8,6 +8,7 @@ or deduplicated at this stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Load order: every parent table comes before its children.
@@ -79,5 +80,12 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(raw_path(raw_dir, table)).select(*names)
 
 
+def file_state(spark: SparkSession, raw_dir: str) -> tuple:
+    """A fingerprint of the raw files' names, sizes and times; their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+        [raw_path(raw_dir, t) for t in TABLES])
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def read_all_raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return {t: read_raw(spark, raw_dir, t) for t in TABLES}

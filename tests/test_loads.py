@@ -5,9 +5,11 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.layout import blank_folders
 from ledgerflow.operators.rules import CORE_SCHEMAS
 from ledgerflow.plans import jobs, loads
 from ledgerflow.plans.ingest import ingest
@@ -61,11 +63,12 @@ def test_layout_reads_back_the_fact_and_prunes(spark, sample_dir, scratch):
     fact = jobs.fact_transactions(spark, sample_dir)
     path = f"{scratch}/fact_by_status_month"
     loads.layout_fact_by_status_month(spark, fact, path).collect()
-    back = spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
+    back = blank_folders(spark.read.schema(fact.schema).parquet(path), "transaction_status").select(*fact.columns)
     assert back.exceptAll(fact).count() == 0 and fact.exceptAll(back).count() == 0
     pruned = back.where((F.col("transaction_status") == "Completed")
                         & (F.col("transaction_month_start") == F.lit(dt.date(2024, 1, 1))))
-    assert "PartitionFilters: [isnotnull(transaction_status" in plan_text(pruned)
+    assert re.search(
+        r"PartitionFilters: \[.*coalesce\(transaction_status#\d+, \) = Completed", plan_text(pruned))
 
 
 def test_bucketed_join_needs_no_shuffle(spark, sample_dir, scratch):

@@ -36,8 +36,7 @@ def test_report_plan_shape(spark, sample_dir, name):
 
 def test_completed_filter_prunes_fact_partitions(spark, sample_dir):
     text = plan(jobs.monthly_regional_revenue(spark, sample_dir))
-    assert re.search(r"PartitionFilters: \[isnotnull\(transaction_status#\d+\), "
-                     r"\(transaction_status#\d+ = Completed\)\]", text)
+    assert re.search(r"PartitionFilters: \[\(coalesce\(transaction_status#\d+, \) = Completed\)\]", text)
     assert "ReadSchema: struct<customer_id:bigint,transaction_month_start:date,transaction_amount:decimal(15,2)>" in text
 
 
