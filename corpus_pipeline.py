@@ -21,7 +21,7 @@ MIX = mixing.Mix(weights={"domain": {"bulk": 0.3, "chosen": 0.7}}, tokens_share=
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a hard rule, or a soft one if their host is bad."""
+    """Drop documents that break a hard rule, or a soft one, whose limits depend on their host."""
     measures = free_name(docs, "measures")
     measured = store(docs.withColumn(measures, host_rules.measures(F.col("text"))), "measured")
     verdict = free_name(measured, "verdict")

@@ -3,8 +3,10 @@ r"""Quality rules judged per document and per host.
 Each document is measured by simple text rules.  Failures are then summed by
 host; a host's failure rate is drawn towards the rate of all hosts by a beta
 prior fitted to the hosts themselves, so that a host with three documents is
-not condemned by one of them.  A document goes if it breaks a hard rule, or if
-it breaks a soft rule and comes from a host whose shrunk rate is too high.
+not condemned by one of them.  A document goes if it breaks a hard rule or a
+soft one.  How strict the soft rules are depends on the host: the better its
+shrunk rate is than that of all documents, the further their limits move from
+the usual ones towards those of clear spam, which goes whatever its host.
 Clean documents of a bad host stay.
 
 Words are runs of characters other than ``\x20`` and ``\x09-\x0D``.  NULL text
@@ -33,7 +35,9 @@ class Rules:
     most_repeated_pct: int = 50      # words inside repeated runs of three
     most_symbols_pct: int = 10       # soft: symbols among the characters of words
     most_copied_lines_pct: int = 30  # soft: lines equal to an earlier one
-    worst_host_rate: float = 0.5     # shrunk share of a host's documents that break a rule
+    clear_symbols_pct: int = 30      # the same two limits for a host without failures
+    clear_copied_lines_pct: int = 60
+    worst_host_rate: float = 0.5     # from this shrunk rate on, the usual limits hold in any corpus
 
 
 def _repeated_words(words: Column) -> Column:
@@ -80,13 +84,16 @@ def hard_failure(m: Column, rules: Rules) -> Column:
             | (100 * m["n_repeat_words"] > rules.most_repeated_pct * m["n_words"]))
 
 
-def soft_failure(m: Column, rules: Rules) -> Column:
-    return ((100 * m["n_symbols"] > rules.most_symbols_pct * m["word_chars"])
-            | (100 * m["n_dup_lines"] > rules.most_copied_lines_pct * m["n_lines"]))
+def soft_failure(m: Column, rules: Rules, trust: Column | None = None) -> Column:
+    """Whether a soft limit is broken; ``trust`` in the host, 0 to 1, moves the limits towards clear spam."""
+    trust = F.lit(0) if trust is None else trust
+    symbols = rules.most_symbols_pct + (rules.clear_symbols_pct - rules.most_symbols_pct) * trust
+    copied = rules.most_copied_lines_pct + (rules.clear_copied_lines_pct - rules.most_copied_lines_pct) * trust
+    return (100 * m["n_symbols"] > symbols * m["word_chars"]) | (100 * m["n_dup_lines"] > copied * m["n_lines"])
 
 
 def host_rates(documents: DataFrame, host: str, failed: Column) -> DataFrame:
-    """``host, shrunk_rate``: each host's failure rate under a beta prior fitted to all hosts.
+    """``host, shrunk_rate, mean``: each host's failure rate under a beta prior fitted to all hosts.
 
     The prior's mean is the overall rate; its weight follows from how much more
     the hosts' rates vary than chance explains (method of moments).
@@ -106,7 +113,7 @@ def host_rates(documents: DataFrame, host: str, failed: Column) -> DataFrame:
                           .otherwise(F.lit(1.0)).alias("weight"))
     return hosts.crossJoin(F.broadcast(prior)).select(
         "host", ((F.col("bad") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight")))
-        .alias("shrunk_rate"))
+        .alias("shrunk_rate"), "mean")
 
 
 def judge(measured: DataFrame, m: str, host: str, into: str, rules: Rules = Rules()) -> DataFrame:
@@ -117,9 +124,12 @@ def judge(measured: DataFrame, m: str, host: str, into: str, rules: Rules = Rule
     """
     hard, soft = hard_failure(F.col(m), rules), soft_failure(F.col(m), rules)
     rates = store(host_rates(measured, host, hard | soft), "host-rates")
-    rates = rates.select(F.col("host").alias("_judged_host"), F.col("shrunk_rate").alias("_shrunk_rate"))
+    usual = F.least("mean", F.lit(rules.worst_host_rate))
+    trust = F.when(usual > 0, F.greatest(F.lit(0.0), 1 - F.col("shrunk_rate") / usual)).otherwise(F.lit(0.0))
+    rates = rates.select(F.col("host").alias("_judged_host"), F.col("shrunk_rate").alias("_shrunk_rate"),
+                         trust.alias("_trust"))
     own = F.coalesce(measured[host], F.lit(""))
     verdict = F.struct(hard.alias("base_failed"), F.col("_shrunk_rate").alias("shrunk_rate"),
-                       (~hard & ~(soft & (F.col("_shrunk_rate") > rules.worst_host_rate))).alias("kept"))
+                       (~hard & ~soft_failure(F.col(m), rules, F.col("_trust"))).alias("kept"))
     return (measured.join(rates, own == rates["_judged_host"], "left")
-            .withColumn(into, verdict).drop("_judged_host", "_shrunk_rate"))
+            .withColumn(into, verdict).drop("_judged_host", "_shrunk_rate", "_trust"))

@@ -102,6 +102,17 @@ def test_rule_measures_and_host_verdicts(spark, docs, rows):
     assert kept == {0, 10, 20, 30} | set(range(100, 140))
 
 
+def test_spam_goes_whatever_its_host(spark):
+    # made up: clean texts and texts full of symbols
+    good = " ".join(f"v{i}" for i in range(60))
+    table = [(i, good + " #" * (100 if i < 20 else 30) if i % 10 == 0 else good, f"host{i % 4 // 2}") for i in range(80)]
+    table += [(i, good + " #" * 100 if i == 100 else good, "better") for i in range(100, 200)]
+    measured = store(spark.createDataFrame(table, "doc_id long, text string, source string").select(
+        "doc_id", "source", host_rules.measures(F.col("text")).alias("m")), "measured")
+    kept = {r.doc_id for r in host_rules.judge(measured, "m", "source", "v").where("v.kept").collect()}
+    assert kept == {i for i in range(80) if i % 10} | set(range(101, 200))
+
+
 def test_scores_know_exact_counts(docs, rows, nothing):
     scored = language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()
     seen = Counter()
