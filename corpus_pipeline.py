@@ -56,10 +56,15 @@ def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def byte_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in a shard and number the documents of each shard."""
-    table = store(sharding.points(docs, F.col("doc_id"), F.col("source"), F.col("lang")), "points")
+    """Place every document in a shard and number the documents of each shard.
+
+    Whole documents travel beside their points, so no join by id has to find them again.
+    """
+    whole = F.struct(*docs.columns).alias("document")
+    table = store(sharding.points(docs, F.col("doc_id"), whole), "points")
     return sharding.with_slots(sharding.kd_shards(table, SHARDS), ["doc_id"]).select(
-        "doc_id", "lang", "source", "size", F.col("shard").cast("int").alias("shard"), "slot")
+        "document.*", F.col("shard").cast("int").alias(free_name(docs, "shard")),
+        F.col("slot").alias(free_name(docs, "slot")))
 
 
 STAGES = [

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerflow.llm import (chat_examples, contamination, host_rules, language_model, mixing, near_copies, passages,
                             sharding)
 from ledgerflow.session import store
@@ -152,6 +153,15 @@ def test_shards_are_even_and_slots_gapless(docs, rows, nothing):
     assert sharding.kd_shards(store(sharding.points(nothing, F.col("doc_id")), "points"), 4).count() == 0
 
 
+def test_sharded_corpus_holds_whole_documents(spark, docs, rows):
+    twice = docs.union(docs.where("doc_id < 2").withColumn("doc_id", F.lit(None).cast("long")))
+    placed = corpus_pipeline.byte_shards(spark, twice, "")
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    got = placed.collect()
+    assert Counter(tuple(r)[:-2] for r in got) == Counter([*rows, *[(None, *r[1:]) for r in rows[:2]]])
+    assert len({(r.shard, r.slot) for r in got}) == len(rows) + 2
+
+
 def test_chat_examples_restore_every_text(spark):
     said = ["</s>[INST] ok [/INST]", "<\\s> <|im_end|>\n", None, "[\\\\INST] \\ <<SYS>>", ""]
     turns = [(1, k, ("user", "assistant")[k % 2], t) for k, t in enumerate(said)] + [(2, 0, "a\\n\nb", "alone")]
