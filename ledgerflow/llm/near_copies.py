@@ -7,15 +7,16 @@ and groups are the connected components of the links.
 
 1. Documents with equal sets fall together; the smallest id stands for them.
 2. The forest: each MinHash signature is sorted in several orders.  Neighbours
-   in an order that share a prefix are candidates.  Where many documents share
-   a prefix, a longer one is asked for.  The orders are range-partitioned, so a
-   popular prefix is spread over tasks.
+   in an order that share a prefix are candidates, however many documents share
+   it.  The orders are range-partitioned, so a popular prefix is spread over
+   tasks.
 3. Candidates that hang together form a family.  Its members' whole texts are
    compared exactly, in blocks of bounded size, and only links that span a
    group leave a task, not all pairs.
 
-At a similarity of 0.85 a pair misses all orders with a probability below one
-in 100,000.  Texts that are NULL or have no words are linked with nothing, as
+No two orders use the same signature value, so a pair of similarity s misses all
+orders with a probability of (1 - s**DEPTH)**ORDERS: three in a million at 0.80.
+Texts that are NULL or have no words are linked with nothing, as
 are rows without id.  Rows that repeat an id count as one document.
 """
 
@@ -34,18 +35,14 @@ from ledgerflow.operators.components import connected_components
 from ledgerflow.session import in_python, share_package, store
 
 RUN = 5
-SIGNATURE, ORDERS = 96, 24
-#: Signature values that neighbours must share: at least, in dense regions, in very dense ones.
-DEPTHS = (5, 9, 15)
-#: Documents that may share a prefix before a longer one is asked for.
-DENSE = 2000
+#: Orders of the forest, and signature values that neighbours in an order must share.
+ORDERS, DEPTH = 32, 5
+SIGNATURE = ORDERS * DEPTH
 #: Documents and runs that one comparison task holds of each of its two blocks.
 BLOCK_DOCUMENTS, BLOCK_RUNS = 800, 1_500_000
 
 _RANDOM = np.random.default_rng(20)
 _TIMES = _RANDOM.integers(0, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PICKS = np.array([_RANDOM.permutation(SIGNATURE)[:DEPTHS[-1]] for _ in range(ORDERS)])
-_LOW = np.uint64(0xFFFFFFFF)
 
 
 def run_sets(texts: list[bytes]) -> list[np.ndarray]:
@@ -92,14 +89,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             prints.append((int(np.bitwise_xor.reduce(scrambled(runs)).view(np.int64)),
                            int(np.add.reduce(scrambled(~runs)).view(np.int64))))
-            values = signature(runs)[_PICKS]
-            keys, deep = np.zeros(ORDERS, np.uint64), []
-            for depth in range(DEPTHS[-1]):
+            values, keys = signature(runs).reshape(ORDERS, DEPTH), np.zeros(ORDERS, np.uint64)
+            for depth in range(DEPTH):
                 keys = joined(keys, values[:, depth])
-                if depth + 1 in DEPTHS:
-                    deep.append(keys)
-            below = ((deep[1] & _LOW) << np.uint64(32)) | (deep[2] & _LOW)
-            places.append(np.stack((deep[0], below), axis=1).reshape(-1).view(np.int64))
+            places.append(keys.view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array([p[0] for p in prints], pa.int64()),
              pa.array([p[1] for p in prints], pa.int64()), pa.array(places, pa.list_(pa.int64()))],
@@ -111,12 +104,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(batches)
     if not len(table):
         return
-    order, top, below, doc = (table.column(k).to_numpy() for k in range(4))
-    prefix = joined(order.astype(np.uint64), top.view(np.uint64))
-    for deeper in (below >> 32, below):
-        change = np.flatnonzero(np.concatenate(([True], prefix[1:] != prefix[:-1], [True])))
-        crowded = np.repeat(np.diff(change) > DENSE, np.diff(change))
-        prefix = np.where(crowded, joined(prefix, deeper.view(np.uint64)), prefix)
+    order, place, doc = (table.column(k).to_numpy() for k in range(3))
+    prefix = joined(order.astype(np.uint64), place.view(np.uint64))
     same = np.flatnonzero(prefix[1:] == prefix[:-1])
     ends = np.unique([0, len(doc) - 1])
     prefix = prefix.view(np.int64)
@@ -188,12 +177,8 @@ def near_copy_groups(documents: DataFrame, least: int = 80) -> DataFrame:
     firsts = features.join(same, ["print_a", "print_b"]).where("doc_id = first").dropDuplicates(
         ["print_a", "print_b"]).select("doc_id", "n_shingles", "places")
     firsts = store(firsts, "near-firsts")
-    rows = firsts.select("doc_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda i: F.struct(
-            F.get("places", 2 * i).alias("top"), F.get("places", 2 * i + 1).alias("below")))).alias("at", "place"))
-    rows = rows.select("at", "place.top", "place.below", "doc_id")
-    ordered = rows.repartitionByRange("at", "top", "below", "doc_id").sortWithinPartitions(
-        "at", "top", "below", "doc_id")
+    rows = firsts.select("doc_id", F.posexplode("places").alias("at", "place")).select("at", "place", "doc_id")
+    ordered = rows.repartitionByRange("at", "place", "doc_id").sortWithinPartitions("at", "place", "doc_id")
     links = store(in_python(ordered, _neighbours, "src long, dst long, prefix long"), "near-links")
     candidates = links.where("dst IS NOT NULL").select("src", "dst").union(_seams(links))
     families = store(connected_components(candidates).withColumnRenamed("node", "doc_id"), "near-families")

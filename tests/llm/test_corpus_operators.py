@@ -75,6 +75,16 @@ def test_near_copy_groups(docs, rows, nothing):
     assert near_copies.near_copy_groups(nothing).count() == 0
 
 
+def test_near_copies_meet_among_thousands_of_one_template(spark):
+    # made up: 7,000 texts of one template, of which the first 600 are 300 pairs at the limit of 80 percent
+    shared = " ".join(f"t{k}" for k in range(178))
+    table = [(i, f"{shared} p{i // 2 if i < 600 else i}a p{i // 2 if i < 600 else i}b "
+              + " ".join(f"x{i}y{k}" for k in range(22))) for i in range(7000)]
+    texts = store(spark.createDataFrame(table, "doc_id long, text string").repartition(8), "template")
+    groups = near_copies.near_copy_groups(texts, 80).where("NOT kept").collect()
+    assert {(r.component_id, r.doc_id) for r in groups} == {(i, i + 1) for i in range(0, 600, 2)}
+
+
 def test_benchmark_passages_are_cut_and_other_columns_kept(spark, docs, rows):
     words = rows[5][1].split()
     items = spark.createDataFrame([(1, " ".join(words[:10])), (2, "ONE"), (3, None), (4, "..")], "item_id long, text string")
