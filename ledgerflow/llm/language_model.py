@@ -10,13 +10,14 @@ kept is entered k + 1 times, with the numbers 1 to k + 1.  A worker asks for
                        + rest(before) * P(word)
 
 ``P(word)`` is the smoothed word probability of the corpus and ``rest`` is what
-the pairs kept leave over, so the probabilities after any word sum to one (but
-for the filter's rare false answers).
+the pairs leave over, so the probabilities after any word sum to one (but for
+the filter's rare false answers).
 
 What is broadcast is bounded by construction: a word or pair is "frequent" if
 it holds at least one millionth part (FREQUENT) of all tokens, so there are at
 most FREQUENT of each.  Rare words are scored through a join with the full
-vocabulary.  Words: runs between ASCII white space, A to Z lower-cased.  NULL
+vocabulary, and rare pairs through a join with a table of their exact counts,
+so every pair of the training texts counts.  Words: runs between ASCII white space, A to Z lower-cased.  NULL
 text is the end symbol alone.  An empty training set knows no word.
 """
 
@@ -65,18 +66,29 @@ def _at(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pair_counts(shared):
-    """Counts of neighbouring frequent words; a pair with a rare word is rare."""
+    """Counts of neighbouring words; ``before`` and ``word`` are given where one of them is rare."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = shared.value
         for (texts,) in chunks(batches):
             tokens, _ = _tokens(texts)
             at, known = _at(frequent, tokens)
-            both = known[:-1] & known[1:] & (tokens[:-1] != END)
-            pairs, times = np.unique((at[:-1][both] << 32) | at[1:][both], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "n"])
+            left = np.flatnonzero(tokens[:-1] != END)
+            pairs, where, times = np.unique(_pair_keys(tokens, at, known, left), return_index=True, return_counts=True)
+            left = left[where]
+            usual = known[left] & known[left + 1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pairs), pa.array(times), pa.array(tokens[left].view(np.int64), mask=usual),
+                 pa.array(tokens[left + 1].view(np.int64), mask=usual), pa.array(~known[left]),
+                 pa.array(~known[left + 1])], ["pair", "n", "before", "word", "rare_before", "rare_word"])
     return rows
 
 
+def _pair_keys(tokens: np.ndarray, at: np.ndarray, known: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Keys of the pairs that start at ``left``: places of two frequent words, or else a negative hash."""
+    hashes = (joined(tokens[left], tokens[left + 1]) | np.uint64(1 << 63)).view(np.int64)
+    return np.where(known[left] & known[left + 1], (at[left] << 32) | at[left + 1], hashes)
+
+
 def _places(keys: np.ndarray, bits: int) -> np.ndarray:
     """The bits of each key: a part of the filter, then PROBES places in it."""
     step = scrambled(keys) | np.uint64(1)
@@ -122,8 +134,20 @@ class Model:
         return np.where(level > 0, self.rarest * BASE ** (level - 1), 0.0)
 
 
-def train(documents: DataFrame) -> tuple[Model, DataFrame]:
-    """The model, and the vocabulary ``word, n`` of all training words' hashes and counts."""
+def _weighed(pairs: DataFrame, rare: str, key: str, weights: DataFrame) -> DataFrame:
+    """Divide ``value`` by the weight of the word in ``key`` where that word is rare."""
+    heavy = pairs.where(rare).join(weights.withColumnRenamed("word", key), key)
+    return heavy.withColumn("value", F.col("value") / F.col("weight")).select(*pairs.columns).union(
+        pairs.where(~F.col(rare)))
+
+
+def train(documents: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
+    """The model, the vocabulary ``word, n, rest`` and the rare pairs ``pair, value``.
+
+    A rare pair multiplies the probability that its words have without it by
+    1 + value * factor; the factor holds what a worker knows of frequent words.
+    ``rest`` is right for rare words; the model has that of frequent ones.
+    """
     spark = documents.sparkSession
     texts = documents.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     vocabulary = store(in_python(texts, _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
@@ -135,16 +159,30 @@ def train(documents: DataFrame) -> tuple[Model, DataFrame]:
     words, counts = words[order], frequent.column("n").to_numpy()[order]
     rarest = max(1, -(-total // FREQUENT))
     level = (F.floor(F.log(F.col("n") / rarest) / np.log(BASE) + 1e-9) + 1).cast("int")
-    pairs = in_python(texts, _pair_counts(spark.sparkContext.broadcast(words)), "pair long, n long")
-    pairs = store(pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= rarest)
-                  .select("pair", level.alias("level")), "pairs")
-    rest = np.ones(len(words))
-    quantised = F.lit(float(rarest)) * F.pow(F.lit(BASE), F.col("level") - 1)
-    kept = pairs.groupBy(F.shiftright("pair", 32).alias("at")).agg(F.sum(quantised - DISCOUNT).alias("kept")).toArrow()
+    pairs = in_python(texts, _pair_counts(spark.sparkContext.broadcast(words)),
+                      "pair long, n long, before long, word long, rare_before boolean, rare_word boolean")
+    pairs = store(pairs.groupBy("pair").agg(F.sum("n").alias("n"), *[F.first(c).alias(c) for c in (
+        "before", "word", "rare_before", "rare_word")]).withColumn("level", F.when(F.col("n") >= rarest, level)), "pairs")
+    quantised = F.coalesce(F.lit(float(rarest)) * F.pow(F.lit(BASE), F.col("level") - 1), F.col("n"))
+    usual, odd = pairs.where("pair >= 0"), pairs.where("pair < 0")
+    kept = usual.groupBy(F.shiftright("pair", 32).alias("at")).agg(F.sum(quantised - DISCOUNT).alias("kept")).toArrow()
     at = kept.column("at").to_numpy()
+    rest = np.ones(len(words))
     rest[at] -= kept.column("kept").to_numpy() / counts[at]
-    parts, bits = _build_filter(pairs)
-    return Model(words, counts, rest, rarest, parts, bits, total, distinct), vocabulary
+    taken = odd.groupBy(F.col("before").alias("word")).agg(F.sum(quantised - DISCOUNT).alias("kept"))
+    vocabulary = store(vocabulary.join(taken, "word", "left").select(
+        "word", "n", (1 - F.coalesce("kept", F.lit(0.0)) / F.col("n")).alias("rest")), "vocabulary-rest")
+    partly = vocabulary.where((F.col("n") * FREQUENT >= total) & (F.col("rest") < 1)).select("word", "rest").toArrow()
+    rest[_at(words, partly.column("word").to_numpy().view(np.uint64))[0]] -= 1 - partly.column("rest").to_numpy()
+    rare = vocabulary.where(F.col("n") * FREQUENT < total)
+    value = odd.select("pair", "before", "word", "rare_before", "rare_word", (F.col("n") - DISCOUNT).alias("value"))
+    value = _weighed(value, "rare_before", "before", rare.select("word", (F.col("n") * F.col("rest")).alias("weight")))
+    value = _weighed(value, "rare_word", "word", rare.select(
+        "word", ((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("weight")))
+    rare_pairs = usual.where("level IS NULL").select("pair", (F.col("n") - DISCOUNT).alias("value")).union(
+        value.select("pair", "value"))
+    parts, bits = _build_filter(usual.where("level IS NOT NULL").select("pair", "level"))
+    return Model(words, counts, rest, rarest, parts, bits, total, distinct), vocabulary, rare_pairs
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +209,7 @@ def _build_filter(pairs: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def _scored(shared):
-    """Per text: sums over its frequent words, and its rare words for the join."""
+    """Per text: sums over its frequent words, and its rare words and pairs for the joins."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         row = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 36
@@ -183,8 +221,9 @@ def _scored(shared):
             alone = np.where(known, (model.counts[at] if len(model.counts) else 0) + 0.5, 1.0) / scale
             base = np.where(known, np.log10(alone), 0.0)
             score = base.copy()
-            follows = np.flatnonzero(np.concatenate(([False], known[:-1])))
-            follows = follows[~np.isin(follows, first)]
+            inner = np.ones(len(tokens), dtype=bool)
+            inner[first] = False
+            follows = np.flatnonzero(inner & np.concatenate(([False], known[:-1])))
             before = at[follows - 1]
             score[follows] += np.log10(model.rest[before])
             both = known[follows]
@@ -194,6 +233,13 @@ def _scored(shared):
             follows, before = follows[hit], before[hit]
             score[follows] = np.log10(np.minimum(
                 1.0, (seen[hit] - DISCOUNT) / model.counts[before] + model.rest[before] * alone[follows]))
+            inner[follows] = False
+            inner &= model.rarest > 1  # or else the filter holds all pairs
+            left = np.flatnonzero(inner) - 1
+            factor = 1 / np.where(known[left + 1], alone[left + 1], 1.0)
+            of_known = known[left]
+            factor[of_known] /= model.counts[at[left[of_known]]] * model.rest[at[left[of_known]]]
+            pair_offsets = np.concatenate(([0], np.cumsum(np.add.reduceat(inner, first, dtype=np.int64)))).astype(np.int32)
             rare = ~known
             rare_counts = np.add.reduceat(rare, first)
             offsets = np.concatenate(([0], np.cumsum(rare_counts))).astype(np.int32)
@@ -201,8 +247,10 @@ def _scored(shared):
                 [pa.array(np.arange(row, row + len(ids))), pa.array(ids, pa.int64()), pa.array(held_out, pa.bool_()),
                  pa.array(counts), pa.array(counts - rare_counts), pa.array(np.add.reduceat(base, first)),
                  pa.array(np.add.reduceat(score, first)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[rare].view(np.int64)))],
-                ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[rare].view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(pair_offsets), pa.array(_pair_keys(tokens, at, known, left))),
+                 pa.ListArray.from_arrays(pa.array(pair_offsets), pa.array(factor.astype(np.float32)))],
+                ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare", "pairs", "factors"])
             row += len(ids)
     return rows
 
@@ -215,16 +263,20 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     marked = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    model, vocabulary = train(marked.where("NOT held_out"))
+    model, vocabulary, rare_pairs = train(marked.where("NOT held_out"))
     scale = model.total + 0.5 * (model.distinct + 1)
     texts = marked.withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
     scored = store(in_python(texts, _scored(spark.sparkContext.broadcast(model)),
                              "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, "
-                             "score double, rare array<long>"), "scores")
+                             "score double, rare array<long>, pairs array<long>, factors array<float>"), "scores")
     rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left").groupBy("row").agg(
-        F.count("n").alias("known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / scale)).alias("rest"))
-    rest = F.coalesce("rest", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+        F.count("n").alias("known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / scale)).alias("alone"),
+        F.sum(F.log10(F.coalesce("rest", F.lit(1.0)))).alias("left_over"))
+    gains = scored.select("row", F.explode(F.arrays_zip("pairs", "factors")).alias("at")).select(
+        "row", F.col("at.pairs").alias("pair"), F.col("at.factors").alias("factor")).join(rare_pairs, "pair").groupBy(
+        "row").agg(F.sum(F.log10(1 + F.col("value") * F.col("factor"))).alias("gain"))
+    rest, left_over, gain = (F.coalesce(c, F.lit(0.0)) for c in ("alone", "left_over", "gain"))
+    return scored.join(rare, "row", "left").join(gains, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"), (F.col("base") + rest).alias("base_score"),
-        (F.col("score") + rest).alias("score"))
+        (F.col("score") + rest + left_over + gain).alias("score"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -137,6 +138,28 @@ def test_scores_know_exact_counts(docs, rows, nothing):
     assert language_model.score_texts(nothing, F.lit(False)).count() == 0
 
 
+def test_rare_pairs_count_in_scores(docs, rows, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 300)  # about half of the words are rare, and most pairs
+    tokens = {i: [*(t or "").lower().split(), 0] for i, t, *_ in rows}
+    trained = [w for i, w in tokens.items() if i % 5 != 1]
+    words, pairs = Counter(x for w in trained for x in w), Counter(p for w in trained for p in zip(w, w[1:], strict=False))
+    total = sum(words.values())
+    rarest = -(-total // 300)
+    seen = {p: n if n < rarest else rarest * 1.25 ** math.floor(math.log(n / rarest, 1.25) + 1e-9) for p, n in pairs.items()}
+    rest = {w: 1.0 for w in words}
+    for (before, _), n in seen.items():
+        rest[before] -= (n - 0.75) / words[before]
+
+    def chance(before, word):
+        alone = (words[word] + 0.5) / (total + 0.5 * (len(words) + 1))
+        return max(0, seen.get((before, word), 0) - 0.75) / words[before] + rest[before] * alone if words[before] else alone
+
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()}
+    expected = {i: sum(math.log10(chance(b, w)) for b, w in zip([None, *t], t, strict=False)) for i, t in tokens.items()}
+    # the filter may take a rare pair for a frequent one now and then
+    assert sum(abs(got[i] - expected[i]) < 1e-3 for i in expected) >= 0.9 * len(rows)
+
+
 def test_mixture_meets_budgets_and_gives_surplus_to_siblings_first(spark):
     table = [(i, "a" if i < 900 else "b", "en", "big" if i < 800 else "small", 10) for i in range(1000)]
     counted = store(spark.createDataFrame(table, "doc_id long, domain string, lang string, source string, n_tokens long"),
