@@ -1,24 +1,27 @@
-r"""Score texts with a bigram model held in a log-frequency Bloom filter.
+r"""Score texts with a bigram model held in log-frequency Bloom filters.
 
 Training counts every word, with one end symbol per document, and every pair of
-neighbouring words, over all training documents.  Frequent pairs go into a
-Bloom filter: a pair seen about ``base**k`` times as often as the rarest pair
-kept is entered k + 1 times, with the numbers 1 to k + 1.  A worker asks for
-(pair, 1), (pair, 2), ... until a probe fails, and so reads the quantised count.
-
-    P(word | before) = (seen(before, word) - DISCOUNT) / count(before)
-                       + rest(before) * P(word)
-
-``P(word)`` is the smoothed word probability of the corpus and ``rest`` is what
-the pairs leave over, so the probabilities after any word sum to one (but for
-the filter's rare false answers).
-
-What is broadcast is bounded by construction: a word or pair is "frequent" if
-it holds at least one millionth part (FREQUENT) of all tokens, so there are at
-most FREQUENT of each.  Rare words are scored through a join with the full
-vocabulary, and rare pairs through a join with a table of their exact counts,
-so every pair of the training texts counts.  Words: runs between ASCII white space, A to Z lower-cased.  NULL
-text is the end symbol alone.  An empty training set knows no word.
+neighbouring words, over all training documents.  A pair seen often enough for
+step k of STEPS is entered k times in a Bloom filter, with the numbers 1 to k.
+A reader asks for (pair, 1), (pair, 2), ... until a probe fails, and so reads
+the quantised count.
+
+    P(word | before) = (seen(before, word) + spare * P(word)) / (count(before) + spare)
+    spare            = STEADY + SHARE * count(before)
+
+``P(word)`` is the smoothed word probability of the corpus, and the end symbol
+stands before the first word.
+
+Pairs that hold at least one part in PAIRS of all tokens are in a filter that is
+broadcast; there are at most PAIRS of them.  All other pairs are in filter parts,
+whose number grows with the corpus.  Tasks look up frequent pairs themselves and
+send the rest, packed, to the parts.  Counts of the words that hold one part in
+WORDS of all tokens are broadcast in the same way.  Rarer words share one symbol
+within pairs; their own probability, with their exact count, multiplies it.
+
+Words: runs between ASCII white space, A to Z lower-cased.  NULL text is the end
+symbol alone.  An empty training set knows no word.  Repeated ids are scored row
+by row.
 """
 
 from __future__ import annotations
@@ -27,22 +30,91 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.words import chunks, hashed, joined, scrambled
+from ledgerflow.llm.words import CHUNK, chunks, hashed, joined, scrambled
 from ledgerflow.session import in_python, share_package, store
 
-#: Words and pairs count as frequent if they hold 1 / FREQUENT of all tokens.
-FREQUENT = 1 << 20
-#: Ratio between two steps of the quantised counts.
-BASE = 1.25
-#: Taken off every pair's count, for pairs that training did not show.
-DISCOUNT = 0.75
-BITS_PER_ENTRY, PROBES, PARTS = 15, 10, 256
+WORDS, PAIRS = 1 << 22, 1 << 20
+#: Training tokens for each part of the filter; bounds the memory of a task.
+PART_TOKENS = 1 << 21
+#: What a word keeps for followers that training did not show after it.
+STEADY, SHARE = 10.0, 1.0
+
+#: Quantised counts: exact up to 8, then about a quarter apart.
+STEPS = [1]
+while STEPS[-1] < 1 << 50:
+    STEPS.append(max(STEPS[-1] + 1, int(STEPS[-1] * 1.25)))
+STEPS = np.array([0, *STEPS])
 
 END = np.uint64(0x5DEECE66D1234567)
+#: Factors travel as 16-bit logarithms, this many steps to a doubling.
+FINE = 512
+
+
+class Filter:
+    """A Bloom filter of (key, number) entries; reads back how many numbers each key has."""
+
+    def __init__(self, bits: np.ndarray, probes: int):
+        self.bits, self.probes = bits, probes
+
+    @classmethod
+    def holding(cls, keys: np.ndarray, levels: np.ndarray, bits_each: int, probes: int) -> Filter:
+        size = int(levels.sum()) * bits_each // 8 + 1
+        held = np.zeros(size * 8, dtype=bool)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            keys, levels = keys[levels >= level], levels[levels >= level]
+            first, step = cls._start(keys, level)
+            for probe in range(probes):
+                held[cls._place(first, step, probe, len(held))] = True
+        return cls(np.packbits(held, bitorder="little"), probes)
+
+    @staticmethod
+    def _start(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        first = joined(keys, np.uint64(level))
+        return first, scrambled(first) | np.uint64(1)
+
+    @staticmethod
+    def _place(first: np.ndarray, step: np.ndarray, probe: int, size: int) -> np.ndarray:
+        return (((first + step * np.uint64(probe)) >> np.uint64(20)) % np.uint64(size)).astype(np.int64)
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(keys), dtype=np.int64)
+        left = np.arange(len(keys))
+        while len(left):
+            first, step = self._start(keys[left], int(out[left[0]]) + 1)
+            for probe in range(self.probes):
+                place = self._place(first, step, probe, len(self.bits) * 8)
+                held = (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+                left, first, step = left[held], first[held], step[held]
+            out[left] += 1
+        return out
+
+
+class Vocabulary:
+    """Frequent words with their counts; all other words share the last place."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int):
+        order = np.argsort(words)
+        self.words, self.total = words[order], total
+        self.scale = total + 0.5 * (distinct + 1)
+        self.counts = np.append(counts[order], total - counts.sum())
+        self.alone = (np.append(counts[order] + 0.5, self.counts[-1] + 0.5 * (distinct - len(words) + 1))) / self.scale
+        self.parts = total // PART_TOKENS + 1
+
+    def places(self, tokens: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.zeros(len(tokens), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
+        return np.where(self.words[at] == tokens, at, len(self.words))
+
+    def pairs(self, before: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """A key for each pair: the part of the filter in the upper half, 32 bits of hash in the lower."""
+        both = joined(before.astype(np.uint64), at.astype(np.uint64))
+        return ((both & np.uint64(0xFFFFFFFF)) % np.uint64(self.parts) << np.uint64(32)) | (both >> np.uint64(32))
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -52,209 +124,195 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (texts,) in chunks(batches):
+    for (texts,) in chunks(batches, 8 * CHUNK):
         words, times = np.unique(_tokens(texts)[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "n"])
 
 
-def _at(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of values in a sorted table, and whether they are there."""
-    if not len(table):
-        return np.zeros(len(values), dtype=np.int64), np.zeros(len(values), dtype=bool)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return at, table[at] == values
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of ``values`` between two cuts."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(cuts) - 1,
+                                       [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(v for v in column.to_pylist() if v), dtype=kind)
 
 
 def _pair_counts(shared):
-    """Counts of neighbouring words; ``before`` and ``word`` are given where one of them is rare."""
+    """Counts of neighbouring words, packed by part of the filter."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = shared.value
-        for (texts,) in chunks(batches):
-            tokens, _ = _tokens(texts)
-            at, known = _at(frequent, tokens)
-            left = np.flatnonzero(tokens[:-1] != END)
-            pairs, where, times = np.unique(_pair_keys(tokens, at, known, left), return_index=True, return_counts=True)
-            left = left[where]
-            usual = known[left] & known[left + 1]
+        vocabulary = shared.value
+        for (texts,) in chunks(batches, 8 * CHUNK):
+            at = vocabulary.places(_tokens(texts)[0])
+            before = np.concatenate((vocabulary.places(np.array([END])), at[:-1]))
+            keys, times = np.unique(vocabulary.pairs(before, at), return_counts=True)
+            part = (keys >> np.uint64(32)).astype(np.int32)
+            cuts = np.concatenate(([0], np.flatnonzero(np.diff(part)) + 1, [len(part)]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(pairs), pa.array(times), pa.array(tokens[left].view(np.int64), mask=usual),
-                 pa.array(tokens[left + 1].view(np.int64), mask=usual), pa.array(~known[left]),
-                 pa.array(~known[left + 1])], ["pair", "n", "before", "word", "rare_before", "rare_word"])
+                [pa.array(part[cuts[:-1]]), _packed(keys.astype(np.uint32), cuts), _packed(times.astype(np.uint32), cuts)],
+                ["part", "keys", "times"])
     return rows
 
 
-def _pair_keys(tokens: np.ndarray, at: np.ndarray, known: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """Keys of the pairs that start at ``left``: places of two frequent words, or else a negative hash."""
-    hashes = (joined(tokens[left], tokens[left + 1]) | np.uint64(1 << 63)).view(np.int64)
-    return np.where(known[left] & known[left + 1], (at[left] << 32) | at[left + 1], hashes)
-
-
-def _places(keys: np.ndarray, bits: int) -> np.ndarray:
-    """The bits of each key: a part of the filter, then PROBES places in it."""
-    step = scrambled(keys) | np.uint64(1)
-    return ((keys[:, None] + step[:, None] * np.arange(1, PROBES + 1, dtype=np.uint64)) >> np.uint64(16)) % np.uint64(bits)
-
-
-def _entry(pairs: np.ndarray, level: int) -> np.ndarray:
-    return joined(pairs, np.full(len(pairs), level, dtype=np.uint64))
-
-
-def _filter_part(bits: int):
-    """Build one part of the filter from its pairs and their levels."""
+def _filter_part(total: int):
+    """Build one part of the filter; the few frequent pairs are handed out instead."""
     def build(table: pa.Table) -> pa.Table:
-        pairs = table.column("key").to_numpy().view(np.uint64)
-        levels = table.column("level").to_numpy()
-        part = np.zeros(bits, dtype=np.uint8)
-        for level in range(1, int(levels.max()) + 1):
-            part[_places(_entry(pairs[levels >= level], level), bits).reshape(-1).astype(np.int64)] = 1
-        return pa.table({"part": table.column("part")[:1], "bits": pa.array([np.packbits(part).tobytes()], pa.binary())})
+        keys, at = np.unique(_unpacked(table.column("keys"), np.uint32), return_inverse=True)
+        n = np.bincount(at, weights=_unpacked(table.column("times"), np.uint32)).astype(np.int64)
+        part = table.column("part")[0].as_py()
+        keys = keys.astype(np.uint64) | np.uint64(part << 32)
+        levels = np.searchsorted(STEPS, n, side="right") - 1
+        often = n * PAIRS >= total
+        bits = Filter.holding(keys[~often], levels[~often], 15, 10).bits
+        return pa.table({"part": pa.array([part], pa.int32()), "bits": pa.array([bits.tobytes()], pa.binary()),
+                         "often": pa.array([keys[often].tobytes()], pa.binary()),
+                         "levels": pa.array([levels[often].astype(np.uint8).tobytes()], pa.binary())})
     return build
 
 
-class Model:
-    """What workers need to score texts; its size does not grow with the corpus."""
-
-    def __init__(self, words, counts, rest, rarest, parts, bits, total, distinct):
-        self.words, self.counts, self.rest = words, counts, rest
-        self.rarest, self.parts, self.bits = rarest, parts, bits
-        self.total, self.distinct = total, distinct
+def train(documents: DataFrame) -> tuple[Vocabulary, tuple[Filter, int], DataFrame]:
+    """Frequent words, the filter of frequent pairs with its lowest step, and a table by part.
 
-    def seen(self, pairs: np.ndarray) -> np.ndarray:
-        """Quantised counts, zero for pairs that the filter does not hold."""
-        keys = scrambled(pairs.view(np.uint64))
-        level = np.zeros(len(keys), dtype=np.int64)
-        left = np.arange(len(keys))
-        while self.bits and len(left):
-            entry = _entry(keys[left], int(level[left[0]]) + 1)
-            places = _places(entry, self.bits).astype(np.int64)
-            part = (keys[left] % np.uint64(PARTS)).astype(np.int64)[:, None]
-            held = ((self.parts[part, places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1).all(axis=1)
-            left = left[held]
-            level[left] += 1
-        return np.where(level > 0, self.rarest * BASE ** (level - 1), 0.0)
-
-
-def _weighed(pairs: DataFrame, rare: str, key: str, weights: DataFrame) -> DataFrame:
-    """Divide ``value`` by the weight of the word in ``key`` where that word is rare."""
-    heavy = pairs.where(rare).join(weights.withColumnRenamed("word", key), key)
-    return heavy.withColumn("value", F.col("value") / F.col("weight")).select(*pairs.columns).union(
-        pairs.where(~F.col(rare)))
-
-
-def train(documents: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
-    """The model, the vocabulary ``word, n, rest`` and the rare pairs ``pair, value``.
-
-    A rare pair multiplies the probability that its words have without it by
-    1 + value * factor; the factor holds what a worker knows of frequent words.
-    ``rest`` is right for rare words; the model has that of frequent ones.
+    The table holds each part's filter and its rare words: ``part, bits, word, n``.
     """
     spark = documents.sparkSession
     texts = documents.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    vocabulary = store(in_python(texts, _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
-                       "vocabulary")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = vocabulary.where(F.col("n") * FREQUENT >= total).toArrow()
-    words = frequent.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    words, counts = words[order], frequent.column("n").to_numpy()[order]
-    rarest = max(1, -(-total // FREQUENT))
-    level = (F.floor(F.log(F.col("n") / rarest) / np.log(BASE) + 1e-9) + 1).cast("int")
-    pairs = in_python(texts, _pair_counts(spark.sparkContext.broadcast(words)),
-                      "pair long, n long, before long, word long, rare_before boolean, rare_word boolean")
-    pairs = store(pairs.groupBy("pair").agg(F.sum("n").alias("n"), *[F.first(c).alias(c) for c in (
-        "before", "word", "rare_before", "rare_word")]).withColumn("level", F.when(F.col("n") >= rarest, level)), "pairs")
-    quantised = F.coalesce(F.lit(float(rarest)) * F.pow(F.lit(BASE), F.col("level") - 1), F.col("n"))
-    usual, odd = pairs.where("pair >= 0"), pairs.where("pair < 0")
-    kept = usual.groupBy(F.shiftright("pair", 32).alias("at")).agg(F.sum(quantised - DISCOUNT).alias("kept")).toArrow()
-    at = kept.column("at").to_numpy()
-    rest = np.ones(len(words))
-    rest[at] -= kept.column("kept").to_numpy() / counts[at]
-    taken = odd.groupBy(F.col("before").alias("word")).agg(F.sum(quantised - DISCOUNT).alias("kept"))
-    vocabulary = store(vocabulary.join(taken, "word", "left").select(
-        "word", "n", (1 - F.coalesce("kept", F.lit(0.0)) / F.col("n")).alias("rest")), "vocabulary-rest")
-    partly = vocabulary.where((F.col("n") * FREQUENT >= total) & (F.col("rest") < 1)).select("word", "rest").toArrow()
-    rest[_at(words, partly.column("word").to_numpy().view(np.uint64))[0]] -= 1 - partly.column("rest").to_numpy()
-    rare = vocabulary.where(F.col("n") * FREQUENT < total)
-    value = odd.select("pair", "before", "word", "rare_before", "rare_word", (F.col("n") - DISCOUNT).alias("value"))
-    value = _weighed(value, "rare_before", "before", rare.select("word", (F.col("n") * F.col("rest")).alias("weight")))
-    value = _weighed(value, "rare_word", "word", rare.select(
-        "word", ((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("weight")))
-    rare_pairs = usual.where("level IS NULL").select("pair", (F.col("n") - DISCOUNT).alias("value")).union(
-        value.select("pair", "value"))
-    parts, bits = _build_filter(usual.where("level IS NOT NULL").select("pair", "level"))
-    return Model(words, counts, rest, rarest, parts, bits, total, distinct), vocabulary, rare_pairs
-
-
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = scrambled(batch.column(0).to_numpy().view(np.uint64))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array((keys % np.uint64(PARTS)).astype(np.int32)), pa.array(keys.view(np.int64)), batch.column(1)],
-            ["part", "key", "level"])
-
-
-def _build_filter(pairs: DataFrame) -> tuple[np.ndarray, int]:
-    """All parts of the filter, each built by one task from its share of the pairs."""
-    keyed = in_python(pairs, _keyed, "part int, key long, level int")
-    fullest = keyed.groupBy("part").agg(F.sum("level").alias("entries")).agg(F.max("entries")).first()[0]
-    if not fullest:
-        return np.zeros((PARTS, 1), dtype=np.uint8), 0
-    bits = (int(fullest) * BITS_PER_ENTRY + 7) // 8 * 8
-    share_package(pairs.sparkSession)
-    built = keyed.groupBy("part").applyInArrow(_filter_part(bits), "part int, bits binary").toArrow()
-    parts = np.zeros((PARTS, bits // 8), dtype=np.uint8)
-    for part, packed in zip(built.column("part").to_pylist(), built.column("bits").to_pylist(), strict=True):
-        parts[part] = np.frombuffer(packed, dtype=np.uint8)
-    return parts, bits
+    words = store(in_python(texts, _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
+                  "vocabulary")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    usual = F.col("n") * WORDS >= total
+    frequent = words.where(usual).toArrow()
+    vocabulary = Vocabulary(frequent.column("word").to_numpy().view(np.uint64), frequent.column("n").to_numpy(),
+                            total, distinct)
+    counted = in_python(texts, _pair_counts(spark.sparkContext.broadcast(vocabulary)),
+                        "part int, keys binary, times binary")
+    parts = store(counted.groupBy("part").applyInArrow(
+        _filter_part(total), "part int, bits binary, often binary, levels binary"), "filter-parts")
+    often = parts.select("often", "levels").toArrow()
+    levels = _unpacked(often.column("levels"), np.uint8).astype(np.int64)
+    lowest = int(levels.min(initial=255)) - 1
+    top = Filter.holding(_unpacked(often.column("often"), np.uint64), levels - lowest, 24, 16)
+    rare = words.where(~usual).select(F.pmod("word", F.lit(vocabulary.parts)).cast("int").alias("part"),
+                                      F.lit(None).cast("binary").alias("bits"), "word", "n")
+    by_part = parts.select("part", "bits", F.lit(None).cast("long").alias("word"), F.lit(None).cast("long").alias("n"))
+    return vocabulary, (top, lowest), by_part.union(rare)
+
+
+_TEXT = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
+_OWN = "block long, text int, " + _TEXT
+_ASKED = "part int, keys binary, factors binary, texts binary, words binary, word_texts binary, " + _OWN
+_ANSWERED = "texts binary, gains binary, word_texts binary, known binary, alone binary, " + _OWN
+
+
+def _names(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
+
+
+def _blank(schema: str, rows: int) -> list[pa.Array]:
+    kinds = {"binary": pa.binary(), "long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "double": pa.float64()}
+    return [pa.nulls(rows, kinds[c.split()[1]]) for c in schema.split(", ")]
+
+
+def _asked(part: np.ndarray, parts: int, *columns: np.ndarray) -> list[pa.Array]:
+    """Columns packed by part, one value for every part."""
+    part = part.astype(np.uint16 if parts < 1 << 16 else np.int64)  # short numbers sort fast
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    return [_packed(c[order], cuts) for c in columns]
 
 
 def _scored(shared):
-    """Per text: sums over its frequent words, and its rare words and pairs for the joins."""
+    """For each block of texts: their sums over what this task knows, and what to look up in each part."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        row = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 36
-        scale = model.total + 0.5 * (model.distinct + 1)
-        for ids, held_out, texts in chunks(batches):
-            tokens, counts = _tokens(texts)
-            first = np.cumsum(counts) - counts
-            at, known = _at(model.words, tokens)
-            alone = np.where(known, (model.counts[at] if len(model.counts) else 0) + 0.5, 1.0) / scale
-            base = np.where(known, np.log10(alone), 0.0)
-            score = base.copy()
-            inner = np.ones(len(tokens), dtype=bool)
-            inner[first] = False
-            follows = np.flatnonzero(inner & np.concatenate(([False], known[:-1])))
-            before = at[follows - 1]
-            score[follows] += np.log10(model.rest[before])
-            both = known[follows]
-            follows, before = follows[both], before[both]
-            seen = model.seen((before << 32) | at[follows])
-            hit = seen > 0
-            follows, before = follows[hit], before[hit]
-            score[follows] = np.log10(np.minimum(
-                1.0, (seen[hit] - DISCOUNT) / model.counts[before] + model.rest[before] * alone[follows]))
-            inner[follows] = False
-            inner &= model.rarest > 1  # or else the filter holds all pairs
-            left = np.flatnonzero(inner) - 1
-            factor = 1 / np.where(known[left + 1], alone[left + 1], 1.0)
-            of_known = known[left]
-            factor[of_known] /= model.counts[at[left[of_known]]] * model.rest[at[left[of_known]]]
-            pair_offsets = np.concatenate(([0], np.cumsum(np.add.reduceat(inner, first, dtype=np.int64)))).astype(np.int32)
-            rare = ~known
-            rare_counts = np.add.reduceat(rare, first)
-            offsets = np.concatenate(([0], np.cumsum(rare_counts))).astype(np.int32)
+        vocabulary, (top, lowest) = shared.value
+        counts, alone, parts = vocabulary.counts, vocabulary.alone, vocabulary.parts
+        block = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 32
+        for ids, held_out, texts in chunks(batches, 4 * CHUNK):
+            tokens, lengths = _tokens(texts)
+            first = np.cumsum(lengths) - lengths
+            text = np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)
+            at = vocabulary.places(tokens)
+            before = np.concatenate((vocabulary.places(np.array([END])), at[:-1]))
+            rare = at == len(vocabulary.words)
+            spare = STEADY + SHARE * counts[before]
+            score = np.log10(spare * alone[at] / (counts[before] + spare))
+            score[rare] -= np.log10(alone[-1])
+            keys = vocabulary.pairs(before, at)
+            level = top.levels(keys)
+            hit = level > 0
+            factor = 1 / (spare * alone[at])
+            score[hit] += np.log10(1 + STEPS[level[hit] + lowest] * factor[hit])
+            keys, factor = keys[~hit], np.rint((np.log2(factor[~hit]) + 64) * FINE).astype(np.uint16)
+            packed = _asked((keys >> np.uint64(32)).astype(np.int64), parts, keys.astype(np.uint32), factor, text[~hit])
+            unknown = tokens[rare].view(np.int64)
+            packed += _asked(np.mod(unknown, parts), parts, unknown, text[rare])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(parts, dtype=np.int32)), *packed, pa.array(np.full(parts, block)),
+                 *_blank("text int, " + _TEXT, parts)], _names(_ASKED))
+            own = np.arange(len(ids), dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(ids))), pa.array(ids, pa.int64()), pa.array(held_out, pa.bool_()),
-                 pa.array(counts), pa.array(counts - rare_counts), pa.array(np.add.reduceat(base, first)),
-                 pa.array(np.add.reduceat(score, first)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[rare].view(np.int64))),
-                 pa.ListArray.from_arrays(pa.array(pair_offsets), pa.array(_pair_keys(tokens, at, known, left))),
-                 pa.ListArray.from_arrays(pa.array(pair_offsets), pa.array(factor.astype(np.float32)))],
-                ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare", "pairs", "factors"])
-            row += len(ids)
+                [pa.array(own % parts, pa.int32()), *[pa.nulls(len(ids), pa.binary())] * 5,
+                 pa.array(np.full(len(ids), block)), pa.array(own), pa.array(ids, pa.int64()),
+                 pa.array(held_out, pa.bool_()), pa.array(lengths),
+                 pa.array(np.add.reduceat(~rare, first, dtype=np.int64)),
+                 pa.array(np.add.reduceat(np.where(rare, 0.0, np.log10(alone[at])), first)),
+                 pa.array(np.add.reduceat(score, first))], _names(_ASKED))
+            block += 1
     return rows
 
 
+def _summed(texts: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """The texts that occur, and the sum of each of the values over them."""
+    of, where = np.unique(texts, return_inverse=True)
+    return [of.astype(np.uint32), *(np.bincount(where, v, len(of)).astype(np.float64) for v in values)]
+
+
+def _answers(scale: float):
+    """Look up the pairs and words that were sent to one part; the texts' own rows pass through."""
+    def rows(part: pa.Table, asked: pa.Table) -> pa.Table:
+        own = asked.filter(pc.is_valid(asked.column("text"))).select(_names(_OWN))
+        asked = asked.filter(pc.is_null(asked.column("text")))
+        bits = _unpacked(part.column("bits"), np.uint8)
+        known = part.filter(pc.is_valid(part.column("word"))).sort_by("word")
+        words, times = known.column("word").to_numpy(), known.column("n").to_numpy()
+        packed = []
+        for keys, factors, texts, rare, rare_texts in zip(*(asked.column(c).to_pylist() for c in (
+                "keys", "factors", "texts", "words", "word_texts")), strict=True):
+            texts, gain = np.frombuffer(texts, np.uint32), np.zeros(len(texts) // 4)
+            if len(bits):
+                which = np.uint64(part.column("part")[0].as_py() << 32)
+                level = Filter(bits, 10).levels(np.frombuffer(keys, np.uint32).astype(np.uint64) | which)
+                gain = np.log10(1 + STEPS[level] * np.exp2(np.frombuffer(factors, np.uint16) / FINE - 64))
+            rare, n = np.frombuffer(rare, np.int64), np.zeros(len(rare) // 8, dtype=np.int64)
+            if len(words):
+                at = np.minimum(np.searchsorted(words, rare), len(words) - 1)
+                n = np.where(words[at] == rare, times[at], 0)
+            packed.append([c.tobytes() for c in (
+                *_summed(texts[gain > 0], gain[gain > 0]),
+                *_summed(np.frombuffer(rare_texts, np.uint32), n > 0, np.log10((n + 0.5) / scale)))])
+        columns = [pa.array(c, pa.binary()) for c in zip(*packed, strict=True)] or _blank(_ANSWERED, 0)[:5]
+        names = _names(_ANSWERED)
+        answers = pa.table([*columns, asked.column("block"), *_blank("text int, " + _TEXT, len(packed))], names)
+        return pa.concat_tables([answers, pa.table(
+            [*[pa.nulls(len(own), pa.binary())] * 5, *own.columns], names)])
+    return rows
+
+
+def _totals(table: pa.Table) -> pa.Table:
+    """Add the answers of all parts to the texts of one block."""
+    own = table.filter(pc.is_valid(table.column("text"))).sort_by("text")
+    texts, rare = (_unpacked(table.column(c), np.uint32) for c in ("texts", "word_texts"))
+    gains, known, alone = (_unpacked(table.column(c), np.float64) for c in ("gains", "known", "alone"))
+    base = np.bincount(rare, alone, len(own))
+    n_known = own.column("n_known").to_numpy() + np.bincount(rare, known, len(own)).astype(np.int64)
+    return pa.table([*own.select(["doc_id", "held_out", "n_tokens"]).columns, pa.array(n_known),
+                     pa.array(own.column("base").to_numpy() + base),
+                     pa.array(own.column("score").to_numpy() + base + np.bincount(texts, gains, len(own)))],
+                    _names(_TEXT))
+
+
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     """Train on the documents that are not held out and score all of them.
 
@@ -263,20 +321,11 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     marked = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    model, vocabulary, rare_pairs = train(marked.where("NOT held_out"))
-    scale = model.total + 0.5 * (model.distinct + 1)
+    vocabulary, top, parts = train(marked.where("NOT held_out"))
     texts = marked.withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
-    scored = store(in_python(texts, _scored(spark.sparkContext.broadcast(model)),
-                             "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, "
-                             "score double, rare array<long>, pairs array<long>, factors array<float>"), "scores")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left").groupBy("row").agg(
-        F.count("n").alias("known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / scale)).alias("alone"),
-        F.sum(F.log10(F.coalesce("rest", F.lit(1.0)))).alias("left_over"))
-    gains = scored.select("row", F.explode(F.arrays_zip("pairs", "factors")).alias("at")).select(
-        "row", F.col("at.pairs").alias("pair"), F.col("at.factors").alias("factor")).join(rare_pairs, "pair").groupBy(
-        "row").agg(F.sum(F.log10(1 + F.col("value") * F.col("factor"))).alias("gain"))
-    rest, left_over, gain = (F.coalesce(c, F.lit(0.0)) for c in ("alone", "left_over", "gain"))
-    return scored.join(rare, "row", "left").join(gains, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"), (F.col("base") + rest).alias("base_score"),
-        (F.col("score") + rest + left_over + gain).alias("score"))
+    asked = in_python(texts, _scored(spark.sparkContext.broadcast((vocabulary, top))), _ASKED)
+    share_package(spark)
+    answers = parts.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(_answers(vocabulary.scale), _ANSWERED)
+    return answers.groupBy("block").applyInArrow(_totals, _TEXT).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(vocabulary.total).cast("long").alias("train_tokens"),
+        F.col("base").alias("base_score"), "score")

@@ -74,14 +74,14 @@ def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return scrambled(left * _ODD + right)
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, ...]]:
-    """The columns of the rows as lists, about CHUNK bytes of the last column, a binary text, at a time."""
+def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK) -> Iterator[tuple[list, ...]]:
+    """The columns of the rows as lists, about ``most`` bytes of the last column, a binary text, at a time."""
     rows, size = [], 0
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             rows.append(row)
             size += len(row[-1])
-            if size > CHUNK:
+            if size > most:
                 yield tuple(map(list, zip(*rows, strict=True)))
                 rows, size = [], 0
     if rows:

@@ -138,26 +138,44 @@ def test_scores_know_exact_counts(docs, rows, nothing):
     assert language_model.score_texts(nothing, F.lit(False)).count() == 0
 
 
-def test_rare_pairs_count_in_scores(docs, rows, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT", 300)  # about half of the words are rare, and most pairs
+@pytest.mark.parametrize("part_tokens", [1 << 22, 500])
+def test_scores_equal_plain_recomputation(docs, rows, monkeypatch, part_tokens):
+    """Every pair counts, frequent or rare, in one part of the filter or in many."""
+    monkeypatch.setattr(language_model, "WORDS", 300)  # about half of the words are rare
+    monkeypatch.setattr(language_model, "PAIRS", 300)
+    monkeypatch.setattr(language_model, "PART_TOKENS", part_tokens)
     tokens = {i: [*(t or "").lower().split(), 0] for i, t, *_ in rows}
     trained = [w for i, w in tokens.items() if i % 5 != 1]
-    words, pairs = Counter(x for w in trained for x in w), Counter(p for w in trained for p in zip(w, w[1:], strict=False))
-    total = sum(words.values())
-    rarest = -(-total // 300)
-    seen = {p: n if n < rarest else rarest * 1.25 ** math.floor(math.log(n / rarest, 1.25) + 1e-9) for p, n in pairs.items()}
-    rest = {w: 1.0 for w in words}
-    for (before, _), n in seen.items():
-        rest[before] -= (n - 0.75) / words[before]
+    words = Counter(x for w in trained for x in w)
+    total, scale = sum(words.values()), sum(words.values()) + 0.5 * (len(words) + 1)
 
-    def chance(before, word):
-        alone = (words[word] + 0.5) / (total + 0.5 * (len(words) + 1))
-        return max(0, seen.get((before, word), 0) - 0.75) / words[before] + rest[before] * alone if words[before] else alone
+    def symbol(word):
+        return word if words[word] * 300 >= total else None
+
+    symbols, pairs = Counter(), Counter()
+    for w in trained:
+        symbols.update(map(symbol, w))
+        pairs.update(zip([0, *map(symbol, w)], map(symbol, w), strict=False))
+    alone = {w: (n + 0.5) / scale for w, n in words.items()}
+    alone[None] = 1 - sum(alone[w] for w in symbols if w is not None)
 
-    got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()}
-    expected = {i: sum(math.log10(chance(b, w)) for b, w in zip([None, *t], t, strict=False)) for i, t in tokens.items()}
-    # the filter may take a rare pair for a frequent one now and then
-    assert sum(abs(got[i] - expected[i]) < 1e-3 for i in expected) >= 0.9 * len(rows)
+    def chance(before, word):
+        before, at = symbol(before), symbol(word)
+        spare = language_model.STEADY + language_model.SHARE * symbols[before]
+        seen = max(s for s in language_model.STEPS if s <= pairs[before, at])
+        given = (seen + spare * alone[at]) / (symbols[before] + spare)
+        return given if at is not None else given / alone[None] * alone.get(word, 0.5 / scale)
+
+    surplus = []
+    for r in language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect():
+        words_of = tokens[r.doc_id]
+        expected = sum(math.log10(chance(b, w)) for b, w in zip([0, *words_of], words_of, strict=False))
+        assert r.base_score == pytest.approx(sum(math.log10(alone.get(w, 0.5 / scale)) for w in words_of))
+        assert r.score > expected - 0.001 * len(words_of)
+        surplus.append(r.score - expected)
+    # the filter reads one pair in a thousand as more frequent than it is
+    assert sum(surplus) < 0.003 * sum(map(len, tokens.values()))
+    assert sum(s < 0.1 for s in surplus) > 0.8 * len(surplus)
 
 
 def test_mixture_meets_budgets_and_gives_surplus_to_siblings_first(spark):
