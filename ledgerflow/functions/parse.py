@@ -53,10 +53,10 @@ def required_key(col: Column | str, name: str) -> Column:
     return as_long.otherwise(whole_number(c))
 
 
-def amount_or_zero(col: Column | str, name: str = "amount") -> Column:
+def amount(col: Column | str, name: str = "amount") -> Column:
     """Money text to DECIMAL(15,2), rounded half away from zero.
 
-    Text that is not a number, and NULL, give 0.00.  A number too large for
+    Text that is not a number, and NULL, give NULL.  A number too large for
     the column fails the job.
     """
     s = strip_text(_c(col))
@@ -66,10 +66,14 @@ def amount_or_zero(col: Column | str, name: str = "amount") -> Column:
         F.when(numeric & parsed.isNull(),
                F.raise_error(F.concat(F.lit(f"{name} out of range: "), s)).cast(MONEY_TYPE))
         .when(numeric, parsed)
-        .otherwise(F.lit(0).cast(MONEY_TYPE))
     )
 
 
+def amount_or_zero(col: Column | str, name: str = "amount") -> Column:
+    """``amount``, with 0.00 where it gives NULL."""
+    return F.coalesce(amount(col, name), F.lit(0).cast(MONEY_TYPE))
+
+
 def product_id_or_zero(col: Column | str) -> Column:
     """Product reference text to a long, truncated toward zero; junk and NULL give 0.
 

@@ -4,6 +4,8 @@ Each cleaner drops rows that are equal in every raw value (before any
 trimming, so two versions of one key that differ only in padding both
 survive), drops rows without a key, then types and strips the columns.  No
 cleaner picks a winner among versions of a key; the load rules decide.
+The ``typed_`` functions type and strip alone; their ``keep`` names extra
+columns that are passed through as they are.
 
 The whole-row distinct is a hash aggregate: copies of one row collapse in
 each task before the shuffle, so even a row repeated a huge number of times
@@ -57,30 +59,33 @@ def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.dropna(how="any", subset=cols)
 
 
-def typed_product_categories(df: DataFrame) -> DataFrame:
+def typed_product_categories(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
         whole_number("productcategoryid").alias("productcategoryid"),
         strip_text("productcategoryname").alias("productcategoryname"),
+        *keep,
     )
 
 
-def typed_product_subcategories(df: DataFrame) -> DataFrame:
+def typed_product_subcategories(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
         whole_number("productsubcategoryid").alias("productsubcategoryid"),
         whole_number("productcategoryid").alias("productcategoryid"),
         strip_text("productsubcategoryname").alias("productsubcategoryname"),
+        *keep,
     )
 
 
-def typed_products(df: DataFrame) -> DataFrame:
+def typed_products(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
         whole_number("productid").alias("productid"),
         required_key("productsubcategoryid", "products.productsubcategoryid").alias("productsubcategoryid"),
         strip_text("productname").alias("productname"),
+        *keep,
     )
 
 
-def typed_customers(df: DataFrame) -> DataFrame:
+def typed_customers(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
         whole_number("customerid").alias("customerid"),
         strip_text("fullname").alias("fullname"),
@@ -90,6 +95,7 @@ def typed_customers(df: DataFrame) -> DataFrame:
         normalize_email("email").alias("email"),
         strip_text("status").alias("status"),
         parse_day_first_date("joindate").alias("joindate"),
+        *keep,
     )
 
 
@@ -102,7 +108,7 @@ def swap_inverted_dates(start: Column, end: Column) -> tuple[Column, Column]:
     return F.when(inverted, end).otherwise(start), F.when(inverted, start).otherwise(end)
 
 
-def typed_accounts(df: DataFrame) -> DataFrame:
+def typed_accounts(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     opened = parse_day_first_date("opendate")
     closed = parse_day_first_date("closeddate")
     typed = df.select(
@@ -114,13 +120,13 @@ def typed_accounts(df: DataFrame) -> DataFrame:
         strip_text("status").alias("status"),
         whole_number("registrationid").cast("int").alias("registrationid"),
         amount_or_zero("balance", "accounts.balance").alias("balance"),
+        *keep,
     )
     first, second = swap_inverted_dates(F.col("opendate"), F.col("closeddate"))
     return typed.withColumns({"opendate": first, "closeddate": second})
 
 
 def typed_transactions(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Type transaction rows; ``keep`` names extra columns passed through as they are."""
     return df.select(
         whole_number("transactionid").alias("transactionid"),
         required_key("accountid", "account_transactions.accountid").alias("accountid"),

@@ -42,11 +42,17 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def _violation(cond: Column, rule: str, column: str) -> Column:
+def violation(cond: Column, rule: str, column: str) -> Column:
+    """The broken rule as a struct where ``cond`` holds, else NULL."""
     return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
 
 
-def _flag_join(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
+def broken_rules(*checks: Column) -> Column:
+    """The array of the rules that a row breaks."""
+    return F.array_compact(F.array(*checks)).cast(T.ArrayType(VIOLATION))
+
+
+def flag_join(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Left-join a presence flag for ``df[col]`` among ``keys[key]``."""
     present = keys.select(F.col(key).alias(f"{flag}_k")).distinct().withColumn(flag, F.lit(True))
     return df.join(present, df[col] == present[f"{flag}_k"], "left").drop(f"{flag}_k")
@@ -108,7 +114,7 @@ def tag_violations(df: DataFrame, table: str,
 
     if check_unique_key:
         out = with_group_count(out, [key], "_key_rows")
-        checks.append(_violation(F.col("_key_rows") > 1, "unique", key))
+        checks.append(violation(F.col("_key_rows") > 1, "unique", key))
 
     for col in UNIQUE_COLUMNS.get(table, []):
         flag = f"_dup_{col}"
@@ -116,36 +122,35 @@ def tag_violations(df: DataFrame, table: str,
         cond = F.coalesce(F.col(flag) > 1, F.lit(False))
         if loaded is not None:
             stored = f"_stored_{col}"
-            out = _flag_join(out, col, loaded.where(F.col(col).isNotNull()), col, stored)
+            out = flag_join(out, col, loaded.where(F.col(col).isNotNull()), col, stored)
             cond = cond | F.col(stored).isNotNull()
-        checks.append(_violation(cond, "unique", col))
+        checks.append(violation(cond, "unique", col))
 
     for col in REQUIRED[table]:
-        checks.append(_violation(F.col(col).isNull(), "not_null", col))
+        checks.append(violation(F.col(col).isNull(), "not_null", col))
 
     for col, width in MAX_LENGTH.get(table, {}).items():
-        checks.append(_violation(F.char_length(F.col(col)) > width, "length", col))
+        checks.append(violation(F.char_length(F.col(col)) > width, "length", col))
 
     for col, values in ACCEPTED.get(table, {}).items():
-        checks.append(_violation(F.col(col).isNotNull() & ~F.col(col).isin(values),
+        checks.append(violation(F.col(col).isNotNull() & ~F.col(col).isin(values),
                                  "accepted_values", col))
 
     if table in DATE_ORDER:
         start, end = DATE_ORDER[table]
-        checks.append(_violation(F.col(end) < F.col(start), "date_order", start))
+        checks.append(violation(F.col(end) < F.col(start), "date_order", start))
 
     for col, parent, parent_key in PARENTS.get(table, []):
         keys = (parent_keys or {}).get(parent)
         if keys is None:
             keys = empty_keys(spark, parent_key)
         flag = f"_has_{col}"
-        out = _flag_join(out, col, keys, parent_key, flag)
-        checks.append(_violation(F.col(col).isNotNull() & F.col(flag).isNull(),
+        out = flag_join(out, col, keys, parent_key, flag)
+        checks.append(violation(F.col(col).isNotNull() & F.col(flag).isNull(),
                                  "relationship", col))
 
     helper_cols = [c for c in out.columns if c.startswith("_")]
-    violations = F.array_compact(F.array(*checks)).cast(T.ArrayType(VIOLATION))
-    return out.withColumn("violations", violations).drop(*helper_cols)
+    return out.withColumn("violations", broken_rules(*checks)).drop(*helper_cols)
 
 
 def quarantine_rows(tagged: DataFrame, table: str) -> DataFrame:

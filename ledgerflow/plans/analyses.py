@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.arithmetic import growth_pct, round_ratio
 from ledgerflow.functions.calendar import midnight, month_index, month_start
+from ledgerflow.session import store
 
 COMPLETED = "Completed"
 MONEY_SUM = "decimal(25,2)"
@@ -394,6 +395,31 @@ def ordered(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
 
 
+def product_affinity(fact: DataFrame, run: int = 64) -> DataFrame:
+    """Customers who use two products together, and the lift over chance, for every such pair.
+
+    Each customer's products are collected once; repeated use collapses in the
+    partial aggregate.  Of a customer with many products, every ``run`` of them are
+    paired by a task of their own, so the busiest customer does not hold one up.
+    Pairs of a product with itself count its users.
+    """
+    used = store(completed(fact).where("customer_id IS NOT NULL AND product_id IS NOT NULL").groupBy("customer_id").agg(
+        F.sort_array(F.collect_set("product_id")).alias("used")), "products-of-customers")
+    busy = F.size("used") > run
+    runs = used.where(busy).select("used", F.explode(F.sequence(F.lit(0), F.size("used") - 1, F.lit(run))).alias("start"))
+    dealt = used.where(~busy).select("used", F.lit(0).alias("start")).union(runs.repartition("used", "start"))
+    pairs = dealt.select(F.posexplode(F.slice("used", F.col("start") + 1, run)).alias("at", "product_a"), "used", "start")
+    pairs = pairs.select("product_a", F.explode(F.slice(
+        "used", F.col("start") + F.col("at") + 1, F.size("used"))).alias("product_b"))
+    counts = store(pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("common_customers")), "pairs")
+    users = counts.where("product_a = product_b")
+    both = counts.where("product_a < product_b").join(
+        users.select("product_a", F.col("common_customers").alias("users_a")), "product_a").join(
+        users.select("product_b", F.col("common_customers").alias("users_b")), "product_b")
+    lift = F.col("common_customers") * F.lit(float(used.count())) / (F.col("users_a") * F.col("users_b"))
+    return both.select("product_a", "product_b", "common_customers", lift.alias("lift"))
+
+
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """An unordered preview of ``n`` rows."""
     return df.limit(n)

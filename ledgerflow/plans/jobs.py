@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import cleaning, households, quality, scoring, sketches
-from ledgerflow.plans import analyses, loads, reports
+from ledgerflow.plans import analyses, balances, loads, refresh, reports
 from ledgerflow.plans.ingest import ingest, load_summary
 from ledgerflow.plans import marts as mart_plans
 from ledgerflow.plans.marts import AS_OF, MART_SCHEMAS, read_mart
@@ -243,6 +243,29 @@ def region_channel_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 
+def product_affinity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analyses.product_affinity(_mart(spark, raw_dir, "fact_transactions"))
+
+
+# --------------------------------------------------------- reported balances
+
+def ingest_balance_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the reported balances into a fresh warehouse; return its core balance history."""
+    accounts = shared_warehouse(spark, raw_dir).read_core("accounts")
+    target = Warehouse(spark, new_run_dir(spark, "balances"))
+    return balances.ingest_reports(target, read_raw(spark, raw_dir, balances.TABLE), accounts)
+
+
+def monthly_balance_by_account_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return balances.monthly_balance_by_account_type(ingest_balance_history(spark, raw_dir),
+                                                    _mart(spark, raw_dir, "dim_account"))
+
+
+def balance_ledger_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    fact = analyses.completed(_mart(spark, raw_dir, "fact_transactions"))
+    return balances.ledger_differences(ingest_balance_history(spark, raw_dir), fact)
+
+
 # ---------------------------------------------------------- quality checks
 
 def _all_cleaned(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -329,6 +352,15 @@ def incremental_transaction_load(spark: SparkSession, raw_dir: str) -> DataFrame
                                     new_run_dir(spark, "incremental"))
 
 
+def incremental_fact_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the fact from the batches up to the as-of date, then add all later batches."""
+    loaded = incremental_transaction_load(spark, raw_dir)
+    accounts = shared_warehouse(spark, raw_dir).read_core("accounts")
+    path = new_run_dir(spark, "fact-refresh") + "/fact_transactions"
+    refresh.refresh_fact(spark, path, loaded.where(F.col("batch_date") <= F.lit(AS_OF)), accounts)
+    return refresh.refresh_fact(spark, path, loaded.where(F.col("batch_date") > F.lit(AS_OF)), accounts)
+
+
 def cascade_delete_churned_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = shared_warehouse(spark, raw_dir)
     return loads.cascade_report(spark, wh.root, new_run_dir(spark, "cascade-churned"), "customers",

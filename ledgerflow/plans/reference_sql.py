@@ -1,9 +1,9 @@
 """DuckDB reference SQL for the jobs, used as an independent check.
 
 Each query body lives in ``sql/<query>.sql``; the shared fragments
-(``cleaned_tables``, ``core_tables``, ``marts``) define the cleaned rows,
-the row-by-row validated core tables with their quarantine, and the star
-schema as common table expressions over the six raw tables.  A body is
+(``cleaned_tables``, ``core_tables``, ``marts``, ``balances``) define the cleaned
+rows, the row-by-row validated core tables with their quarantine, the star schema
+and the core balance history as common table expressions over the raw tables.  A body is
 either a bare ``SELECT`` or further CTE definitions ending in one.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import cache
 from importlib import resources
 
-FRAGMENTS = ("cleaned_tables", "core_tables", "marts")
+FRAGMENTS = ("cleaned_tables", "core_tables", "marts", "balances")
 
 
 @cache

@@ -1,4 +1,4 @@
-"""The six raw landing tables of the bank, as their exports arrive.
+"""The raw landing tables of the bank, as their exports arrive.
 
 Values the cleaners parse (dates, amounts, product references, labels) are
 text; ids are 64-bit integers except ``registrationid``.  Nothing is cleaned
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Load order: every parent table comes before its children.
+# The six tables of the core schema in load order: every parent table comes before its children.
 TABLES = (
     "product_categories",
     "product_subcategories",
@@ -67,6 +67,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("status", T.StringType()),
         T.StructField("received_at", T.TimestampType()),
     ]),
+    "account_balance_history": T.StructType([
+        T.StructField("accountid", T.LongType()),
+        T.StructField("balancedate", T.StringType()),
+        T.StructField("balance", T.StringType()),
+    ]),
 }
 
 

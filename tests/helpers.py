@@ -8,7 +8,7 @@ import decimal
 
 import duckdb
 
-from ledgerflow.sources.raw import TABLES
+from ledgerflow.sources.raw import RAW_SCHEMAS
 
 
 def normalise(value):
@@ -36,7 +36,7 @@ def rows_of(df) -> collections.Counter:
 def duckdb_rows(raw_dir: str, sql: str) -> tuple[list[str], collections.Counter]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
+    for t in RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{raw_dir}/{t}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
