@@ -35,7 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.words import CHUNK, chunks, hashed, joined, scrambled
+from ledgerflow.llm.words import CHUNK, chunks, hashed, joined, packed, scrambled, unpacked
 from ledgerflow.session import in_python, share_package, store
 
 WORDS, PAIRS = 1 << 22, 1 << 20
@@ -129,17 +129,6 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "n"])
 
 
-def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """One binary value for each stretch of ``values`` between two cuts."""
-    offsets = (cuts * values.itemsize).astype(np.int32)
-    return pa.BinaryArray.from_buffers(pa.binary(), len(cuts) - 1,
-                                       [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
-
-
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(v for v in column.to_pylist() if v), dtype=kind)
-
-
 def _pair_counts(shared):
     """Counts of neighbouring words, packed by part of the filter."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +140,7 @@ def _pair_counts(shared):
             part = (keys >> np.uint64(32)).astype(np.int32)
             cuts = np.concatenate(([0], np.flatnonzero(np.diff(part)) + 1, [len(part)]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part[cuts[:-1]]), _packed(keys.astype(np.uint32), cuts), _packed(times.astype(np.uint32), cuts)],
+                [pa.array(part[cuts[:-1]]), packed(keys.astype(np.uint32), cuts), packed(times.astype(np.uint32), cuts)],
                 ["part", "keys", "times"])
     return rows
 
@@ -159,8 +148,8 @@ def _pair_counts(shared):
 def _filter_part(total: int):
     """Build one part of the filter; the few frequent pairs are handed out instead."""
     def build(table: pa.Table) -> pa.Table:
-        keys, at = np.unique(_unpacked(table.column("keys"), np.uint32), return_inverse=True)
-        n = np.bincount(at, weights=_unpacked(table.column("times"), np.uint32)).astype(np.int64)
+        keys, at = np.unique(unpacked(table.column("keys"), np.uint32), return_inverse=True)
+        n = np.bincount(at, weights=unpacked(table.column("times"), np.uint32)).astype(np.int64)
         part = table.column("part")[0].as_py()
         keys = keys.astype(np.uint64) | np.uint64(part << 32)
         levels = np.searchsorted(STEPS, n, side="right") - 1
@@ -191,9 +180,9 @@ def train(documents: DataFrame) -> tuple[Vocabulary, tuple[Filter, int], DataFra
     parts = store(counted.groupBy("part").applyInArrow(
         _filter_part(total), "part int, bits binary, often binary, levels binary"), "filter-parts")
     often = parts.select("often", "levels").toArrow()
-    levels = _unpacked(often.column("levels"), np.uint8).astype(np.int64)
+    levels = unpacked(often.column("levels"), np.uint8).astype(np.int64)
     lowest = int(levels.min(initial=255)) - 1
-    top = Filter.holding(_unpacked(often.column("often"), np.uint64), levels - lowest, 24, 16)
+    top = Filter.holding(unpacked(often.column("often"), np.uint64), levels - lowest, 24, 16)
     rare = words.where(~usual).select(F.pmod("word", F.lit(vocabulary.parts)).cast("int").alias("part"),
                                       F.lit(None).cast("binary").alias("bits"), "word", "n")
     by_part = parts.select("part", "bits", F.lit(None).cast("long").alias("word"), F.lit(None).cast("long").alias("n"))
@@ -220,7 +209,7 @@ def _asked(part: np.ndarray, parts: int, *columns: np.ndarray) -> list[pa.Array]
     part = part.astype(np.uint16 if parts < 1 << 16 else np.int64)  # short numbers sort fast
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    return [_packed(c[order], cuts) for c in columns]
+    return [packed(c[order], cuts) for c in columns]
 
 
 def _scored(shared):
@@ -245,11 +234,11 @@ def _scored(shared):
             factor = 1 / (spare * alone[at])
             score[hit] += np.log10(1 + STEPS[level[hit] + lowest] * factor[hit])
             keys, factor = keys[~hit], np.rint((np.log2(factor[~hit]) + 64) * FINE).astype(np.uint16)
-            packed = _asked((keys >> np.uint64(32)).astype(np.int64), parts, keys.astype(np.uint32), factor, text[~hit])
+            questions = _asked((keys >> np.uint64(32)).astype(np.int64), parts, keys.astype(np.uint32), factor, text[~hit])
             unknown = tokens[rare].view(np.int64)
-            packed += _asked(np.mod(unknown, parts), parts, unknown, text[rare])
+            questions += _asked(np.mod(unknown, parts), parts, unknown, text[rare])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(parts, dtype=np.int32)), *packed, pa.array(np.full(parts, block)),
+                [pa.array(np.arange(parts, dtype=np.int32)), *questions, pa.array(np.full(parts, block)),
                  *_blank("text int, " + _TEXT, parts)], _names(_ASKED))
             own = np.arange(len(ids), dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -274,10 +263,10 @@ def _answers(scale: float):
     def rows(part: pa.Table, asked: pa.Table) -> pa.Table:
         own = asked.filter(pc.is_valid(asked.column("text"))).select(_names(_OWN))
         asked = asked.filter(pc.is_null(asked.column("text")))
-        bits = _unpacked(part.column("bits"), np.uint8)
+        bits = unpacked(part.column("bits"), np.uint8)
         known = part.filter(pc.is_valid(part.column("word"))).sort_by("word")
         words, times = known.column("word").to_numpy(), known.column("n").to_numpy()
-        packed = []
+        sums = []
         for keys, factors, texts, rare, rare_texts in zip(*(asked.column(c).to_pylist() for c in (
                 "keys", "factors", "texts", "words", "word_texts")), strict=True):
             texts, gain = np.frombuffer(texts, np.uint32), np.zeros(len(texts) // 4)
@@ -289,12 +278,12 @@ def _answers(scale: float):
             if len(words):
                 at = np.minimum(np.searchsorted(words, rare), len(words) - 1)
                 n = np.where(words[at] == rare, times[at], 0)
-            packed.append([c.tobytes() for c in (
+            sums.append([c.tobytes() for c in (
                 *_summed(texts[gain > 0], gain[gain > 0]),
                 *_summed(np.frombuffer(rare_texts, np.uint32), n > 0, np.log10((n + 0.5) / scale)))])
-        columns = [pa.array(c, pa.binary()) for c in zip(*packed, strict=True)] or _blank(_ANSWERED, 0)[:5]
+        columns = [pa.array(c, pa.binary()) for c in zip(*sums, strict=True)] or _blank(_ANSWERED, 0)[:5]
         names = _names(_ANSWERED)
-        answers = pa.table([*columns, asked.column("block"), *_blank("text int, " + _TEXT, len(packed))], names)
+        answers = pa.table([*columns, asked.column("block"), *_blank("text int, " + _TEXT, len(sums))], names)
         return pa.concat_tables([answers, pa.table(
             [*[pa.nulls(len(own), pa.binary())] * 5, *own.columns], names)])
     return rows
@@ -303,8 +292,8 @@ def _answers(scale: float):
 def _totals(table: pa.Table) -> pa.Table:
     """Add the answers of all parts to the texts of one block."""
     own = table.filter(pc.is_valid(table.column("text"))).sort_by("text")
-    texts, rare = (_unpacked(table.column(c), np.uint32) for c in ("texts", "word_texts"))
-    gains, known, alone = (_unpacked(table.column(c), np.float64) for c in ("gains", "known", "alone"))
+    texts, rare = (unpacked(table.column(c), np.uint32) for c in ("texts", "word_texts"))
+    gains, known, alone = (unpacked(table.column(c), np.float64) for c in ("gains", "known", "alone"))
     base = np.bincount(rare, alone, len(own))
     n_known = own.column("n_known").to_numpy() + np.bincount(rare, known, len(own)).astype(np.int64)
     return pa.table([*own.select(["doc_id", "held_out", "n_tokens"]).columns, pa.array(n_known),

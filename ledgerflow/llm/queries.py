@@ -1,6 +1,6 @@
 """Corpus jobs with their production settings: each takes a session and a folder of tables.
 
-The folder holds ``documents``, ``benchmark`` and ``conversations`` as Parquet.
+The folder holds ``documents``, ``benchmark``, ``conversations`` and ``embeddings`` as Parquet.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (contamination, host_rules, language_model, mixing, near_copies, passages, sharding,
-                            token_files)
+from ledgerflow.llm import (alignment, contamination, host_rules, language_model, mixing, near_copies, neighbours,
+                            passages, sharding, token_files)
 from ledgerflow.llm.tables import read
 from ledgerflow.session import new_run_dir, store
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_OF_TEXT = 2
 SHARDS = 8
 
@@ -96,3 +97,15 @@ def metadata_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"),
                          F.col("shard").cast("int").alias("shard"), "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer meet in all documents."""
+    tokenizers = Path(os.environ["TOKENIZER_DIR"])
+    return alignment.align(read(spark, folder, "documents"), (tokenizers / BYTE_TOKENIZER).read_text(),
+                           (tokenizers / PIECE_TOKENIZER).read_bytes())
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    return neighbours.nearest(read(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0)

@@ -86,3 +86,15 @@ def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK) -> Iterator[tup
                 rows, size = [], 0
     if rows:
         yield tuple(map(list, zip(*rows, strict=True)))
+
+
+def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of ``values`` between two cuts."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(cuts) - 1,
+                                       [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All values of a packed column in one array."""
+    return np.frombuffer(b"".join(v for v in column.to_pylist() if v), dtype=kind)
