@@ -54,13 +54,10 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def cuts(data: bytes, ends: list[int], tokens: list[bytes]) -> list[int]:
-    """Where each token ends in ``data``: at its coarse end if that fits its bytes, else behind them."""
-    at, out = 0, []
-    for end, token in zip(ends, tokens, strict=True):
-        at = end if data[at:end] == token else at + len(token)
-        out.append(at)
-    return out
+def cuts(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Byte offsets at which tokens end: their span's end if it fits their bytes, else where these end."""
+    starts = np.cumsum(sizes) - sizes
+    return np.where(spans - starts == sizes, spans, starts + sizes)
 
 
 class Aligner:
@@ -80,37 +77,59 @@ class Aligner:
         self.known: dict[str, tuple] = {}
 
     def learn(self, pieces: list[str]) -> None:
-        """Align pieces of texts, each of which follows a space."""
+        """Align pieces of texts, each of which follows a space.
+
+        A piece is known by its numbers of A tokens, B tokens and groups, the groups as
+        text and the linked pairs, or by nothing if its tokens do not spell it.
+        """
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [p for p in pieces if p not in self.known]
         for start in range(0, len(new), 4096):
-            part = new[start:start + 4096]
-            encoded = self.a.encode_batch([" " + p for p in part], add_special_tokens=False)
-            for piece, a, b in zip(part, encoded, self.b.encode(part, return_type="proto"), strict=True):
-                self.known[piece] = self._aligned(piece, a, b.pieces)
-
-    def _aligned(self, piece: str, a, b) -> tuple:
-        """Numbers of A tokens, B tokens and groups, the groups as text, and the linked pairs."""
-        data = b" " + piece.encode()
-        ids_a, ids_b = a.ids, [t.id for t in b]
-        tokens_a, tokens_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if b"".join(tokens_a) != data or b"".join(tokens_b) != data:
-            return ()
-        ends = [end for _, end in a.offsets]
-        if len(data) > len(piece) + 1:  # from characters to bytes
-            byte = [0, 1, *(1 + np.cumsum([len(c.encode()) for c in piece])).tolist()]
-            ends = [byte[end] for end in ends]
-        cuts_a, cuts_b = cuts(data, ends, tokens_a), cuts(data, [t.end + 1 for t in b], tokens_b)
-        groups, links, i, j, from_a, from_b = [], [], 0, 0, 0, 0
-        while i < len(ids_a):
-            links.append(ids_a[i] * len(self.bytes_b) + ids_b[j])
-            end_a, end_b = cuts_a[i], cuts_b[j]
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-            if end_a == end_b:
-                groups.append(",".join(map(str, ids_a[from_a:i])) + "|" + ",".join(map(str, ids_b[from_b:j])))
-                from_a, from_b = i, j
-        return len(ids_a), len(ids_b), len(groups), ";".join(groups), np.array(links, dtype=np.uint64).tobytes()
+            self._learn(new[start:start + 4096])
+
+    def _learn(self, pieces: list[str]) -> None:
+        spelt, ids_a, ids_b, ends_a, ends_b = [], [], [], [], []
+        encoded = self.a.encode_batch([" " + p for p in pieces], add_special_tokens=False)
+        for piece, a, b in zip(pieces, encoded, self.b.encode(pieces, return_type="proto"), strict=True):
+            data, own_a, tokens = b" " + piece.encode(), a.ids, b.pieces
+            own_b = [t.id for t in tokens]
+            if (b"".join([self.bytes_a[i] for i in own_a]) != data
+                    or b"".join([self.bytes_b[i] for i in own_b]) != data):
+                self.known[piece] = ()
+                continue
+            spelt.append((piece, data, len(own_a), len(own_b)))
+            ids_a += own_a
+            ids_b += own_b
+            ends_a += [end for _, end in a.offsets]
+            ends_b += [t.end for t in tokens]
+        if not spelt:
+            return
+        # All pieces are laid end to end, so that numpy cuts them at once.
+        names, datas, n_a, n_b = zip(*spelt, strict=True)
+        letters, sizes = np.array([len(p) + 1 for p in names]), np.array([len(d) for d in datas])
+        ends = np.cumsum(sizes)
+        byte_of = np.append(np.flatnonzero(np.frombuffer(b"".join(datas), np.uint8) & 0xC0 != 0x80), ends[-1])
+        cuts_a = cuts(byte_of[np.repeat(np.cumsum(letters) - letters, n_a) + ends_a],
+                      np.array([len(self.bytes_a[i]) for i in ids_a]))
+        cuts_b = cuts(np.repeat(ends - sizes, n_b) + 1 + ends_b, np.array([len(self.bytes_b[i]) for i in ids_b]))
+        # The bytes between two neighbouring cuts of either tokenizer belong to one token of each.
+        parts, common = np.union1d(cuts_a, cuts_b), np.intersect1d(cuts_a, cuts_b)
+        links = (np.array(ids_a, np.uint64)[np.searchsorted(cuts_a, parts)] * np.uint64(len(self.bytes_b))
+                 + np.array(ids_b, np.uint64)[np.searchsorted(cuts_b, parts)]).tobytes()
+        text_a, text_b = list(map(str, ids_a)), list(map(str, ids_b))
+        groups, i, j = [], 0, 0
+        for k, m in zip((np.searchsorted(cuts_a, common) + 1).tolist(), (np.searchsorted(cuts_b, common) + 1).tolist(),
+                        strict=True):
+            groups.append(",".join(text_a[i:k]) + "|" + ",".join(text_b[j:m]))
+            i, j = k, m
+        group = link = 0
+        for piece, own_a, own_b, to_group, to_link in zip(
+                names, n_a, n_b, np.searchsorted(common, ends, "right").tolist(),
+                np.searchsorted(parts, ends, "right").tolist(), strict=True):
+            self.known[piece] = (own_a, own_b, to_group - group, ";".join(groups[group:to_group]),
+                                 links[8 * link:8 * to_link])
+            group, link = to_group, to_link
 
 
 @cache

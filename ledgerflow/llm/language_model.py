@@ -39,8 +39,8 @@ from ledgerflow.llm.words import CHUNK, chunks, hashed, joined, packed, scramble
 from ledgerflow.session import in_python, share_package, store
 
 WORDS, PAIRS = 1 << 22, 1 << 20
-#: Training tokens for each part of the filter; bounds the memory of a task.
-PART_TOKENS = 1 << 21
+#: Training tokens for each part of the filter, which bounds the memory of a task, and parts that any filter has.
+PART_TOKENS, FEWEST_PARTS = 1 << 22, 48
 #: What a word keeps for followers that training did not show after it.
 STEADY, SHARE = 10.0, 1.0
 
@@ -103,7 +103,7 @@ class Vocabulary:
         self.scale = total + 0.5 * (distinct + 1)
         self.counts = np.append(counts[order], total - counts.sum())
         self.alone = (np.append(counts[order] + 0.5, self.counts[-1] + 0.5 * (distinct - len(words) + 1))) / self.scale
-        self.parts = total // PART_TOKENS + 1
+        self.parts = total // PART_TOKENS + FEWEST_PARTS
 
     def places(self, tokens: np.ndarray) -> np.ndarray:
         if not len(self.words):

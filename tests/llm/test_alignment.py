@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -71,8 +72,8 @@ def test_alignment_equals_byte_ranges(spark, monkeypatch, together):
     assert alignment.align(docs.where("false"), definition, model).count() == 0
 
 
-def test_cuts_are_refined_to_the_tokens_bytes():
-    data = " é".encode()
-    assert alignment.cuts(data, [3, 3], [b" \xc3", b"\xa9"]) == [2, 3]
-    assert alignment.cuts(data, [1, 3], [b" ", b"\xc3\xa9"]) == [1, 3]
-    assert alignment.cuts(data, [1, 1, 3], [b" ", b"\xc3", b"\xa9"]) == [1, 2, 3]
+def test_cuts_are_moved_to_the_end_of_the_tokens_bytes():
+    # " é" as " \xc3" and "\xa9", which share the span of one letter, then as " " and the letter
+    assert alignment.cuts(np.array([3, 3]), np.array([2, 1])).tolist() == [2, 3]
+    assert alignment.cuts(np.array([1, 3]), np.array([1, 2])).tolist() == [1, 3]
+    assert alignment.cuts(np.array([1, 1, 3]), np.array([1, 1, 1])).tolist() == [1, 2, 3]
