@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import let
+from ledgerflow.llm.tables import free_name, let
 from ledgerflow.session import store
 
 SPACES = " \t\n\x0b\f\r"
@@ -126,10 +126,10 @@ def judge(measured: DataFrame, m: str, host: str, into: str, rules: Rules = Rule
     rates = store(host_rates(measured, host, hard | soft), "host-rates")
     usual = F.least("mean", F.lit(rules.worst_host_rate))
     trust = F.when(usual > 0, F.greatest(F.lit(0.0), 1 - F.col("shrunk_rate") / usual)).otherwise(F.lit(0.0))
-    rates = rates.select(F.col("host").alias("_judged_host"), F.col("shrunk_rate").alias("_shrunk_rate"),
-                         trust.alias("_trust"))
+    known, rate, trusted = (free_name(measured, c) for c in ("judged_host", "shrunk_rate", "trust"))
+    rates = rates.select(F.col("host").alias(known), F.col("shrunk_rate").alias(rate), trust.alias(trusted))
     own = F.coalesce(measured[host], F.lit(""))
-    verdict = F.struct(hard.alias("base_failed"), F.col("_shrunk_rate").alias("shrunk_rate"),
-                       (~hard & ~soft_failure(F.col(m), rules, F.col("_trust"))).alias("kept"))
-    return (measured.join(rates, own == rates["_judged_host"], "left")
-            .withColumn(into, verdict).drop("_judged_host", "_shrunk_rate", "_trust"))
+    verdict = F.struct(hard.alias("base_failed"), F.col(rate).alias("shrunk_rate"),
+                       (~hard & ~soft_failure(F.col(m), rules, F.col(trusted))).alias("kept"))
+    return (measured.join(rates, own == rates[known], "left")
+            .withColumn(into, verdict).drop(known, rate, trusted))

@@ -84,7 +84,11 @@ def budgets(leaves: DataFrame, mix: Mix) -> DataFrame:
     given = all_tokens.select((F.col("all_tokens") * F.lit(float(mix.tokens_share))).alias("given"))
     parents: list[str] = []
     for depth, level in enumerate(LEVELS, 1):
-        nodes = leaves.groupBy(*LEVELS[:depth]).agg((F.sum("tokens") * float(mix.max_epochs)).alias("room"))
+        reachable = F.lit(True)  # a branch of weight 0 takes nothing, so it is no room
+        for lower in LEVELS[depth:]:
+            reachable = reachable & (_weight(mix, lower) > 0)
+        nodes = leaves.groupBy(*LEVELS[:depth]).agg(
+            (F.sum(F.when(reachable, F.col("tokens")).otherwise(0)) * float(mix.max_epochs)).alias("room"))
         nodes = nodes.withColumn("weight", _weight(mix, level))
         if parents:
             upper = given.toDF(*[f"_{c}" for c in parents], "given")

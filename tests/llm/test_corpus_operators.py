@@ -109,7 +109,8 @@ def test_rule_measures_and_host_verdicts(spark, docs, rows):
     table = [(i, good if i % 10 == 0 else good + " #" * 60, "bad") for i in range(40)]
     table += [(100 + i, good if i else good + " #" * 60, "fine") for i in range(40)]
     measured = store(spark.createDataFrame(table, "doc_id long, text string, source string").select(
-        "doc_id", "source", host_rules.measures(F.col("text")).alias("m")), "measured")
+        "doc_id", "source", host_rules.measures(F.col("text")).alias("m"), *[F.lit("own").alias(c) for c in (
+            "trust", "_trust", "shrunk_rate", "_shrunk_rate", "judged_host")]), "measured")
     kept = {r.doc_id for r in host_rules.judge(measured, "m", "source", "v").where("v.kept").collect()}
     assert kept == {0, 10, 20, 30} | set(range(100, 140))
 
@@ -120,7 +121,8 @@ def test_spam_goes_whatever_its_host(spark):
     table = [(i, good + " #" * (100 if i < 20 else 30) if i % 10 == 0 else good, f"host{i % 4 // 2}") for i in range(80)]
     table += [(i, good + " #" * 100 if i == 100 else good, "better") for i in range(100, 200)]
     measured = store(spark.createDataFrame(table, "doc_id long, text string, source string").select(
-        "doc_id", "source", host_rules.measures(F.col("text")).alias("m")), "measured")
+        "doc_id", "source", host_rules.measures(F.col("text")).alias("m"), *[F.lit("own").alias(c) for c in (
+            "trust", "_trust", "shrunk_rate", "_shrunk_rate", "judged_host")]), "measured")
     kept = {r.doc_id for r in host_rules.judge(measured, "m", "source", "v").where("v.kept").collect()}
     assert kept == {i for i in range(80) if i % 10} | set(range(101, 200))
 
@@ -191,6 +193,16 @@ def test_mixture_meets_budgets_and_gives_surplus_to_siblings_first(spark):
     assert tokens["b", "small"] == 2000 and 1980 <= tokens["a", "small"] <= 2000 and 1980 <= tokens["a", "big"] <= 2000
 
 
+def test_branches_of_weight_zero_are_no_room(spark):
+    table = [(i, "a" if i < 600 else "b", "en" if i < 500 else "fr", "s", 1) for i in range(1000)]
+    leaves = spark.createDataFrame(table, "doc_id long, domain string, lang string, source string, tokens long")
+    mix = mixing.Mix(weights={"lang": {"en": 0.0}}, tokens_share=0.4, max_epochs=1)
+    leaves = leaves.groupBy("domain", "lang", "source").agg(F.sum("tokens").alias("tokens"))
+    given = {(r.domain, r.lang): r.given for r in mixing.budgets(leaves, mix).collect()}
+    # of a's half of 400 tokens its only open language takes 100, and b takes the rest
+    assert given == {("a", "en"): 0, ("a", "fr"): 100, ("b", "fr"): 300}
+
+
 def test_shards_are_even_and_slots_gapless(docs, rows, nothing):
     table = store(sharding.points(docs, F.col("doc_id")), "points")
     placed = sharding.with_slots(sharding.kd_shards(table, 4), ["doc_id"]).collect()
