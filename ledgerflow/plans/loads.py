@@ -11,7 +11,7 @@ from ledgerflow.operators.cascade import cascade_delete
 from ledgerflow.operators.cleaning import DEDUP_COLUMNS, typed_transactions
 from ledgerflow.operators.layout import blank_folders, busy_keys, write_bucketed, write_by_status_month
 from ledgerflow.operators.rules import CORE_COLUMNS, CORE_SCHEMAS
-from ledgerflow.operators.validation import skip_loaded_keys, tag_violations, with_group_count
+from ledgerflow.operators.validation import QUARANTINE_SCHEMA, skip_loaded_keys, tag_violations, with_group_count
 from ledgerflow.plans.ingest import TableLoad, ingest
 from ledgerflow.session import store
 from ledgerflow.sources.raw import TABLES
@@ -24,6 +24,7 @@ TRANSACTION_COLUMNS = CORE_COLUMNS["account_transactions"]
 BATCHED_SCHEMA = T.StructType(CORE_SCHEMAS["account_transactions"].fields
                               + [T.StructField("batch_date", T.DateType()),
                                  T.StructField("batch_month", T.DateType())])
+BATCH_QUARANTINE_SCHEMA = T.StructType([*QUARANTINE_SCHEMA.fields, *BATCHED_SCHEMA.fields[-2:]])
 
 
 # ------------------------------------------------------------ restart
@@ -124,7 +125,11 @@ def load_daily_batches(spark: SparkSession, raw: DataFrame, accounts: DataFrame,
     # execution splits a month that is too large for one task.
     (new_rows.withColumn("batch_month", month).hint("rebalance", "batch_month")
      .write.mode("append").partitionBy("batch_month").parquet(target))
-    (quarantine.withColumn("batch_month", month).hint("rebalance", "batch_month")
+    # A batch that is loaded again lists no failure twice.
+    listed = read_table(spark, f"{wh.root}/quarantine_by_batch", BATCH_QUARANTINE_SCHEMA)
+    failure = ["row_key", "rule", "column_name", "batch_date"]
+    (quarantine.join(listed.select(*failure), failure, "left_anti").select(*quarantine.columns)
+     .withColumn("batch_month", month).hint("rebalance", "batch_month")
      .write.mode("append").partitionBy("batch_month").parquet(f"{wh.root}/quarantine_by_batch"))
     return read_table(spark, target, BATCHED_SCHEMA).select(*TRANSACTION_COLUMNS, "batch_date")
 

@@ -86,7 +86,7 @@ def test_bucketed_join_needs_no_shuffle(spark, sample_dir, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def test_daily_replay_equals_loading_day_by_day(spark):
+def test_daily_replay_equals_loading_day_by_day(spark, scratch):
     t = dt.datetime
     # Made-up feed: a key whose first batch has two versions, a replay, a late
     # correction and a row whose account is unknown until never.
@@ -114,6 +114,9 @@ def test_daily_replay_equals_loading_day_by_day(spark):
     step = {r.transactionid: (str(r.transactionamount), r.batch_date) for r in loaded.collect()}
     assert got == step == {1: ("7.00", dt.date(2024, 1, 2)), 2: ("1.00", dt.date(2024, 1, 1)),
                            4: ("1.00", dt.date(2024, 1, 2))}
+    for _ in range(2):  # the second run changes neither the core table nor the quarantine
+        assert loads.load_daily_batches(spark, raw, accounts, products, scratch).count() == 3
+        assert spark.read.parquet(f"{scratch}/quarantine_by_batch").count() == 4
 
 
 def test_warehouse_readers_never_create_tables(spark, scratch):
