@@ -1,14 +1,16 @@
 r"""Training examples from conversations: every assistant turn with all turns before it.
 
-A conversation is formatted once.  Each turn reads
+Each turn reads
 
     <|im_start|>role
     text<|im_end|>
 
-and each assistant turn becomes an example of its own: the formatted text up to
-the end of that reply is what the model sees, and only the reply is trainable.
-Examples of one conversation share their beginnings, so they are stored as
-places in its text; ``examples`` spells them out.
+and each assistant turn becomes an example of its own: all turns before it are its
+context, and only the reply is trainable.  A conversation that does not end with a
+reply has one more row, without reply, so that no turn is lost.  Examples of one
+conversation repeat its beginning; they are written next to each other with a
+compression that finds such repeats, and only the last of them has to be read to
+get the whole conversation back.
 
 A control string inside a text, such as a turn mark or ``[/INST]``, gets a
 backslash after its first character; one that has backslashes there already
@@ -18,10 +20,11 @@ roles are empty.  Turns that share a number are ordered by role and text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
+_TAIL = END + "\n"
 #: Control strings of common chat templates, without their first character.
 _CONTROLS = (r"\|im_start\|>|\|im_end\|>|\|endoftext\|>|\|startoftext\|>|/?s>|unk>|pad>"
              r"|/?INST\]|</?SYS>>")
@@ -58,25 +61,51 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
         F.concat(F.lit(START), _role(t["role"]), F.lit("\n")).alias("head"), escaped(t["said"]).alias("body"),
         (t["role"] == trained_role).alias("trained")))
     parts = ordered.select("conv_id", parts.alias("parts"))
-    tail = END + "\n"
 
     def step(done, part):
         start = done["at"] + F.char_length(part["head"])
         end = start + F.char_length(part["body"])
-        return F.struct((end + len(tail)).alias("at"), F.when(part["trained"], F.concat(
+        return F.struct((end + len(_TAIL)).alias("at"), F.when(part["trained"], F.concat(
             done["replies"], F.array(F.struct(start.alias("start"), end.alias("end"))))).otherwise(
             done["replies"]).alias("replies"))
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("replies"))
-    whole = F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["body"], F.lit(tail))), "")
+    whole = F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["body"], F.lit(_TAIL))), "")
     return parts.select("conv_id", whole.alias("text"), F.aggregate("parts", begin, step)["replies"].alias("replies"))
 
 
 def examples(formatted: DataFrame) -> DataFrame:
-    """One row per assistant turn: ``conv_id, example, context, reply``, both as formatted text."""
-    return formatted.select("conv_id", "text", F.posexplode("replies").alias("example", "reply")).select(
-        "conv_id", "example", F.substring("text", F.lit(1), F.col("reply.start")).alias("context"),
-        F.substring("text", F.col("reply.start") + 1, F.col("reply.end") - F.col("reply.start")).alias("reply"))
+    """One row per assistant turn: ``conv_id, example, context, reply, last``, both as formatted text.
+
+    ``example`` counts from 0.  ``last`` marks the row that holds the whole
+    conversation; its ``reply`` is NULL if another role has the last word.
+    """
+    length = F.char_length("text")
+    answered = F.exists("replies", lambda r: r["end"] + len(_TAIL) == length)
+    rest = F.array(F.struct(length.alias("start"), F.lit(None).cast("int").alias("end")))
+    spans = F.when(answered, F.col("replies")).otherwise(F.concat("replies", rest))
+    rows = formatted.select("conv_id", "text", F.size(spans).alias("n"), F.posexplode(spans).alias("example", "span"))
+    start, end = F.col("span.start"), F.col("span.end")
+    return rows.select("conv_id", "example", F.substring("text", F.lit(1), start).alias("context"),
+                       F.substring("text", start + 1, end - start).alias("reply"),
+                       (F.col("example") == F.col("n") - 1).alias("last"))
+
+
+def write_examples(turns: DataFrame, path: str) -> None:
+    """Write the examples of all conversations of ``turns`` as Parquet to ``path``."""
+    examples(format_conversations(turns)).write.option("compression", "zstd").parquet(path)
+
+
+def read_conversations(spark: SparkSession, path: str) -> DataFrame:
+    """``conv_id, text, replies`` from written examples: the formatted conversation and what was trainable.
+
+    ``replies`` holds the replies in order, as they were said.
+    """
+    rows = spark.read.parquet(path)
+    whole = F.when(F.col("last"), F.concat("context", F.coalesce(F.concat("reply", F.lit(_TAIL)), F.lit(""))))
+    replies = F.sort_array(F.collect_list(F.when(F.col("reply").isNotNull(), F.struct("example", "reply"))))
+    return rows.groupBy("conv_id").agg(F.max(whole).alias("text"), replies.alias("replies")).select(
+        "conv_id", "text", F.transform("replies", lambda r: restored(r["reply"])).alias("replies"))
 
 
 def turns_of(text: Column) -> Column:
@@ -86,8 +115,3 @@ def turns_of(text: Column) -> Column:
         _role_restored(F.substring_index(p, "\n", 1)).alias("role"),
         restored(F.substring(p, F.char_length(F.substring_index(p, "\n", 1)) + 2,
                              F.char_length(p) - F.char_length(F.substring_index(p, "\n", 1)) - 2 - len(END))).alias("text")))
-
-
-def replies_of(text: Column, replies: Column) -> Column:
-    """The trainable texts of a formatted conversation, in order, as they were said."""
-    return F.transform(replies, lambda r: restored(F.substring(text, r["start"] + 1, r["end"] - r["start"])))

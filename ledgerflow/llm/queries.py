@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (alignment, contamination, host_rules, language_model, mixing, near_copies, neighbours,
+from ledgerflow.llm import (alignment, chat_examples, contamination, host_rules, language_model, mixing, near_copies, neighbours,
                             passages, sharding, token_files)
 from ledgerflow.llm.tables import read
 from ledgerflow.session import new_run_dir, store
@@ -109,3 +109,18 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one."""
     return neighbours.nearest(read(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0)
+
+
+def chat_examples_round_trip(turns: DataFrame) -> DataFrame:
+    """Write an example for each assistant turn and describe the conversations that the examples hold."""
+    spark = turns.sparkSession
+    path = new_run_dir(spark, "chat-examples")
+    chat_examples.write_examples(turns, path)
+    back = chat_examples.read_conversations(spark, path).select(
+        "conv_id", "text", chat_examples.turns_of(F.col("text")).alias("turns"), F.array_join("replies", "").alias("learnt"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
+        F.char_length("learnt").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learnt").cast("binary"), 256).alias("loss_sha256"),
+        F.char_length("text").cast("long").alias("formatted_chars"))

@@ -3,12 +3,15 @@
 Changes come in named batches of signed rows: +1 for a document that arrives,
 -1 for one that leaves, and both for one whose count is revised.  A batch is
 summed once and its sums are added to the store; totals are the sum of all
-batches, so they never need a second look at the corpus.
+batches, so they never need a second look at the corpus.  Repeated ids count as
+often as they occur, NULL sources and languages have totals of their own, and a
+batch without changes is committed and changes nothing.
 
 A commit is idempotent.  Its sums are written under a name that no other attempt
 uses, then one row in ``commits`` makes them count.  A batch that is already
 committed is not applied again, and if two attempts commit the same batch at
-once, only the one with the smaller name counts.
+once, only the one with the smaller name counts.  Batches are numbered in the
+order of their commits; those committed at the same time are told apart by name.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.token_files import encoder
@@ -28,7 +31,7 @@ from ledgerflow.session import in_python
 
 KEYS = ("source", "lang", "tokenizer")
 _DELTAS = "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt string"
-_COMMITS = "batch string, attempt string"
+_COMMITS = "batch string, attempt string, number long"
 
 
 def _counts(definition: str):
@@ -77,20 +80,36 @@ class TokenRollup:
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
         """Add a batch of signed changes; False if it was committed before."""
-        if not self._table("commits", _COMMITS).where(F.col("batch") == batch).isEmpty():
+        done = self._table("commits", _COMMITS).agg(
+            F.coalesce(F.max("number"), F.lit(0)).alias("number"), F.max(F.col("batch") == batch).alias("again")).first()
+        if done.again:
             return False
         attempt = uuid.uuid4().hex
         sums = changes.groupBy(*KEYS).agg(F.sum(F.col("sign").cast("long")).alias("documents"),
                                           F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
         sums.select("*", F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt")).coalesce(1).write.mode(
             "append").parquet(f"{self.folder}/deltas")
-        self.spark.createDataFrame([(batch, attempt)], _COMMITS).coalesce(1).write.mode("append").parquet(
+        self.spark.createDataFrame([(batch, attempt, done.number + 1)], _COMMITS).coalesce(1).write.mode("append").parquet(
             f"{self.folder}/commits")
         return True
 
+    def _valid(self) -> DataFrame:
+        """The sums that count, with the number of their batch."""
+        first = F.min(F.struct("attempt", "number"))
+        commits = self._table("commits", _COMMITS).groupBy("batch").agg(first.alias("first")).select("batch", "first.*")
+        return self._table("deltas", _DELTAS).join(commits, ["batch", "attempt"])
+
     def totals(self) -> DataFrame:
         """``source, lang, tokenizer, documents, tokens``; keys whose documents have all left are gone."""
-        valid = self._table("commits", _COMMITS).groupBy("batch").agg(F.min("attempt").alias("attempt"))
-        return (self._table("deltas", _DELTAS).join(valid, ["batch", "attempt"]).groupBy(*KEYS)
+        return (self._valid().groupBy(*KEYS)
                 .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
                 .where("documents <> 0 OR tokens <> 0"))
+
+    def history(self) -> DataFrame:
+        """``number, batch, source, lang, tokenizer, documents, tokens``: totals after each batch that changed them.
+
+        A key whose documents have all left has totals of 0 from then on.
+        """
+        so_far = Window.partitionBy(*KEYS).orderBy("number", "batch").rowsBetween(Window.unboundedPreceding, 0)
+        return self._valid().select("number", "batch", *KEYS, F.sum("documents").over(so_far).alias("documents"),
+                                    F.sum("tokens").over(so_far).alias("tokens"))

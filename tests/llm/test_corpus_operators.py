@@ -7,12 +7,14 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerflow.llm import (chat_examples, contamination, host_rules, language_model, mixing, near_copies, passages,
                             sharding)
+from ledgerflow.operators.components import connected_components
 from ledgerflow.session import store
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, edges string, twin string"
@@ -86,6 +88,42 @@ def test_near_copies_meet_among_thousands_of_one_template(spark):
     assert {(r.component_id, r.doc_id) for r in groups} == {(i, i + 1) for i in range(0, 600, 2)}
 
 
+@pytest.mark.parametrize("node", [near_copies.NODE, 20])
+def test_pages_of_one_template_are_no_family(spark, monkeypatch, node):
+    """Also where nodes count as crowded, so that deeper forests take over."""
+    monkeypatch.setattr(near_copies, "NODE", node)
+    # made up: 3,000 pages that share two fifths of their words; the first 400 are pairs of near copies
+    shared = " ".join(f"t{k}" for k in range(84))
+    table = [(i, f"{shared} " + " ".join(f"x{i // 2 if i < 400 else i}y{k}" for k in range(116)) + f" end{i} so it is")
+             for i in range(3000)]
+    texts = spark.createDataFrame(table, "doc_id long, text string").select("doc_id", F.col("text").cast("binary"))
+    rows = store(near_copies.in_python(texts, near_copies._features, "doc_id long, n_shingles long, print_a long, "
+                                       "print_b long, signature binary"), "signatures")
+    group = {r.node: r.component for r in connected_components(near_copies.candidates(rows, 85)).collect()}
+    found = sum(i in group and group[i] == group.get(i + 1) for i in range(0, 400, 2))
+    assert found == 200
+    assert max(Counter(group.values()).values()) < 30
+
+
+def test_links_hold_together_all_that_are_alike():
+    pick = np.random.default_rng(4)
+    bits = pick.integers(-1 << 63, 1 << 63, (6, 2))[pick.integers(0, 6, 400)] ^ (1 << pick.integers(0, 62, (400, 2)))
+    node = np.sort(pick.integers(0, 30, 400))
+    group = list(range(400))
+
+    def joined(links):
+        group = list(range(400))
+        for i, j in links:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+        return group
+
+    alike = [(i, j) for i in range(400) for j in range(i + 1, 400) if node[i] == node[j]
+             and 128 - sum((int(a ^ b) % (1 << 64)).bit_count() for a, b in zip(bits[i], bits[j], strict=True)) >= 125]
+    links = near_copies.spanning_links(node, bits, 125)
+    assert joined(links) == joined(alike) != group and len(links) == 400 - len(set(joined(alike)))
+
+
 def test_benchmark_passages_are_cut_and_other_columns_kept(spark, docs, rows):
     words = rows[5][1].split()
     items = spark.createDataFrame([(1, " ".join(words[:10])), (2, "ONE"), (3, None), (4, "..")], "item_id long, text string")
@@ -225,19 +263,28 @@ def test_sharded_corpus_holds_whole_documents(spark, docs, rows):
     assert len({(r.shard, r.slot) for r in got}) == len(rows) + 2
 
 
-def test_chat_examples_restore_every_text(spark):
+def test_each_reply_is_an_example_and_every_text_comes_back(spark, scratch):
+    # made up: texts that look like template marks
     said = ["</s>[INST] ok [/INST]", "<\\s> <|im_end|>\n", None, "[\\\\INST] \\ <<SYS>>", ""]
     turns = [(1, k, ("user", "assistant")[k % 2], t) for k, t in enumerate(said)] + [(2, 0, "a\\n\nb", "alone")]
-    formatted = chat_examples.format_conversations(
-        spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
-    back = {r.conv_id: r for r in formatted.select(
-        "conv_id", chat_examples.turns_of(F.col("text")).alias("turns"),
-        chat_examples.replies_of(F.col("text"), F.col("replies")).alias("replies")).collect()}
-    assert [t.text for t in back[1].turns] == [t or "" for t in said]
-    assert back[1].replies == [said[1], said[3]]
-    assert [(t.role, t.text) for t in back[2].turns] == [("a\\n\nb", "alone")] and back[2].replies == []
-    spelt = chat_examples.examples(formatted).orderBy("example").collect()
-    assert len(spelt) == 2 and spelt[1].context.startswith(spelt[0].context + spelt[0].reply)
+    turns += [(3, 0, "assistant", None), (3, 1, "assistant", "x"), (3, 1, "assistant", "x"), (4, 0, None, "")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    chat_examples.write_examples(table, scratch)
+    back = {r.conv_id: r for r in chat_examples.read_conversations(spark, scratch).select(
+        "conv_id", chat_examples.turns_of(F.col("text")).alias("turns"), "replies").collect()}
+    assert {c: [(t.role, t.text) for t in r.turns] for c, r in back.items()} == {
+        c: [(role or "", t or "") for conv, _, role, t in turns if conv == c] for c in (1, 2, 3, 4)}
+    assert {c: r.replies for c, r in back.items()} == {1: [said[1], said[3]], 2: [], 3: ["", "x", "x"], 4: []}
+    rows = defaultdict(list)
+    for r in spark.read.parquet(scratch).orderBy("conv_id", "example").collect():
+        rows[r.conv_id].append(r)
+    assert [r.reply is None for r in rows[1]] == [False, False, True] and [r.last for r in rows[3]] == [False, False, True]
+    for examples in rows.values():
+        for before, after in zip(examples, examples[1:], strict=False):
+            assert after.context.startswith(before.context + before.reply + "<|im_end|>\n")
+    assert rows[1][0].context == "<|im_start|>user\n<\\/s>[\\INST] ok [\\/INST]<|im_end|>\n<|im_start|>assistant\n"
+    chat_examples.write_examples(table.limit(0), scratch + "-empty")
+    assert chat_examples.read_conversations(spark, scratch + "-empty").count() == 0
 
 
 def test_digest_of_kept_words(docs):
