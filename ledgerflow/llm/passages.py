@@ -15,6 +15,11 @@ windows around it travel as one row (text that repeats itself over and over is o
 symbol, and so one row), so the shuffle carries about eight bytes a
 word.
 
+A passage that very many documents share would bring all of them to one task.
+Symbols are counted first, therefore.  The windows around frequent ones are dealt
+out evenly, and the smallest document id of each window is found by an
+aggregation that starts where the windows lie.
+
 Texts that are NULL or shorter than the window lose nothing.  A document
 without id is neither cut nor a source of cuts.  Rows that repeat an id are
 judged one by one, and never against each other.
@@ -27,16 +32,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import touched
-from ledgerflow.llm.words import chunks, hashed, joined, powers, scrambled
+from ledgerflow.llm.words import chunks, hashed, joined, packed, powers, scrambled
 from ledgerflow.session import in_python, store
 
 _STEP = np.uint64(0xE7037ED1A0B428DB)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _TOP = np.uint64(63)
+#: Symbols are counted by hash slot.
+_SLOTS = 1 << 16
+#: Symbols in slots with more than this share of all rows are frequent.
+FREQUENT = 1 / 1024
 
 
 def window_hashes(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
@@ -87,34 +97,88 @@ def inner_symbols(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndar
     return name
 
 
-def _filed_windows(window: int):
+def _windows(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
+    """All windows of some texts: words, first word of each text, text and start of each window, its symbol,
+    and where among the windows a new symbol or text begins."""
+    words, lengths = hashed(texts)
+    first = np.cumsum(lengths) - lengths
+    counts = np.maximum(lengths - window + 1, 0)
+    doc = np.repeat(np.arange(len(texts)), counts)
+    starts = np.arange(len(doc)) + (first - (np.cumsum(counts) - counts))[doc]
+    name = inner_symbols(words, starts, window) if len(doc) else words[:0]
+    new = np.flatnonzero(np.append(True, (name[1:] != name[:-1]) | (doc[1:] != doc[:-1]))[:len(name)])
+    return words, first, doc, starts, name, new
+
+
+def _slot(symbols: np.ndarray) -> np.ndarray:
+    return (symbols % np.uint64(_SLOTS)).astype(np.int64)
+
+
+def _symbol_counts(window: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_SLOTS, dtype=np.int64)
+        for (texts,) in chunks(batches):
+            *_, name, new = _windows(texts, window)
+            counts += np.bincount(_slot(name[new]), minlength=_SLOTS)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+    return rows
+
+
+def _frequent_slots(texts: DataFrame, window: int) -> np.ndarray:
+    """For each slot, whether its symbols are frequent; the driver gets one number for each slot."""
+    counts = in_python(texts.select("text"), _symbol_counts(window), "slot long, n long")
+    counts = counts.groupBy("slot").agg(F.sum("n").alias("n")).collect()
+    least = FREQUENT * sum(r["n"] for r in counts)
+    frequent = np.zeros(_SLOTS, dtype=bool)
+    frequent[[r["slot"] for r in counts if r["n"] > least]] = True
+    return frequent
+
+
+def _filed_windows(window: int, frequent: np.ndarray):
+    """Rows of windows under one symbol; those of frequent symbols are dealt out by document instead."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs, twins, texts in chunks(batches):
-            words, lengths = hashed(texts)
-            first = np.cumsum(lengths) - lengths
-            counts = np.maximum(lengths - window + 1, 0)
-            if not counts.any():
+            words, first, doc, starts, name, new = _windows(texts, window)
+            if not len(new):
                 continue
-            doc = np.repeat(np.arange(len(docs)), counts)
-            starts = np.arange(len(doc)) + (first - (np.cumsum(counts) - counts))[doc]
-            name = inner_symbols(words, starts, window)
-            new = np.flatnonzero(np.concatenate(([True], (name[1:] != name[:-1]) | (doc[1:] != doc[:-1]))))
-            hashes = window_hashes(words, starts, window)
-            offsets = (np.append(new, len(name)) * 8).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
-            doc = doc[new]
+            hashes = packed(window_hashes(words, starts, window), np.append(new, len(name)))
+            doc, name = doc[new], name[new]
+            ids, spread = np.array(docs, np.int64)[doc], frequent[_slot(name)]
+            name = np.where(spread, joined(name, ids.view(np.uint64)), name)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(name[new].view(np.int64)), pa.array(np.array(docs, np.int64)[doc]),
-                 pa.array(np.array(twins, np.int64)[doc]), pa.array((starts[new] - first[doc]).astype(np.int32)),
-                 packed], ["symbol", "doc_id", "twin", "start", "hashes"])
+                [pa.array(name.view(np.int64)), pa.array(ids), pa.array(np.array(twins, np.int64)[doc]),
+                 pa.array((starts[new] - first[doc]).astype(np.int32)), hashes, pa.array(spread)],
+                ["symbol", "doc_id", "twin", "start", "hashes", "spread"])
     return rows
 
 
+def _single_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """One row for each window."""
+    docs, twins, starts = (batch.column(k).to_numpy() for k in (1, 2, 3))
+    hashes = batch.column(4).to_pylist()
+    counts = np.fromiter(map(len, hashes), dtype=np.int64, count=len(hashes)) // 8
+    row = np.repeat(np.arange(len(counts)), counts)
+    first = (starts[row] + np.arange(len(row)) - (np.cumsum(counts) - counts)[row]).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(docs[row]), pa.array(twins[row]), pa.array(first), pa.array(first + np.int32(window)),
+         pa.array(np.frombuffer(b"".join(hashes), dtype=np.int64))], ["doc_id", "twin", "first", "last", "hash"])
+
+
 def _known_windows(window: int):
-    """Over rows sorted by symbol and document: stretches of words that an earlier document has."""
+    """Over rows sorted by symbol and document: stretches of words that an earlier document has.
+
+    Windows of frequent symbols come out one by one with their hash, known or not.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, now_doc, known, fresh = None, None, set(), []
         for batch in batches:
+            spread = batch.column(5)
+            if spread.true_count:
+                yield _single_windows(batch.filter(spread), window)
+                batch = batch.filter(pc.invert(spread))
+                if not len(batch):
+                    continue
             symbols, docs = (batch.column(k).to_numpy() for k in (0, 1))
             twins, starts, hashes = (batch.column(k) for k in (2, 3, 4))
             edge = np.concatenate(([True], symbols[1:] != symbols[:-1]))
@@ -138,21 +202,22 @@ def _known_windows(window: int):
                                   zip(np.flatnonzero(steps == 1).tolist(), np.flatnonzero(steps == -1).tolist(),
                                       strict=True)]
             if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*found, strict=True),
-                                                    (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)],
-                    ["doc_id", "twin", "first", "last"])
+                columns = [pa.array(c, t) for c, t in zip(
+                    zip(*found, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(found), pa.int64())],
+                                                 ["doc_id", "twin", "first", "last", "hash"])
     return rows
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for key, text, stretches in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        out, stretches = [], batch.column(2)
+        first, last = (stretches.flatten().field(k).to_numpy() for k in (0, 1))
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(stretches), 0).to_numpy()).tolist()
+        for key, text, a, b in zip(*(c.to_pylist() for c in batch.columns[:2]), [0, *ends[:-1]], ends, strict=True):
             words = text.split()
-            keep = np.ones(len(words), dtype=bool)
-            for stretch in stretches or ():
-                keep[stretch["first"]:stretch["last"]] = False
+            cover = np.bincount(first[a:b], minlength=len(words) + 1) - np.bincount(last[a:b], minlength=len(words) + 1)
+            keep = np.cumsum(cover[:-1]) == 0
             removed = len(words) - int(keep.sum())
             kept = b" ".join([words[i] for i in np.flatnonzero(keep).tolist()] if removed else words)
             out.append((key, len(words), removed, kept))
@@ -176,10 +241,15 @@ def repeated_stretches(documents: DataFrame, window: int = 50) -> DataFrame:
     """
     texts = _texts(documents).where(F.col("doc_id").isNotNull())
     filed = in_python(
-        texts.select("doc_id", "twin", "text"), _filed_windows(window),
-        "symbol long, doc_id long, twin long, start int, hashes binary")
-    return in_python(filed.repartition("symbol").sortWithinPartitions("symbol", "doc_id"),
-                     _known_windows(window), "doc_id long, twin long, first int, last int")
+        texts.select("doc_id", "twin", "text"), _filed_windows(window, _frequent_slots(texts, window)),
+        "symbol long, doc_id long, twin long, start int, hashes binary, spread boolean")
+    found = store(in_python(filed.repartition("symbol").sortWithinPartitions("symbol", "doc_id"), _known_windows(window),
+                            "doc_id long, twin long, first int, last int, hash long"), "windows")
+    frequent = found.where("hash IS NOT NULL")
+    earliest = frequent.groupBy("hash").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    again = frequent.join(earliest.where("earliest < latest"), "hash").where("doc_id > earliest")
+    stretch = ["doc_id", "twin", "first", "last"]
+    return found.where("hash IS NULL").select(stretch).union(again.select(stretch))
 
 
 def _texts(documents: DataFrame) -> DataFrame:

@@ -6,16 +6,22 @@ widest apart, at the weighted median of their bytes, until every leaf is one
 shard.  Documents close in metadata so end up in the same shard.
 
 Medians come from histograms of bytes that are refined around the median; each
-round is one aggregation over a narrow table.  Where many documents share one
-value, for instance one source, a hash of the id orders them, so the tie can be
-split as finely as the bytes ask for.
+round is one aggregation over a narrow table, of which one row for each node
+reaches the driver.  Where many documents share one value, for instance one
+source, a hash of the id orders them, so the tie can be split as finely as the
+bytes ask for.
+
+A NULL text takes one byte, its line end; a NULL language or source counts as an
+empty one.  Rows that repeat an id are placed one by one, side by side.  An empty
+table stays empty.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import numbered
@@ -46,30 +52,29 @@ def points(documents: DataFrame, *kept: Column) -> DataFrame:
     return documents.select(*kept, n_bytes(F.col("text")).alias("size"), *keys)
 
 
-def _case(node: Column, values: dict[int, object]) -> Column:
-    """The value given for each node; there are no more nodes than shards."""
-    table = F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
-    return F.try_element_at(table, node)
+def _case(node: Column, values: dict[int, int]) -> Column:
+    """The whole number given for each node, or NULL; an array with a place for each shard."""
+    table = [values.get(n) for n in range(max(values) + 1)]
+    return F.get(F.from_json(F.lit(json.dumps(table)), "array<bigint>"), node)
 
 
-def _medians(rows: DataFrame, wanted: dict[int, float]) -> dict[int, int]:
+def _medians(rows: DataFrame, wanted: dict[int, int]) -> dict[int, int]:
     """For each ``node`` the key up to which its documents hold the wanted number of bytes."""
     low = dict.fromkeys(wanted, 0)
     before = dict.fromkeys(wanted, 0)
+    node, so_far = F.col("node"), Window.partitionBy("node").orderBy("bin")
     for bits in range(_VALUE_BITS + _TIE_BITS - _BINS_LOG2, -_BINS_LOG2, -_BINS_LOG2):
         width = max(bits, 0)
-        offset = F.col("key") - _case(F.col("node"), low)
+        offset = F.col("key") - _case(node, low)
         bins = 1 << (_BINS_LOG2 + min(bits, 0))
         sums = (rows.where((offset >= 0) & (offset < F.lit(bins << width)))
-                .groupBy("node", F.shiftright(offset, width).alias("bin")).agg(F.sum("size").alias("n")).collect())
-        for node in wanted:
-            for at, n in sorted((r["bin"], r["n"]) for r in sums if r["node"] == node):
-                if before[node] + n >= wanted[node]:
-                    low[node] += at << width
-                    break
-                before[node] += n
-            else:
-                low[node] += (bins - 1) << width
+                .groupBy("node", F.shiftright(offset, width).alias("bin")).agg(F.sum("size").alias("n"))
+                .withColumn("upto", _case(node, before) + F.sum("n").over(so_far)))
+        reached = sums.where(F.col("upto") >= _case(node, wanted)).groupBy("node").agg(
+            F.min(F.struct("bin", (F.col("upto") - F.col("n")).alias("before"))).alias("first"))
+        for r in reached.collect():
+            low[r["node"]] += r["first"]["bin"] << width
+            before[r["node"]] = r["first"]["before"]
     return low
 
 
@@ -84,7 +89,7 @@ def _split(rows: DataFrame, leaves: dict[int, int]) -> dict[int, tuple[int, int,
     along = reduce(lambda a, k: F.when(_case(F.col("node"), wide) == k, F.col(f"key_{k}")).otherwise(a),
                    range(1, DIMENSIONS), F.col("key_0"))
     left = {n: leaves[n] // 2 for n in wide}
-    wanted = {n: spans[n]["size"] * left[n] / leaves[n] for n in wide}
+    wanted = {n: -(-spans[n]["size"] * left[n] // leaves[n]) for n in wide}
     cut = _medians(rows.select("node", "size", along.alias("key")), wanted)
     return {n: (wide[n], cut[n], left[n]) for n in wide}
 
@@ -95,7 +100,7 @@ def kd_shards(table: DataFrame, shards: int) -> DataFrame:
     leaves = {0: shards}
     while any(n > 1 for n in leaves.values()):
         open_nodes = {node: n for node, n in leaves.items() if n > 1}
-        splits = _split(rows.where(F.col("node").isin(list(open_nodes))), open_nodes)
+        splits = _split(rows.where(_case(F.col("node"), open_nodes).isNotNull()), open_nodes)
         if not splits:
             break
         key = reduce(lambda a, k: F.when(_case(F.col("node"), {n: s[0] for n, s in splits.items()}) == k,

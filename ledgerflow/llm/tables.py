@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Most rows of the table of key slots that is broadcast to split a table by key.
-KEY_SLOTS = 1 << 18
+#: Most rows of the table of key slots that is broadcast to split a table by key; a row holds 64 slots.
+SLOT_ROWS = 1 << 19
 
 
 def free_name(frame: DataFrame, wish: str) -> str:
@@ -25,17 +25,21 @@ def let(value: Column, use) -> Column:
 def touched(frame: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split ``frame`` into rows whose ``key`` may be in ``keys`` and rows whose key is not.
 
-    Only hash slots of the keys are broadcast, at most KEY_SLOTS whole
-    numbers, so rows with long texts that a later join cannot touch need no
-    shuffle.  Rows with a NULL key are on the second side.
+    Only hash slots of the keys are broadcast, as bits of at most SLOT_ROWS
+    whole numbers, so rows with long texts that a later join cannot touch need
+    no shuffle.  Up to some ten million keys, few other rows share their slots.
+    Rows with a NULL key are on the second side.
     """
-    def slot(column):
-        return F.pmod(F.xxhash64(column), F.lit(KEY_SLOTS)).cast("int")
-
-    slots = F.broadcast(keys.where(F.col(key).isNotNull()).select(slot(key).alias("_slot")).distinct())
-    own = F.when(frame[key].isNotNull(), slot(frame[key]))
-    return (frame.join(slots, own == slots["_slot"], "left_semi"),
-            frame.join(slots, own == slots["_slot"], "left_anti"))
+    def place(column):
+        slot = F.pmod(F.xxhash64(column), F.lit(SLOT_ROWS * 64))
+        return F.shiftright(slot, 6), (slot % 64).cast("int")
+
+    row, bit = place(F.col(key))
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    slots = F.broadcast(keys.where(F.col(key).isNotNull()).groupBy(row.alias("_row")).agg(bits.alias("_bits")))
+    row, bit = place(frame[key])
+    held = (F.when(frame[key].isNotNull(), row) == slots["_row"]) & (F.getbit(slots["_bits"], bit) == 1)
+    return frame.join(slots, held, "left_semi"), frame.join(slots, held, "left_anti")
 
 
 def numbered(frame: DataFrame, group: str, order: list[str], into: str, slices: int = 4096) -> DataFrame:

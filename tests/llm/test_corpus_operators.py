@@ -45,7 +45,10 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeated_passages(docs, rows, nothing):
+@pytest.mark.parametrize("frequent", [passages.FREQUENT, 0.02, 1])
+def test_repeated_passages(docs, rows, nothing, monkeypatch, frequent):
+    """Whether all symbols count as frequent, some or none."""
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
     window, first, expected = 12, {}, {}
     split = {i: (t or "").split() for i, t, *_ in rows}
     for i, w in split.items():
@@ -61,6 +64,17 @@ def test_repeated_passages(docs, rows, nothing):
     assert passages.without_repeats(nothing, window).count() == 0
 
 
+def test_passage_of_every_second_document_is_dealt_out(spark):
+    # made up: random words, and one passage in every second text
+    passage = " ".join(f"p{k}" for k in range(60))
+    table = [(i, " ".join(f"x{i}y{k}" for k in range(60)) + (f" {passage} end{i}" if i % 2 else "")) for i in range(1000)]
+    texts = spark.createDataFrame(table, "doc_id long, text string").repartition(4)
+    frequent = passages._frequent_slots(passages._texts(texts), 50)
+    assert 0 < frequent.sum() < 30
+    removed = {r.doc_id: r.n_removed for r in passages.without_repeats(texts).collect()}
+    assert removed == {i: 60 if i % 2 and i > 1 else 0 for i in range(1000)}
+
+
 def test_near_copy_groups(docs, rows, nothing):
     sets = {}
     for i, t, *_ in rows:
@@ -136,6 +150,39 @@ def test_benchmark_passages_are_cut_and_other_columns_kept(spark, docs, rows):
     assert kept[5].split() == words[10:] and kept[6] == rows[6][1] and kept[45] is None
 
 
+@pytest.mark.parametrize("block_words", [contamination.BLOCK_WORDS, 60])
+def test_benchmark_hits_equal_plain_search(spark, monkeypatch, block_words):
+    """With one automaton and with several; windows overlap, and words are not all ASCII."""
+    monkeypatch.setattr(contamination, "BLOCK_WORDS", block_words)
+    pick, window = random.Random(11), 4
+    letters = ["a", "B", "\u00e9t\u00e9", "\u4e2d", "d9"]
+    items = [(k, pick.choice([" ", "-", "\n"]).join(pick.choices(letters, k=pick.randint(1, 9)))) for k in range(40)]
+    items += [(40, None), (41, "..."), (42, items[0][1])]
+    texts = [(i, ", ".join(pick.choices([*letters, "A", "zz"], k=pick.randint(0, 60)))) for i in range(60)]
+    texts += [(60, None), (61, ""), (5, texts[5][1]), (5, "other")]
+
+    def words(text):
+        plain = "".join(c.lower() if c.isascii() and c.isalnum() else c if ord(c) > 127 else " " for c in text or "")
+        return plain.split()
+
+    expected = []
+    for i, text in texts:
+        own, hit, found = words(text), set(), set()
+        for name, item in items:
+            item = words(item)
+            size = min(window, len(item))
+            runs = {tuple(item[k:k + size]) for k in range(len(item) - size + 1)} if size else set()
+            for k in range(len(own) - size + 1):
+                if tuple(own[k:k + size]) in runs:
+                    hit.update(range(k, k + size))
+                    found.add(str(name))
+        expected.append((i, len(own), sorted(hit), sorted(found)))
+    got = contamination.benchmark_hits(spark.createDataFrame(texts, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"), window).collect()
+    assert sorted(expected) == sorted((r.doc_id, r.n_words, [p for a, b in zip(
+        r.edges[::2], r.edges[1::2], strict=True) for p in range(a, b)], r["items"]) for r in got)
+
+
 def test_rule_measures_and_host_verdicts(spark, docs, rows):
     got = {r.doc_id: r.m for r in docs.select("doc_id", host_rules.measures(F.col("text")).alias("m")).collect()}
     for i, t, *_ in rows:
@@ -231,6 +278,56 @@ def test_mixture_meets_budgets_and_gives_surplus_to_siblings_first(spark):
     assert tokens["b", "small"] == 2000 and 1980 <= tokens["a", "small"] <= 2000 and 1980 <= tokens["a", "big"] <= 2000
 
 
+def test_mixture_equals_plain_recomputation(spark):
+    """Budgets by handing out again what full branches leave; then whole epochs and a prefix of the next."""
+    pick = random.Random(8)
+    table = [(i, pick.choice("ab"), pick.choice(["en", "fr", None]), pick.choice("xyz"), pick.randint(0, 30))
+             for i in range(900)]
+    table = [r for r in table if r[1:4] != ("b", "fr", "z")]
+    counted = store(spark.createDataFrame(table, "doc_id long, domain string, lang string, source string, n_tokens long"),
+                    "counted")
+    mix = mixing.Mix(weights={"domain": {"a": 0.2, "b": 0.8}, "lang": {"fr": 3.0}, "source": {"x": 0.1}},
+                     tokens_share=1.6, max_epochs=3)
+
+    def share(rows, budget, depth):
+        if depth == 3:
+            return {rows[0][1:4]: budget}
+        branches = defaultdict(list)
+        for r in rows:
+            branches[r[depth + 1]].append(r)
+        weight = {b: mix.weights[mixing.LEVELS[depth]].get(b, 1.0) for b in branches}
+        room = {b: mix.max_epochs * sum(r[4] for r in rs) for b, rs in branches.items()}
+        given, left, unfilled = dict.fromkeys(branches, 0.0), budget, set(branches)
+        while unfilled and left > 1e-6:
+            total, before = sum(weight[b] for b in unfilled), left
+            for b in list(unfilled):
+                more = min(room[b] - given[b], before * weight[b] / total)
+                given[b] += more
+                left -= more
+                if room[b] - given[b] < 1e-9:
+                    unfilled.remove(b)
+        return {leaf: n for b, rs in branches.items() for leaf, n in share(rs, given[b], depth + 1).items()}
+
+    budget = share(table, 1.6 * sum(r[4] for r in table), 0)
+    taken = defaultdict(set)
+    for r in mixing.take(counted, mixing.cuts(counted, mix), mix, F.col("domain")).collect():
+        assert r.doc_id not in taken[r.domain, r.lang, r.source, r.epoch]
+        taken[r.domain, r.lang, r.source, r.epoch].add(r.doc_id)
+    place = {(r.doc_id, e): r[f"at{e}"] for r in counted.select("doc_id", *[
+        mixing._order(mix, F.lit(e), "doc_id").alias(f"at{e}") for e in range(3)]).collect() for e in range(3)}
+    for leaf, given in budget.items():
+        own = {r[0]: r[4] for r in table if r[1:4] == leaf}
+        for epoch in range(mix.max_epochs):
+            expected, tokens = set(), 0
+            for doc in sorted(own, key=lambda d, e=epoch: place[d, e]):
+                tokens += own[doc]
+                if tokens > given + 1e-3:
+                    break
+                expected.add(doc)
+            assert taken[*leaf, epoch] == expected
+            given = max(0.0, given - sum(own.values())) if len(expected) == len(own) else -1.0
+
+
 def test_branches_of_weight_zero_are_no_room(spark):
     table = [(i, "a" if i < 600 else "b", "en" if i < 500 else "fr", "s", 1) for i in range(1000)]
     leaves = spark.createDataFrame(table, "doc_id long, domain string, lang string, source string, tokens long")
@@ -254,6 +351,34 @@ def test_shards_are_even_and_slots_gapless(docs, rows, nothing):
     assert sharding.kd_shards(store(sharding.points(nothing, F.col("doc_id")), "points"), 4).count() == 0
 
 
+@pytest.mark.parametrize("shards", [1, 5, 16])
+def test_shards_equal_a_plain_tree(docs, shards):
+    table = store(sharding.points(docs.union(docs.where("doc_id < 9")), F.col("doc_id")), "points")
+
+    def leaves(rows, n, first):
+        if n == 1 or not rows:
+            return [(first, r.doc_id) for r in rows]
+        keys = [[r[f"key_{k}"] for r in rows] for k in range(sharding.DIMENSIONS)]
+        wide = max(range(len(keys)), key=lambda k: (max(keys[k]) - min(keys[k])) >> 42)
+        done, cut = 0, None
+        for key, size in sorted((r[f"key_{wide}"], r.size) for r in rows):
+            done, cut = done + size, key
+            if done * n >= sum(r.size for r in rows) * (n // 2):
+                break
+        left = [r for r in rows if r[f"key_{wide}"] <= cut]
+        right = [r for r in rows if r[f"key_{wide}"] > cut]
+        return leaves(left, n // 2, first) + leaves(right, n - n // 2, first + n // 2)
+
+    placed = sharding.kd_shards(table, shards).collect()
+    assert sorted((r.shard, r.doc_id) for r in placed) == sorted(leaves(table.collect(), shards, 0))
+
+
+def test_shards_follow_the_target_size(spark, docs, monkeypatch):
+    total = docs.agg(F.sum(sharding.n_bytes(F.col("text")))).first()[0]
+    monkeypatch.setattr(corpus_pipeline, "SHARD_BYTES", total // 6)
+    assert {r.shard for r in corpus_pipeline.byte_shards(spark, docs, "").collect()} == set(range(6))
+
+
 def test_sharded_corpus_holds_whole_documents(spark, docs, rows):
     twice = docs.union(docs.where("doc_id < 2").withColumn("doc_id", F.lit(None).cast("long")))
     placed = corpus_pipeline.byte_shards(spark, twice, "")
