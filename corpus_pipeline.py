@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import contamination, host_rules, mixing, near_copies, sharding
-from ledgerflow.llm.queries import SHARDS, domain_of
+from ledgerflow.llm.queries import domain_of
 from ledgerflow.llm.tables import free_name, read, touched
 from ledgerflow.session import store
 
 #: A document with more of its words in benchmark passages goes; others lose the passages.
 MOST_HIT_SHARE = 0.2
+#: Bytes that a shard should hold: a file that a training process can keep in memory.
+SHARD_BYTES = 1 << 26
 MIX = mixing.Mix(weights={"domain": {"bulk": 0.3, "chosen": 0.7}}, tokens_share=0.9, max_epochs=1)
 
 
@@ -56,13 +58,14 @@ def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def byte_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in a shard and number the documents of each shard.
+    """Place every document in a shard of about SHARD_BYTES and number the documents of each shard.
 
     Whole documents travel beside their points, so no join by id has to find them again.
     """
     whole = F.struct(*docs.columns).alias("document")
     table = store(sharding.points(docs, F.col("doc_id"), whole), "points")
-    return sharding.with_slots(sharding.kd_shards(table, SHARDS), ["doc_id"]).select(
+    shards = sharding.shards_for(table.agg(F.sum("size")).first()[0] or 0, SHARD_BYTES)
+    return sharding.with_slots(sharding.kd_shards(table, shards), ["doc_id"]).select(
         "document.*", F.col("shard").cast("int").alias(free_name(docs, "shard")),
         F.col("slot").alias(free_name(docs, "slot")))
 
