@@ -247,7 +247,9 @@ def repeated_stretches(documents: DataFrame, window: int = 50) -> DataFrame:
                             "doc_id long, twin long, first int, last int, hash long"), "windows")
     frequent = found.where("hash IS NOT NULL")
     earliest = frequent.groupBy("hash").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    again = frequent.join(earliest.where("earliest < latest"), "hash").where("doc_id > earliest")
+    # written first, so that Spark broadcasts it if it is small and otherwise may split windows with many rows
+    earliest = store(earliest.where("earliest < latest"), "earliest")
+    again = frequent.join(earliest, "hash").where("doc_id > earliest")
     stretch = ["doc_id", "twin", "first", "last"]
     return found.where("hash IS NULL").select(stretch).union(again.select(stretch))
 
