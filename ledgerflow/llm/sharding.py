@@ -19,12 +19,12 @@ table stays empty.
 from __future__ import annotations
 
 import json
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import numbered
+from ledgerflow.session import store
 
 #: Values of a dimension; the bits below order documents that share a value.
 _VALUE_BITS, _TIE_BITS = 20, 42
@@ -86,33 +86,50 @@ def _split(rows: DataFrame, leaves: dict[int, int]) -> dict[int, tuple[int, int,
     wide = {n: max(range(DIMENSIONS), key=lambda k: spans[n][f"span_{k}"]) for n in leaves if n in spans}
     if not wide:
         return {}
-    along = reduce(lambda a, k: F.when(_case(F.col("node"), wide) == k, F.col(f"key_{k}")).otherwise(a),
-                   range(1, DIMENSIONS), F.col("key_0"))
+    along = F.get(_keys(), _case(F.col("node"), wide).cast("int"))
     left = {n: leaves[n] // 2 for n in wide}
     wanted = {n: -(-spans[n]["size"] * left[n] // leaves[n]) for n in wide}
-    cut = _medians(rows.select("node", "size", along.alias("key")), wanted)
+    cut = _medians(store(rows.select("node", "size", along.alias("key")), "shard-keys"), wanted)
     return {n: (wide[n], cut[n], left[n]) for n in wide}
 
 
+def _keys() -> Column:
+    return F.array(*[f"key_{k}" for k in range(DIMENSIONS)])
+
+
+def _leaf(levels: list[dict[int, tuple[int, int, int]]]) -> Column:
+    """The node that a document reaches after the splits of all levels.
+
+    The levels are data that each document walks through, so the expression
+    stays as small for thousands of shards as for two.
+    """
+    table = [[dict(zip(("dimension", "cut", "left"), level[n])) if n in level else None
+              for n in range(max(level) + 1)] for level in levels]
+    walked = F.from_json(F.lit(json.dumps(table)), "array<array<struct<dimension:int,cut:bigint,left:int>>>")
+
+    def step(node: Column, level: Column) -> Column:
+        split = F.get(level, node)
+        return node + F.when(F.get(_keys(), split["dimension"]) > split["cut"], split["left"]).otherwise(0)
+
+    return F.aggregate(walked, F.lit(0), step)
+
+
 def kd_shards(table: DataFrame, shards: int) -> DataFrame:
     """Add ``shard`` (0 to shards - 1) to a stored table made by ``points``."""
-    rows = table.withColumn("node", F.lit(0))
-    leaves = {0: shards}
+    narrow = table.select("size", *[f"key_{k}" for k in range(DIMENSIONS)])
+    leaves, levels = {0: shards}, []
     while any(n > 1 for n in leaves.values()):
         open_nodes = {node: n for node, n in leaves.items() if n > 1}
+        rows = narrow.withColumn("node", _leaf(levels))
         splits = _split(rows.where(_case(F.col("node"), open_nodes).isNotNull()), open_nodes)
         if not splits:
             break
-        key = reduce(lambda a, k: F.when(_case(F.col("node"), {n: s[0] for n, s in splits.items()}) == k,
-                                         F.col(f"key_{k}")).otherwise(a), range(1, DIMENSIONS), F.col("key_0"))
-        right = key > _case(F.col("node"), {n: s[1] for n, s in splits.items()})
-        step = F.when(right, _case(F.col("node"), {n: s[2] for n, s in splits.items()})).otherwise(0)
-        rows = rows.withColumn("node", F.col("node") + F.coalesce(step, F.lit(0)))
+        levels.append(splits)
         for node, (_, _, left) in splits.items():
             leaves[node + left] = leaves[node] - left
             leaves[node] = left
         leaves |= dict.fromkeys(open_nodes.keys() - splits.keys(), 1)  # nodes without documents
-    return rows.withColumnRenamed("node", "shard").drop(*[f"key_{k}" for k in range(DIMENSIONS)])
+    return table.withColumn("shard", _leaf(levels).cast("long")).drop(*[f"key_{k}" for k in range(DIMENSIONS)])
 
 
 def shards_for(total_bytes: int, target_bytes: int) -> int:

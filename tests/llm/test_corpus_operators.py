@@ -351,7 +351,7 @@ def test_shards_are_even_and_slots_gapless(docs, rows, nothing):
     assert sharding.kd_shards(store(sharding.points(nothing, F.col("doc_id")), "points"), 4).count() == 0
 
 
-@pytest.mark.parametrize("shards", [1, 5, 16])
+@pytest.mark.parametrize("shards", [1, 5, 16, 100])
 def test_shards_equal_a_plain_tree(docs, shards):
     table = store(sharding.points(docs.union(docs.where("doc_id < 9")), F.col("doc_id")), "points")
 
