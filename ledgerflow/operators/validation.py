@@ -28,6 +28,7 @@ from ledgerflow.operators.rules import (
     REQUIRED,
     UNIQUE_COLUMNS,
 )
+from ledgerflow.session import store
 
 VIOLATION = T.StructType([
     T.StructField("rule", T.StringType()),
@@ -58,6 +59,18 @@ def flag_join(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) ->
     return df.join(present, df[col] == present[f"{flag}_k"], "left").drop(f"{flag}_k")
 
 
+def flag_few(df: DataFrame, cols: list[str], values: DataFrame, flag: str) -> DataFrame:
+    """Left-join a flag for the rows of ``df`` whose ``cols`` are among the distinct ``values``.
+
+    The values are written first, so the planner knows how few they are and
+    the rows of ``df`` usually stay where they are.
+    """
+    names = {col: f"{flag}_{col}" for col in cols}
+    few = store(values.select(*[F.col(c).alias(n) for c, n in names.items()]), "faulty-values")
+    same = [df[c].eqNullSafe(few[n]) for c, n in names.items()]
+    return df.join(few.withColumn(flag, F.lit(True)), same, "left").drop(*names.values())
+
+
 def with_group_count(df: DataFrame, keys: list[str], name: str, where: Column | None = None) -> DataFrame:
     """Add the number of rows sharing ``keys`` (among rows matching ``where``).
 
@@ -99,20 +112,25 @@ def skip_loaded_keys(df: DataFrame, table: str, loaded: DataFrame | None, probe:
 def tag_violations(df: DataFrame, table: str,
                    parent_keys: dict[str, DataFrame] | None = None,
                    loaded: DataFrame | None = None,
-                   check_unique_key: bool = True) -> DataFrame:
+                   check_unique_key: bool = True, written: bool = False) -> DataFrame:
     """Add the ``violations`` column to cleaned rows of ``table``.
 
     ``parent_keys`` maps each parent table to its loaded rows (only the key
     column is used); a missing parent means no parent row is loaded.
     ``loaded`` is the table's own loaded rows, for uniqueness of e-mail and
-    category name against what is already stored.
+    category name against what is already stored.  ``written`` tells that
+    ``df`` is a written table and cheap to read again: then its repeated keys
+    and missing parents are looked up on their own, and only these join its rows.
     """
     spark = df.sparkSession
     key = KEY_COLUMNS[table]
     checks: list[Column] = []
     out = df
 
-    if check_unique_key:
+    if check_unique_key and written:
+        out = flag_few(out, [key], df.groupBy(key).count().where("count > 1"), "_repeated")
+        checks.append(violation(F.col("_repeated").isNotNull(), "unique", key))
+    elif check_unique_key:
         out = with_group_count(out, [key], "_key_rows")
         checks.append(violation(F.col("_key_rows") > 1, "unique", key))
 
@@ -144,6 +162,12 @@ def tag_violations(df: DataFrame, table: str,
         keys = (parent_keys or {}).get(parent)
         if keys is None:
             keys = empty_keys(spark, parent_key)
+        if written:
+            used = df.select(col).where(F.col(col).isNotNull()).distinct()
+            missing = used.join(keys.select(F.col(parent_key).alias(col)), col, "left_anti")
+            out = flag_few(out, [col], missing, f"_lacks_{col}")
+            checks.append(violation(F.col(f"_lacks_{col}").isNotNull(), "relationship", col))
+            continue
         flag = f"_has_{col}"
         out = flag_join(out, col, keys, parent_key, flag)
         checks.append(violation(F.col(col).isNotNull() & F.col(flag).isNull(),

@@ -14,9 +14,9 @@ Two policies:
   rejects the whole table batch, and a rejected table does not undo the
   tables loaded before it.
 
-Validated rows are written once to shared storage; the core table and the
-quarantine are both derived from them, so each table is scanned, cleaned and
-checked a single time.  A failure that the quarantine already lists is not
+Cleaned rows are written once to shared storage; the core table and the
+quarantine are both derived from them, so each table is scanned and cleaned a
+single time, and only its few faulty keys are joined to its rows.  A failure that the quarantine already lists is not
 listed again by a rerun.
 """
 
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.cleaning import clean
-from ledgerflow.operators.rules import CORE_COLUMNS, PARENTS
+from ledgerflow.operators.rules import CORE_COLUMNS, PARENTS, UNIQUE_COLUMNS
 from ledgerflow.operators.validation import (
     QUARANTINE_SCHEMA,
     passing_rows,
@@ -59,8 +59,10 @@ def _parent_keys(wh: Warehouse, table: str, present: set[str]) -> dict[str, Data
 def _validated(wh: Warehouse, table: str, cleaned: DataFrame, present: set[str]) -> DataFrame:
     loaded = wh.read_core(table) if table in present else None
     unseen = skip_loaded_keys(cleaned, table, loaded)
-    tagged = tag_violations(unseen, table, _parent_keys(wh, table, present), loaded)
-    return store(tagged, f"validated-{table}")
+    parents = _parent_keys(wh, table, present)
+    if table in UNIQUE_COLUMNS:  # compared with the loaded rows, so judged for good before these grow
+        return store(tag_violations(unseen, table, parents, loaded), f"validated-{table}")
+    return tag_violations(store(unseen, f"cleaned-{table}"), table, parents, written=True)
 
 
 def _batch_stats(tagged: DataFrame) -> tuple[int, int]:

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from ledgerflow.operators.cleaning import clean
 from ledgerflow.operators.validation import quarantine_rows, tag_violations
 from ledgerflow.plans.ingest import ingest
+from ledgerflow.session import store
 from ledgerflow.sources.warehouse import Warehouse
 
 CUSTOMER_SCHEMA = ("customerid long, fullname string, dob string, gender string, region string, "
@@ -115,3 +116,24 @@ def test_rejected_parent_cascades_and_rerun_inserts_nothing(spark, scratch, tmp_
     second = {x.table_name: x.inserted_rows for x in ingest(spark, raw_dir, scratch)}
     assert set(second.values()) == {0}
     assert wh.read_core("account_transactions").count() == 1
+
+
+def test_written_rows_break_the_same_rules_and_stay_where_they_are(spark):
+    rows = [(1, 10, 100), (1, 11, 100), (2, 10, 101), (3, 12, 100), (4, None, None), (None, 10, 100), (None, 11, 100)]
+    columns = ["transactionid", "accountid", "transactiondate", "transactionamount", "transactiontype",
+               "transactionchannel", "productid", "status"]
+    made = spark.createDataFrame(rows, "transactionid long, accountid long, productid long").selectExpr(
+        "transactionid", "accountid", "timestamp'2024-01-01' transactiondate", "1.00 transactionamount",
+        "'Purchase' transactiontype", "'Web' transactionchannel", "productid", "'Completed' status").select(*columns)
+    table = store(made, "rules")
+    parents = {"accounts": spark.createDataFrame([(10,), (11,)], "accountid long"),
+               "products": spark.createDataFrame([(100,)], "productid long")}
+
+    def broken(tagged):
+        return sorted((str(r.transactionid), str(r.accountid), sorted((v.rule, v.column_name) for v in r.violations))
+                      for r in tagged.collect())
+
+    written = tag_violations(table, "account_transactions", parents, written=True)
+    assert broken(written) == broken(tag_violations(table, "account_transactions", parents))
+    plan = written._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
