@@ -11,7 +11,14 @@ from ledgerflow.operators.cascade import cascade_delete
 from ledgerflow.operators.cleaning import DEDUP_COLUMNS, typed_transactions
 from ledgerflow.operators.layout import blank_folders, busy_keys, write_bucketed, write_by_status_month
 from ledgerflow.operators.rules import CORE_COLUMNS, CORE_SCHEMAS
-from ledgerflow.operators.validation import QUARANTINE_SCHEMA, skip_loaded_keys, tag_violations, with_group_count
+from ledgerflow.operators.validation import (
+    QUARANTINE_SCHEMA,
+    broken_rules,
+    flag_few,
+    skip_loaded_keys,
+    tag_violations,
+    violation,
+)
 from ledgerflow.plans.ingest import TableLoad, ingest
 from ledgerflow.session import store
 from ledgerflow.sources.raw import TABLES
@@ -51,31 +58,25 @@ def interrupted_then_restarted(spark: SparkSession, raw_dir: str, warehouse_root
 
 # -------------------------------------------------- incremental transactions
 
-def _unique_in_batch(key_rows: Column) -> Column:
-    return F.when(key_rows > 1, F.struct(F.lit("unique").alias("rule"),
-                                         F.lit("transactionid").alias("column_name")))
-
-
 def batch_candidates(raw: DataFrame, accounts: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct cleaned rows per arrival day, each with the rules it breaks.
 
     A batch is the raw rows received on one UTC day.  Within a batch exact
     repeats count once and a key with several distinct cleaned rows breaks
     the unique rule; the other transaction rules are checked against the
-    loaded ``accounts`` and ``products``.  Counts per key are grouped
-    aggregates joined back, so a hot key or a heavily replayed row never
-    gathers in one task.
+    loaded ``accounts`` and ``products``.  The distinct rows are written once;
+    only the few keys that break a rule are joined to them.
     """
     batched = (raw.withColumn("batch_date", F.to_date("received_at"))
                .select(*DEDUP_COLUMNS["account_transactions"], "batch_date")
-               .where(F.col("transactionid").isNotNull())
-               .dropDuplicates())
-    rows = typed_transactions(batched, keep=("batch_date",)).dropDuplicates()
-    rows = with_group_count(rows, ["transactionid", "batch_date"], "versions_in_batch")
+               .where(F.col("transactionid").isNotNull()))
+    rows = store(typed_transactions(batched, keep=("batch_date",)).dropDuplicates(), "batch-rows")
     tagged = tag_violations(rows, "account_transactions", {"accounts": accounts, "products": products},
-                            check_unique_key=False)
-    violations = F.array_compact(F.concat(F.array(_unique_in_batch(F.col("versions_in_batch"))), F.col("violations")))
-    return tagged.withColumn("violations", violations).drop("versions_in_batch")
+                            check_unique_key=False, written=True)
+    key = ["transactionid", "batch_date"]
+    tagged = flag_few(tagged, key, rows.groupBy(*key).count().where("count > 1"), "_repeated")
+    unique = broken_rules(violation(F.col("_repeated").isNotNull(), "unique", "transactionid"))
+    return tagged.withColumn("violations", F.concat(unique, "violations")).drop("_repeated")
 
 
 def replay_daily_batches(raw: DataFrame, accounts: DataFrame, products: DataFrame,
@@ -91,8 +92,7 @@ def replay_daily_batches(raw: DataFrame, accounts: DataFrame, products: DataFram
 
     Returns ``(loaded rows with batch_date, quarantine rows with batch_date)``.
     """
-    cand = store(batch_candidates(skip_loaded_keys(raw, "account_transactions", loaded, probe=True),
-                                  accounts, products), "batch-candidates")
+    cand = batch_candidates(skip_loaded_keys(raw, "account_transactions", loaded, probe=True), accounts, products)
     valid = F.size("violations") == 0
     first_valid = (cand.where(valid).groupBy("transactionid")
                    .agg(F.min("batch_date").alias("load_date")))
