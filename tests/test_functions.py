@@ -35,6 +35,13 @@ def test_strip_text_removes_any_white_space(spark):
     assert got == ["Coral Coast", "X", "a b", None, "inner  kept"]
 
 
+def test_strip_text_trims_without_searching_the_text(spark):
+    spaces = [chr(i) for i in range(0x3001) if chr(i).isspace() and not 0x1C <= i <= 0x1F]
+    df = one_col(spark, [f"{c}a{c}b{c}{c}" for c in [*spaces, "\u200b"]]).select(strip_text("v"))
+    assert [r[0] for r in df.collect()] == [*[f"a{c}b" for c in spaces], "\u200ba\u200bb\u200b\u200b"]
+    assert "regexp" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_normalize_email(spark):
     df = one_col(spark, ["  A@Example.COM\t", None])
     assert [r[0] for r in df.select(normalize_email("v")).collect()] == ["a@example.com", None]
