@@ -8,6 +8,7 @@ folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from pathlib import Path
@@ -15,6 +16,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+READ_SIZE_CONF = "spark.sql.files.maxPartitionBytes"
+#: What one task reads of a file at most.  Bank tables take some 20 bytes a row in Parquet but 300 in a hash
+#: table, so Spark's default of 128 MB would fill gigabytes of a task's memory with the rows to group, and spill.
+READ_SIZE = 16 * 2**20
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -23,6 +28,18 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def size_in_bytes(text: str) -> int:
+    """A size as Spark's settings give it: ``134217728b``, ``128MB``, ``16m`` or plain bytes."""
+    number, unit = re.fullmatch(r"\s*(\d+)\s*([kmgtp]?)i?b?\s*", text.lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
+def limit_reads(spark: SparkSession) -> None:
+    """Let no task of the session read more than ``READ_SIZE`` of a file; a smaller limit stays."""
+    if size_in_bytes(spark.conf.get(READ_SIZE_CONF)) > READ_SIZE:
+        spark.conf.set(READ_SIZE_CONF, READ_SIZE)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
