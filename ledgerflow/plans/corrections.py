@@ -24,9 +24,9 @@ def latest_statuses(raw: DataFrame, accounts: DataFrame, products: DataFrame) ->
     """
     versions = raw.where("transactionid IS NOT NULL").groupBy(*DEDUP_COLUMNS[TABLE]).agg(
         F.min("received_at").alias("received_at"))
-    typed = typed_transactions(versions, keep=("received_at",))
-    valid = tag_violations(typed, TABLE, {"accounts": accounts, "products": products}, check_unique_key=False).where(
-        F.size("violations") == 0)
+    typed = store(typed_transactions(versions, keep=("received_at",)), "transaction-versions")
+    valid = tag_violations(typed, TABLE, {"accounts": accounts, "products": products}, check_unique_key=False,
+                           written=True).where(F.size("violations") == 0)
     # Copies of one id collapse per time first, then per id, in partial aggregates.
     at_once = valid.groupBy("transactionid", "received_at").agg(F.min("status").alias("low"), F.max("status").alias("high"))
     latest = at_once.groupBy("transactionid").agg(F.max(F.struct("received_at", "low", "high")).alias("last"))

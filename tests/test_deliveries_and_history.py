@@ -214,3 +214,13 @@ def test_jobs_share_the_core_accounts(spark, sample_dir):
     loaded = jobs.ingest_balance_history(spark, sample_dir)
     known = jobs.shared_warehouse(spark, sample_dir).read_core("accounts")
     assert loaded.join(known, "accountid", "left_anti").count() == 0
+
+
+def test_versions_are_not_moved_to_their_accounts(spark):
+    raw = spark.createDataFrame([(1, 10, "2024-03-01", "1.00", "Fee", "Web", "7", "Pending", dt.datetime(2024, 3, 1))],
+                                RAW_SCHEMAS["account_transactions"])
+    accounts = spark.createDataFrame([(10, 1, "Checking", None, None, "Open", 1, None)], CORE_SCHEMAS["accounts"])
+    products = spark.createDataFrame([(7, 100, "Card")], CORE_SCHEMAS["products"])
+    latest = corrections.latest_statuses(raw, accounts, products)
+    assert "hashpartitioning(accountid" not in latest._jdf.queryExecution().executedPlan().toString()
+    assert [r.corrected_status for r in latest.collect()] == ["Pending"]
