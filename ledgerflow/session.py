@@ -20,6 +20,10 @@ READ_SIZE_CONF = "spark.sql.files.maxPartitionBytes"
 #: What one task reads of a file at most.  Bank tables take some 20 bytes a row in Parquet but 300 in a hash
 #: table, so Spark's default of 128 MB would fill gigabytes of a task's memory with the rows to group, and spill.
 READ_SIZE = 16 * 2**20
+#: What one task reads of a shuffle at most, compressed; sorting or grouping narrow rows takes over twenty times as much.
+SHUFFLE_SIZE = 16 * 2**20
+#: Parts into which a shuffle is dealt before Spark joins the small ones: enough for 16 GB in parts of ``SHUFFLE_SIZE``.
+SHUFFLE_PARTS = 1024
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -40,6 +44,29 @@ def limit_reads(spark: SparkSession) -> None:
         spark.conf.set(READ_SIZE_CONF, READ_SIZE)
 
 
+def limit_shuffles(spark: SparkSession) -> None:
+    """Let the memory of a task that joins or groups rows not grow with the tables.
+
+    Shuffles are dealt into at least ``SHUFFLE_PARTS`` parts, of which small ones are
+    joined up to ``SHUFFLE_SIZE``.  A join splits a larger part, such as that of the
+    settlement account with a tenth of all transactions.  Stricter settings stay.
+    """
+    parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    dealt = int(spark.conf.get(parts, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    if dealt < SHUFFLE_PARTS:
+        spark.conf.set(parts, SHUFFLE_PARTS)
+    for size in ("spark.sql.adaptive.advisoryPartitionSizeInBytes",
+                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"):
+        if size_in_bytes(spark.conf.get(size)) > SHUFFLE_SIZE:
+            spark.conf.set(size, SHUFFLE_SIZE)
+
+
+def limit_tasks(spark: SparkSession) -> None:
+    """Bound what one task of the session reads, of files and of shuffles."""
+    limit_reads(spark)
+    limit_shuffles(spark)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

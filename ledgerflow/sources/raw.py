@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.session import limit_reads
+from ledgerflow.session import limit_tasks
 
 # The six tables of the core schema in load order: every parent table comes before its children.
 TABLES = (
@@ -83,7 +83,7 @@ def raw_path(raw_dir: str, table: str) -> str:
 
 def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     """Read one raw table; columns are selected in their declared order."""
-    limit_reads(spark)
+    limit_tasks(spark)
     names = [f.name for f in RAW_SCHEMAS[table].fields]
     return spark.read.parquet(raw_path(raw_dir, table)).select(*names)
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.operators.rules import CORE_SCHEMAS
 from ledgerflow.operators.validation import QUARANTINE_SCHEMA
-from ledgerflow.session import limit_reads
+from ledgerflow.session import limit_tasks
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -38,7 +38,7 @@ class Warehouse:
     """Paths and readers of one warehouse root."""
 
     def __init__(self, spark: SparkSession, root: str):
-        limit_reads(spark)
+        limit_tasks(spark)
         self.spark = spark
         self.root = root.rstrip("/")
 
