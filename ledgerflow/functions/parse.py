@@ -16,6 +16,10 @@ from ledgerflow.functions.text import strip_text
 # A plain decimal number: optional sign, digits with an optional fraction (or
 # a bare fraction), optional exponent.  No grouping commas, no currency.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# How nearly all values are written.  Such text has no white space around it and surely fits
+# its column, so it is cast at once; only other text is stripped and looked at more closely.
+USUAL_AMOUNT_PATTERN = r"^-?[0-9]{1,13}[.][0-9]{1,2}\z"
+USUAL_ID_PATTERN = r"^[0-9]{1,18}\z"
 # Date text layouts accepted by the cleaners.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -59,11 +63,13 @@ def amount(col: Column | str, name: str = "amount") -> Column:
     Text that is not a number, and NULL, give NULL.  A number too large for
     the column fails the job.
     """
-    s = strip_text(_c(col))
+    c = _c(col).cast("string")
+    s = strip_text(c)
     numeric = s.rlike(NUMBER_PATTERN)
     parsed = s.try_cast(MONEY_TYPE)
     return (
-        F.when(numeric & parsed.isNull(),
+        F.when(c.rlike(USUAL_AMOUNT_PATTERN), c.try_cast(MONEY_TYPE))
+        .when(numeric & parsed.isNull(),
                F.raise_error(F.concat(F.lit(f"{name} out of range: "), s)).cast(MONEY_TYPE))
         .when(numeric, parsed)
     )
@@ -79,12 +85,14 @@ def product_id_or_zero(col: Column | str) -> Column:
 
     A number too large for an id fails the job.
     """
-    s = strip_text(_c(col))
+    c = _c(col).cast("string")
+    s = strip_text(c)
     # Digits beyond the 18th place are cut off first, because a cast to decimal would round them.
     number = F.regexp_replace(s, r"([.][0-9]{18})[0-9]+", "$1").try_cast("decimal(38,18)")
     whole = number.try_cast("long")
     return (
-        F.when(s.rlike(NUMBER_PATTERN) & whole.isNull(),
+        F.when(c.rlike(USUAL_ID_PATTERN), c.try_cast("long"))
+        .when(s.rlike(NUMBER_PATTERN) & whole.isNull(),
                F.raise_error(F.concat(F.lit("product id out of range: "), s)).cast("long"))
         .when(s.rlike(NUMBER_PATTERN), whole)
         .otherwise(F.lit(0).cast("long"))

@@ -66,6 +66,16 @@ def test_product_ids(spark):
     assert [r[0] for r in df.select(product_id_or_zero("v")).collect()] == [0, 0, 1001, 1010, -1, 0, 0]
 
 
+def test_usual_numbers_are_cast_without_stripping(spark):
+    padded = one_col(spark, ["12\n", "12\u2028", "\u00a012", "12", "123456789012345678"])
+    assert [r[0] for r in padded.select(product_id_or_zero("v")).collect()] == [12] * 4 + [123456789012345678]
+    padded = one_col(spark, ["-1.5\n", "-1.5\u2028", "\u00a0-1.5", "-1.50"])
+    assert [r[0] for r in padded.select(amount_or_zero("v")).collect()] == [Decimal("-1.50")] * 4
+    for parsed in (product_id_or_zero("v"), amount_or_zero("v")):
+        expression = padded.select(parsed)._jdf.queryExecution().analyzed().toString()
+        assert "trim" not in expression.split(" THEN ")[0]
+
+
 def test_day_first_dates(spark):
     df = one_col(spark, ["03/08/2023", "3/8/2023", "2024-10-03", "31/02/2020", "junk", "2021/07/15",
                          "00/00/0000", "2024-02-30", None])
