@@ -39,6 +39,8 @@ from ledgerflow.session import in_python, share_package, store
 
 #: Pieces that a worker remembers before it starts anew.
 REMEMBERED = 500_000
+#: Pieces that are encoded together.
+RUN = 64
 #: Id pairs are counted in this many parts; so many of them are broadcast at a time.
 PARTS, BROADCAST = 64, 1 << 22
 
@@ -73,7 +75,12 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
-        self.pairs = (max(self.bytes_a) + 1) * len(pieces)
+        self.sizes_a = np.array([len(self.bytes_a.get(i, b"")) for i in range(max(self.bytes_a) + 1)])
+        self.sizes_b = np.array([len(data) for data in self.bytes_b])
+        #: Each id of A and then of B as groups show it: within a group, and as the last of its tokenizer there.
+        self.written = np.array([f"{i}{end}" for n, ends in ((len(self.sizes_a), ",|"), (len(pieces), ",;"))
+                                 for i in range(n) for end in ends], dtype=object)
+        self.pairs = len(self.sizes_a) * len(pieces)
         self.known: dict[str, tuple] = {}
 
     def learn(self, pieces: list[str]) -> None:
@@ -88,48 +95,65 @@ class Aligner:
         for start in range(0, len(new), 4096):
             self._learn(new[start:start + 4096])
 
+    def _encoded(self, pieces: list[str]) -> Iterator[tuple]:
+        """Encode pieces in runs, which takes much less time than one by one.
+
+        Gives the pieces of a run, their text, A's tokens and B's.  A run that its tokens
+        do not spell is halved, until the piece at fault is alone and known by nothing.
+        """
+        joined = [p for p in pieces if p and p == p.strip()]
+        runs = [joined[i:i + RUN] for i in range(0, len(joined), RUN)]
+        runs += [[p] for p in pieces if not p or p != p.strip()]
+        while runs:
+            texts, halves = [" ".join(run) for run in runs], []
+            encoded = self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
+            for run, text, a, b in zip(runs, texts, encoded, self.b.encode(texts, return_type="proto"), strict=True):
+                data, own_a, tokens = b" " + text.encode(), a.ids, b.pieces
+                own_b = [t.id for t in tokens]
+                if (b"".join(map(self.bytes_a.__getitem__, own_a)) == data
+                        and b"".join(map(self.bytes_b.__getitem__, own_b)) == data):
+                    yield run, data, own_a, own_b, [end for _, end in a.offsets], [t.end for t in tokens]
+                elif len(run) == 1:
+                    self.known[run[0]] = ()
+                else:
+                    halves += [run[:len(run) // 2], run[len(run) // 2:]]
+            runs = halves
+
     def _learn(self, pieces: list[str]) -> None:
-        spelt, ids_a, ids_b, ends_a, ends_b = [], [], [], [], []
-        encoded = self.a.encode_batch([" " + p for p in pieces], add_special_tokens=False)
-        for piece, a, b in zip(pieces, encoded, self.b.encode(pieces, return_type="proto"), strict=True):
-            data, own_a, tokens = b" " + piece.encode(), a.ids, b.pieces
-            own_b = [t.id for t in tokens]
-            if (b"".join([self.bytes_a[i] for i in own_a]) != data
-                    or b"".join([self.bytes_b[i] for i in own_b]) != data):
-                self.known[piece] = ()
-                continue
-            spelt.append((piece, data, len(own_a), len(own_b)))
-            ids_a += own_a
-            ids_b += own_b
-            ends_a += [end for _, end in a.offsets]
-            ends_b += [t.end for t in tokens]
+        spelt = list(self._encoded(pieces))
         if not spelt:
             return
-        # All pieces are laid end to end, so that numpy cuts them at once.
-        names, datas, n_a, n_b = zip(*spelt, strict=True)
-        letters, sizes = np.array([len(p) + 1 for p in names]), np.array([len(d) for d in datas])
-        ends = np.cumsum(sizes)
-        byte_of = np.append(np.flatnonzero(np.frombuffer(b"".join(datas), np.uint8) & 0xC0 != 0x80), ends[-1])
-        cuts_a = cuts(byte_of[np.repeat(np.cumsum(letters) - letters, n_a) + ends_a],
-                      np.array([len(self.bytes_a[i]) for i in ids_a]))
-        cuts_b = cuts(np.repeat(ends - sizes, n_b) + 1 + ends_b, np.array([len(self.bytes_b[i]) for i in ids_b]))
+        # All runs are laid end to end, so that numpy cuts them at once.
+        runs, datas, own_a, own_b, ends_a, ends_b = zip(*spelt, strict=True)
+        names = list(chain.from_iterable(runs))
+        ids_a, ids_b = (np.array(list(chain.from_iterable(own))) for own in (own_a, own_b))
+        byte_of = np.append(np.flatnonzero(np.frombuffer(b"".join(datas), np.uint8) & 0xC0 != 0x80),
+                            sum(map(len, datas)))
+        ends = np.cumsum([len(p) + 1 for p in names])
+        starts = np.append(0, ends)[np.cumsum([0, *map(len, runs[:-1])])]
+        ends = byte_of[ends]
+        cuts_a = cuts(byte_of[np.repeat(starts, [len(own) for own in own_a]) + list(chain.from_iterable(ends_a))],
+                      self.sizes_a[ids_a])
+        cuts_b = cuts(np.repeat(byte_of[starts], [len(own) for own in own_b]) + 1 + list(chain.from_iterable(ends_b)),
+                      self.sizes_b[ids_b])
         # The bytes between two neighbouring cuts of either tokenizer belong to one token of each.
         parts, common = np.union1d(cuts_a, cuts_b), np.intersect1d(cuts_a, cuts_b)
-        links = (np.array(ids_a, np.uint64)[np.searchsorted(cuts_a, parts)] * np.uint64(len(self.bytes_b))
-                 + np.array(ids_b, np.uint64)[np.searchsorted(cuts_b, parts)]).tobytes()
-        text_a, text_b = list(map(str, ids_a)), list(map(str, ids_b))
-        groups, i, j = [], 0, 0
-        for k, m in zip((np.searchsorted(cuts_a, common) + 1).tolist(), (np.searchsorted(cuts_b, common) + 1).tolist(),
-                        strict=True):
-            groups.append(",".join(text_a[i:k]) + "|" + ",".join(text_b[j:m]))
-            i, j = k, m
-        group = link = 0
-        for piece, own_a, own_b, to_group, to_link in zip(
-                names, n_a, n_b, np.searchsorted(common, ends, "right").tolist(),
-                np.searchsorted(parts, ends, "right").tolist(), strict=True):
-            self.known[piece] = (own_a, own_b, to_group - group, ";".join(groups[group:to_group]),
-                                 links[8 * link:8 * to_link])
-            group, link = to_group, to_link
+        links = (ids_a.astype(np.uint64)[np.searchsorted(cuts_a, parts)] * np.uint64(len(self.bytes_b))
+                 + ids_b.astype(np.uint64)[np.searchsorted(cuts_b, parts)]).tobytes()
+        # Within a group A's tokens are written before B's; the last of each ends in another sign.
+        group_a, group_b = np.searchsorted(common, cuts_a), np.searchsorted(common, cuts_b)
+        written = np.empty(len(ids_a) + len(ids_b), np.int64)
+        written[np.arange(len(ids_a)) + np.searchsorted(group_b, group_a)] = 2 * ids_a + (common[group_a] == cuts_a)
+        written[np.arange(len(ids_b)) + np.searchsorted(group_a, group_b, "right")] = (
+            2 * len(self.sizes_a) + 2 * ids_b + (common[group_b] == cuts_b))
+        groups = self.written[written].tolist()
+        to_a, to_b, to_group, to_link = (np.searchsorted(c, ends, "right") for c in (cuts_a, cuts_b, common, parts))
+        token = link = 0
+        for piece, n_a, n_b, n_groups, to_token, end in zip(
+                names, *(np.diff(c, prepend=0).tolist() for c in (to_a, to_b, to_group)),
+                (to_a + to_b).tolist(), (8 * to_link).tolist(), strict=True):
+            self.known[piece] = (n_a, n_b, n_groups, "".join(groups[token:to_token])[:-1], links[link:end])
+            token, link = to_token, end
 
 
 @cache

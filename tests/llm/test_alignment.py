@@ -77,3 +77,18 @@ def test_cuts_are_moved_to_the_end_of_the_tokens_bytes():
     assert alignment.cuts(np.array([3, 3]), np.array([2, 1])).tolist() == [2, 3]
     assert alignment.cuts(np.array([1, 3]), np.array([1, 2])).tolist() == [1, 3]
     assert alignment.cuts(np.array([1, 1, 3]), np.array([1, 1, 1])).tolist() == [1, 2, 3]
+
+
+def test_words_are_encoded_in_runs():
+    aligner = alignment.Aligner((FOLDER / "byte_bpe_50k.json").read_text(), (FOLDER / "piece_bpe_32k.model").read_bytes())
+    encode, seen = aligner.b.encode, []
+    aligner.b.encode = lambda texts, **options: seen.extend(texts) or encode(texts, **options)
+    words = [f"word{i}" for i in range(20 * alignment.RUN)]
+    words[70] = "a\u2581b"  # the model reads this sign as a space
+    aligner.learn(words)
+    assert len(seen) < 20 + 2 * alignment.RUN
+    assert aligner.known[words[70]] == () and all(aligner.known[w] for w in words if w != words[70])
+    alone = alignment.Aligner(aligner.a.to_str(), aligner.b.serialized_model_proto())
+    for word in words[60:80]:
+        alone.learn([word])
+        assert alone.known[word] == aligner.known[word]
