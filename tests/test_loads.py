@@ -13,7 +13,7 @@ from ledgerflow.operators.layout import blank_folders
 from ledgerflow.operators.rules import CORE_SCHEMAS
 from ledgerflow.plans import jobs, loads
 from ledgerflow.plans.ingest import ingest
-from ledgerflow.sources.raw import RAW_SCHEMAS, TABLES
+from ledgerflow.sources.raw import RAW_SCHEMAS, TABLES, raw_path
 from ledgerflow.sources.warehouse import Warehouse
 from tests.helpers import rows_of
 
@@ -119,6 +119,22 @@ def test_daily_replay_equals_loading_day_by_day(spark, scratch):
         assert spark.read.parquet(f"{scratch}/quarantine_by_batch").count() == 4
 
 
+def test_jobs_on_parents_load_no_transactions(spark, sample_dir, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+    for table in TABLES:
+        spark.read.parquet(raw_path(sample_dir, table)).write.parquet(raw_path(scratch, table))
+    assert jobs.incremental_transaction_load(spark, scratch).count() > 0
+    parents = jobs.shared_parents(spark, scratch)
+    with pytest.raises(AnalysisException):
+        parents.read_core("account_transactions")
+    whole = jobs.shared_warehouse(spark, scratch)
+    assert whole.root == parents.root == jobs.shared_parents(spark, scratch).root
+    for table in TABLES:
+        assert rows_of(whole.read_core(table)) == rows_of(jobs.shared_warehouse(spark, sample_dir).read_core(table))
+    assert rows_of(whole.read_quarantine()) == rows_of(jobs.shared_warehouse(spark, sample_dir).read_quarantine())
+
+
 def test_warehouse_readers_never_create_tables(spark, scratch):
     import pytest
     from pyspark.errors import AnalysisException
