@@ -64,17 +64,20 @@ def batch_candidates(raw: DataFrame, accounts: DataFrame, products: DataFrame) -
     A batch is the raw rows received on one UTC day.  Within a batch exact
     repeats count once and a key with several distinct cleaned rows breaks
     the unique rule; the other transaction rules are checked against the
-    loaded ``accounts`` and ``products``.  The distinct rows are written once;
-    only the few keys that break a rule are joined to them.
+    loaded ``accounts`` and ``products``.  Nearly all keys arrive once: their
+    rows equal no other, and stay where they are.  Only rows whose key came
+    ``again`` (NULL for all others) are compared.
     """
     batched = (raw.withColumn("batch_date", F.to_date("received_at"))
                .select(*DEDUP_COLUMNS["account_transactions"], "batch_date")
                .where(F.col("transactionid").isNotNull()))
-    rows = store(typed_transactions(batched, keep=("batch_date",)).dropDuplicates(), "batch-rows")
+    keys = batched.groupBy("transactionid").count().where("count > 1").select("transactionid")
+    typed = typed_transactions(flag_few(batched, ["transactionid"], keys, "again"), keep=("batch_date", "again"))
+    rows = store(typed.where("again IS NULL").union(typed.where("again").dropDuplicates()), "batch-rows")
     tagged = tag_violations(rows, "account_transactions", {"accounts": accounts, "products": products},
                             check_unique_key=False, written=True)
     key = ["transactionid", "batch_date"]
-    tagged = flag_few(tagged, key, rows.groupBy(*key).count().where("count > 1"), "_repeated")
+    tagged = flag_few(tagged, key, rows.where("again").groupBy(*key).count().where("count > 1"), "_repeated")
     unique = broken_rules(violation(F.col("_repeated").isNotNull(), "unique", "transactionid"))
     return tagged.withColumn("violations", F.concat(unique, "violations")).drop("_repeated")
 
@@ -87,19 +90,23 @@ def replay_daily_batches(raw: DataFrame, accounts: DataFrame, products: DataFram
     where it has exactly one distinct valid cleaned row; failing rows of a
     key not yet loaded are quarantined in their batch; rows of a key loaded
     by an earlier batch (or already in ``loaded``) are skipped whatever their
-    values.  All days are decided in one distributed pass with a per-key
-    window instead of one job per day.
+    values.  All days are decided in one distributed pass instead of one job
+    per day, and only keys that came more than once are grouped for it.
 
     Returns ``(loaded rows with batch_date, quarantine rows with batch_date)``.
     """
     cand = batch_candidates(skip_loaded_keys(raw, "account_transactions", loaded, probe=True), accounts, products)
     valid = F.size("violations") == 0
-    first_valid = (cand.where(valid).groupBy("transactionid")
+    once, again = cand.where("again IS NULL"), cand.where("again")
+    first_valid = (again.where(valid).groupBy("transactionid")
                    .agg(F.min("batch_date").alias("load_date")))
-    cand = cand.join(first_valid, "transactionid", "left")
-    new_rows = cand.where(valid & (F.col("batch_date") == F.col("load_date"))) \
-        .select(*TRANSACTION_COLUMNS, "batch_date")
-    failed = cand.where(~valid & (F.col("load_date").isNull() | (F.col("batch_date") < F.col("load_date"))))
+    again = again.join(first_valid, "transactionid", "left")
+    columns = [*TRANSACTION_COLUMNS, "batch_date"]
+    new_rows = once.where(valid).select(*columns).union(
+        again.where(valid & (F.col("batch_date") == F.col("load_date"))).select(*columns))
+    failed = once.where(~valid).select(*columns, "violations").union(
+        again.where(~valid & (F.col("load_date").isNull() | (F.col("batch_date") < F.col("load_date"))))
+        .select(*columns, "violations"))
     quarantine = (failed.select(F.lit("account_transactions").alias("table_name"),
                                 F.col("transactionid").alias("row_key"),
                                 F.explode("violations").alias("v"), "batch_date")

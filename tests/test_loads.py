@@ -119,6 +119,17 @@ def test_daily_replay_equals_loading_day_by_day(spark, scratch):
         assert spark.read.parquet(f"{scratch}/quarantine_by_batch").count() == 4
 
 
+def test_only_rows_of_repeated_keys_are_compared(spark):
+    at = dt.datetime(2024, 1, 1, 12)
+    rows = [(i, 10, "2024-01-01 10:00:00", amount, "Purchase", "Web", "1000", "Completed", at)
+            for i, amount in ((1, "1.00"), (2, "1.00"), (2, " 1.00"), (3, "1.00"), (3, "2.00"))]
+    raw = spark.createDataFrame(rows, RAW_SCHEMAS["account_transactions"])
+    accounts = spark.createDataFrame([(10, 1, "Checking", None, None, "Open", 1, None)], CORE_SCHEMAS["accounts"])
+    products = spark.createDataFrame([(1000, 100, "Card")], CORE_SCHEMAS["products"])
+    found = loads.batch_candidates(raw, accounts, products).select("transactionid", "again", F.size("violations")).collect()
+    assert sorted(map(tuple, found)) == [(1, None, 0), (2, True, 0), (3, True, 1), (3, True, 1)]
+
+
 def test_jobs_on_parents_load_no_transactions(spark, sample_dir, scratch):
     import pytest
     from pyspark.errors import AnalysisException
